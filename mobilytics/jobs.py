@@ -498,3 +498,103 @@ def incremental_profile_upsert(spark, folder):
     write_table(merged, path)
     table = read_back(spark, path)
     return features.unpivot_features(table, [c for c in table.columns if c != "sub_id"])
+
+
+# ----------------------------------------------------------------------------- models
+
+
+def subscriber_segmentation(spark, folder):
+    from mobilytics.operators import models
+
+    return models.segment_subscribers(_profile(spark, folder))
+
+
+def churn_model(spark, folder):
+    from mobilytics.operators import models
+
+    scored, _auc = models.churn_model(_profile(spark, folder), read_feed(spark, folder, "cancel"))
+    return scored
+
+
+def spend_forecast(spark, folder):
+    from mobilytics.operators import models
+
+    predictions, _rmse = models.spend_forecast(drops(spark, folder))
+    return predictions
+
+
+# ----------------------------------------------------------------------------- streaming
+
+
+def _stream_source(folder: str, table: str) -> str:
+    # A one-pattern glob, so a table stored as one file and one stored as a folder both stream.
+    return f"{folder.rstrip('/')}/{{{table}.parquet}}"
+
+
+def _checkpoint(spark, folder, name: str) -> str:
+    from mobilytics.sources.tables import checkpoint_root
+    import hashlib
+
+    shared = checkpoint_root(spark)
+    if shared:
+        return f"{shared.rstrip('/')}/mobilytics/{hashlib.sha1(folder.encode()).hexdigest()[:12]}/{name}"
+    return layout(spark, folder).checkpoint(name)
+
+
+def _schema(spark, folder, table):
+    return read_table(spark, folder, table).schema
+
+
+def streaming_drop_ingest(spark, folder):
+    """Consolidate call drops from a file stream; a rerun resumes from its checkpoint."""
+    from mobilytics import streaming
+
+    stream = streaming.file_stream(spark, _stream_source(folder, "call_drops"), _schema(spark, folder, "call_drops"))
+    sink = layout(spark, folder).path(PROJECT, "bronze", "calls_streamed")
+    streaming.ingest_stream(stream, "call", sink, _checkpoint(spark, folder, "calls_streamed")).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_fan_out(spark, folder):
+    """Fan the top-up stream out to documents and per-batch CSV folders; read the CSV back."""
+    from mobilytics import streaming
+    from mobilytics.sources.tables import read_csv
+
+    schema = _schema(spark, folder, "topup_drops")
+    stream = streaming.file_stream(spark, _stream_source(folder, "topup_drops"), schema)
+    lay = layout(spark, folder)
+    docs = lay.path(PROJECT, "documents", "topups")
+    csv_root = lay.path(PROJECT, "upload", "topups_csv")
+    streaming.fan_out_stream(stream, docs, csv_root, _checkpoint(spark, folder, "topups_fan_out")).awaitTermination()
+    return read_csv(spark, csv_root, schema).select(*schema.fieldNames())
+
+
+def streaming_monthly_spend(spark, folder):
+    """Running monthly call and data spend per subscriber from two file streams."""
+    from mobilytics import streaming
+
+    calls = streaming.file_stream(spark, _stream_source(folder, "call_drops"), _schema(spark, folder, "call_drops"))
+    data = streaming.file_stream(spark, _stream_source(folder, "data_drops"), _schema(spark, folder, "data_drops"))
+    changelog = layout(spark, folder).path(PROJECT, "streams", "monthly_spend_changes")
+    streaming.spend_stream(calls, data, changelog, _checkpoint(spark, folder, "monthly_spend")).awaitTermination()
+    return streaming.latest(spark, changelog, ["sub_id", "month"])
+
+
+def streaming_call_dedup(spark, folder):
+    """Distinct call records from the call stream, each written once."""
+    from mobilytics import streaming
+
+    stream = streaming.file_stream(spark, _stream_source(folder, "call_drops"), _schema(spark, folder, "call_drops"))
+    sink = layout(spark, folder).path(PROJECT, "bronze", "calls_distinct")
+    streaming.dedup_stream(stream, sink, _checkpoint(spark, folder, "calls_distinct")).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def streaming_daily_topup_totals(spark, folder):
+    """Daily top-up totals maintained from the top-up stream, late rows included."""
+    from mobilytics import streaming
+
+    stream = streaming.file_stream(spark, _stream_source(folder, "topup_drops"), _schema(spark, folder, "topup_drops"))
+    changelog = layout(spark, folder).path(PROJECT, "streams", "daily_topup_changes")
+    streaming.daily_topup_stream(stream, changelog, _checkpoint(spark, folder, "daily_topups")).awaitTermination()
+    return streaming.daily_topup_totals(streaming.latest(spark, changelog, ["day", "sub_id"]))

@@ -107,8 +107,25 @@ def read_back(spark: SparkSession, path: str, fmt: str = TABLE_FORMAT) -> DataFr
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered CSV folder."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Headered CSV folder; values are written exactly, white space included."""
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headered CSV folder written by :func:`write_csv` with a known schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_documents(
