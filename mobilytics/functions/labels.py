@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Characters removed from labels besides white space: , ; { } ( ) = | and the range # through .
 LABEL_STRIP = re.compile(r"[\s,;{}()=|#$%&'*+\-.]")
@@ -37,7 +38,7 @@ def label_text(value: str | None, *, normalize: bool = True, empty: str = "empty
     return text if text else empty
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def feature_label(values: pd.Series) -> pd.Series:
     """Vectorized :func:`label_text` for a column of raw values."""
     return values.map(lambda v: label_text(None if v is None or v is pd.NA else v))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobilytics.plans.feeds import activity
+from mobilytics.plans.sql_views import EVENTS_SQL
 
 ALL_FEEDS = ("reg", "topup", "call", "data", "cancel")
 
@@ -61,7 +62,7 @@ def dormant_subscribers(
 
     The window is the ``window_days`` days before ``as_of``.
     """
-    start = as_of - dt.timedelta(days=window_days - 1)
+    start = as_of - dt.timedelta(days=window_days)
     ev = activity(drops, ("reg", "topup", "call", "data")).where(
         F.col("event_date") < F.lit(as_of)
     )
@@ -118,3 +119,46 @@ def topup_gaps(drops: dict[str, DataFrame]) -> DataFrame:
         F.col("max_gap").cast("int"),
         median.cast("int").alias("median_gap"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw drops stating what each report returns (used by tests).
+
+_DATED = "sub_id IS NOT NULL AND event_date IS NOT NULL"
+
+SUBSCRIBER_DAILY_ACTIVITY_SQL = f"""WITH {EVENTS_SQL}
+SELECT sub_id, event_date AS day, COUNT(*) FILTER (WHERE feed = 'reg')::BIGINT AS reg,
+  COUNT(*) FILTER (WHERE feed = 'topup')::BIGINT AS topup, COUNT(*) FILTER (WHERE feed = 'call')::BIGINT AS call,
+  COUNT(*) FILTER (WHERE feed = 'data')::BIGINT AS data, COUNT(*) FILTER (WHERE feed = 'cancel')::BIGINT AS cancel
+FROM all_ev WHERE {_DATED} GROUP BY sub_id, event_date"""
+
+DORMANT_SUBSCRIBERS_SQL = f"""WITH {EVENTS_SQL},
+e AS (SELECT * FROM all_ev WHERE {_DATED} AND feed <> 'cancel' AND event_date < DATE '2023-01-01'),
+g AS (SELECT sub_id, MAX(event_date) FILTER (WHERE feed IN ('call','data')) AS last_usage,
+  MAX(event_date) FILTER (WHERE feed IN ('reg','topup')) AS last_payment,
+  COUNT(*) FILTER (WHERE feed IN ('call','data') AND event_date >= DATE '2022-12-02') AS recent FROM e GROUP BY sub_id)
+SELECT sub_id, last_usage, last_payment FROM g WHERE last_payment IS NOT NULL AND recent = 0"""
+
+REACTIVATED_SUBSCRIBERS_SQL = f"""WITH {EVENTS_SQL},
+g AS (SELECT sub_id, COUNT(*) FILTER (WHERE month = DATE '2022-11-01') AS nov, COUNT(*) FILTER (WHERE month = DATE '2022-12-01') AS dec,
+  COUNT(*) FILTER (WHERE month = DATE '2023-01-01') AS jan_rows,
+  COALESCE(SUM(amount) FILTER (WHERE month = DATE '2023-01-01'), 0) AS jan_spend
+  FROM all_ev WHERE {_DATED} AND feed IN ('call','data') GROUP BY sub_id)
+SELECT sub_id, jan_rows::BIGINT AS jan_rows, jan_spend::BIGINT AS jan_spend FROM g WHERE nov > 0 AND dec = 0 AND jan_rows > 0"""
+
+COHORT_RETENTION_SQL = f"""WITH {EVENTS_SQL},
+c AS (SELECT sub_id, MIN(month) AS cohort FROM all_ev WHERE {_DATED} AND feed = 'reg' GROUP BY sub_id),
+sz AS (SELECT cohort, COUNT(*) AS cohort_size FROM c GROUP BY cohort),
+grid AS (SELECT cohort, cohort_size, unnest(generate_series(cohort, DATE '2023-01-01', INTERVAL 1 MONTH))::DATE AS month FROM sz WHERE cohort <= DATE '2023-01-01'),
+u AS (SELECT DISTINCT sub_id, month FROM all_ev WHERE {_DATED} AND feed IN ('call','data')),
+a AS (SELECT c.cohort, u.month, COUNT(*) AS active FROM u JOIN c USING (sub_id) GROUP BY ALL)
+SELECT grid.cohort, grid.month, cohort_size::BIGINT AS cohort_size, COALESCE(active, 0)::BIGINT AS active,
+  COALESCE(active, 0)::DOUBLE / cohort_size AS rate FROM grid LEFT JOIN a USING (cohort, month)"""
+
+TOPUP_GAPS_SQL = f"""WITH {EVENTS_SQL},
+d AS (SELECT DISTINCT sub_id, event_date AS day FROM topup_ev WHERE {_DATED}),
+g AS (SELECT sub_id, day - lag(day) OVER (PARTITION BY sub_id ORDER BY day) AS gap FROM d),
+s AS (SELECT sub_id, COUNT(*) AS topup_days, AVG(gap) AS mean_gap, MAX(gap) AS max_gap,
+  list_sort(list(gap) FILTER (WHERE gap IS NOT NULL)) AS gaps FROM g GROUP BY sub_id)
+SELECT sub_id, topup_days::BIGINT AS topup_days, mean_gap::DOUBLE AS mean_gap, max_gap::INTEGER AS max_gap,
+  gaps[(len(gaps) - 1) // 2 + 1]::INTEGER AS median_gap FROM s WHERE topup_days >= 2"""

@@ -27,6 +27,7 @@ from mobilytics.functions.labels import attach_labels, label_text, label_vocabul
 from mobilytics.functions.parse import log_scale, month_label, parse_amount, parse_number
 from mobilytics.operators.packages import EXCLUDED_CHANNELS
 from mobilytics.plans.feeds import FEEDS, USAGE_FEEDS, activity, events
+from mobilytics.plans.sql_views import EVENTS_SQL, number
 
 AS_OF = dt.date(2023, 1, 1)
 
@@ -458,3 +459,31 @@ def sample_subscribers(profile: DataFrame, fraction: float = 0.01, seed: int = 7
     """Subscribers chosen independently with probability ``fraction`` by a hash of id and seed."""
     bucket = F.pmod(F.xxhash64(F.col("sub_id"), F.lit(seed)), F.lit(1_000_000))
     return profile.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw drops stating what the activity ages return (used by tests).
+
+_AGES_SQL = f"""WITH {EVENTS_SQL},
+a AS (SELECT sub_id, MIN(DATE '2023-01-01' - event_date) FILTER (WHERE feed = 'call') AS cl,
+  MAX(DATE '2023-01-01' - event_date) FILTER (WHERE feed = 'data') AS df,
+  MIN(DATE '2023-01-01' - event_date) FILTER (WHERE feed = 'data') AS dl
+  FROM all_ev WHERE feed IN ('call','data') AND sub_id IS NOT NULL AND event_date < DATE '2023-01-01' GROUP BY sub_id)"""
+
+LAST_ACTIVE_SQL = _AGES_SQL + """
+SELECT sub_id, (CASE WHEN cl > df THEN cl ELSE 60 END)::INTEGER AS last_active FROM a"""
+
+DAYS_SINCE_ACTIVITY_SQL = _AGES_SQL + """
+SELECT sub_id, COALESCE(LEAST(cl, dl), 60)::INTEGER AS days_since_activity FROM a"""
+
+ROLLING_FEATURE_SNAPSHOTS_SQL = f"""WITH {EVENTS_SQL},
+d AS (SELECT * FROM (VALUES (DATE '2022-12-01'), (DATE '2023-01-01'), (DATE '2023-02-01')) t(as_of)),
+e AS (SELECT d.as_of, x.sub_id, x.event_date, x.amount, x.data FROM data_ev x JOIN d ON x.event_date < d.as_of
+      WHERE x.sub_id IS NOT NULL AND x.event_date IS NOT NULL)
+SELECT as_of, sub_id,
+  COALESCE(SUM(amount) FILTER (WHERE date_trunc('month', event_date) = as_of - INTERVAL 1 MONTH), 0)::BIGINT AS data_amount_last_month,
+  COALESCE(SUM(amount), 0)::BIGINT AS data_amount_total,
+  MAX(as_of - event_date)::INTEGER AS data_days_since_first, MIN(as_of - event_date)::INTEGER AS data_days_since_last,
+  COUNT(*) FILTER (WHERE ({number('data')}) = 0)::BIGINT AS data_zero_volume,
+  COUNT(*) FILTER (WHERE amount = 0)::BIGINT AS data_zero_amount
+FROM e GROUP BY as_of, sub_id"""

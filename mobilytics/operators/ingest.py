@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from mobilytics.functions.parse import parse_amount, parse_boolean, parse_number
 from mobilytics.plans.feeds import Feed, consolidate, event_date, subscriber
+from mobilytics.plans.sql_views import EVENTS_SQL, drop_date
 
 consolidate_feed = consolidate
 
@@ -207,3 +208,33 @@ __all__ = [
     "preview",
     "subscriber",
 ]
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw drops stating what consolidation returns (used by tests).
+
+CONSOLIDATE_REGISTRATIONS_SQL = f"""SELECT period, sub_id_hashed, code, {drop_date('reg_datetime')} AS reg_datetime,
+  charge_price, reg_code FROM reg_drops"""
+
+CONSOLIDATE_TOPUPS_SQL = f"""SELECT period, sub_id_hashed, {drop_date('refill_datetime')} AS refill_datetime,
+  refill_amount, cen_code, sale_info FROM topup_drops"""
+
+CONSOLIDATE_CALLS_SQL = f"""SELECT period, sub_id, {drop_date('issue_date')} AS issue_date, credit, total_credit,
+  province_id, sub_item_id, bus_type, sub_type, profile, name, item_id, tlpc_ttvas FROM call_drops"""
+
+CONSOLIDATE_DATA_USAGE_SQL = f"""SELECT period, CASE WHEN period = 'T012023' THEN id_hashed ELSE sub_id_hashed END AS sub_id_hashed,
+  {drop_date('issue_date', "period = 'T112022'")} AS issue_date, doanhthu, data FROM data_drops"""
+
+CONSOLIDATE_CANCELLATIONS_SQL = f"""SELECT period, sub_id_hashed, code, {drop_date('cancel_datetime')} AS cancel_datetime,
+  cancel_code, is_auto FROM cancel_drops"""
+
+MONTHLY_DROP_CONSOLIDATION_SQL = f"""WITH {EVENTS_SQL},
+tagged AS (SELECT 'reg_drops' AS feed, period, {drop_date('reg_datetime')} AS d, sub_id_hashed AS s FROM reg_drops
+  UNION ALL SELECT 'topup_drops', period, {drop_date('refill_datetime')}, sub_id_hashed FROM topup_drops
+  UNION ALL SELECT 'call_drops', period, {drop_date('issue_date')}, sub_id FROM call_drops
+  UNION ALL SELECT 'data_drops', period, {drop_date('issue_date', "period = 'T112022'")},
+    CASE WHEN period = 'T012023' THEN id_hashed ELSE sub_id_hashed END FROM data_drops
+  UNION ALL SELECT 'cancel_drops', period, {drop_date('cancel_datetime')}, sub_id_hashed FROM cancel_drops)
+SELECT feed, period, COUNT(*)::BIGINT AS rows_in, COUNT(*)::BIGINT AS rows_out,
+  COUNT(*) FILTER (WHERE d IS NULL)::BIGINT AS null_dates, COUNT(*) FILTER (WHERE s IS NULL)::BIGINT AS no_subscriber
+FROM tagged GROUP BY feed, period"""

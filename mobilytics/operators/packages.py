@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mobilytics.functions.parse import parse_flag
 from mobilytics.plans.feeds import FEEDS, events
+from mobilytics.plans.sql_views import EVENTS_SQL
 
 # Sales channels whose registrations the features leave out (exact match).
 EXCLUDED_CHANNELS = ("TEST", "BILLING", "BILLING_SMS")
@@ -232,3 +233,65 @@ __all__ = [
     "channel_mix",
     "Window",
 ]
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what each report returns (used by tests).
+
+PACKAGE_VALIDITY_SQL = f"""WITH {EVENTS_SQL},
+cat AS (SELECT DISTINCT * FROM package_catalog),
+j AS (SELECT r.sub_id, c.package_code, r.event_date AS reg_date, c.validity_days,
+  (r.event_date + c.validity_days)::DATE AS expiry, r.amount, r.reg_code AS channel, c.billing_cycle, c.package_type
+  FROM reg_ev r JOIN cat c ON r.code = c.package_code
+  WHERE r.sub_id IS NOT NULL AND r.event_date IS NOT NULL AND r.event_date < DATE '2023-01-01')
+SELECT sub_id, package_code, reg_date, validity_days, expiry,
+  (CASE WHEN expiry > DATE '2023-01-01' THEN 1 ELSE 0 END)::INTEGER AS active,
+  date_trunc('month', reg_date)::DATE AS reg_month, date_trunc('month', expiry)::DATE AS expiry_month,
+  amount, channel, billing_cycle, package_type FROM j"""
+
+DISTINCT_PACKAGES_SQL = "SELECT DISTINCT * FROM package_catalog"
+
+PACKAGE_POPULARITY_SQL = f"""WITH {EVENTS_SQL}
+SELECT code, date_trunc('month', event_date)::DATE AS month, COUNT(*)::BIGINT AS registrations,
+  COUNT(DISTINCT sub_id)::BIGINT AS subscribers, SUM(amount)::BIGINT AS amount,
+  COUNT(*) FILTER (WHERE amount = 0)::BIGINT AS free FROM reg_ev WHERE event_date IS NOT NULL GROUP BY ALL"""
+
+CANCELLATION_SUMMARY_SQL = f"""WITH {EVENTS_SQL}
+SELECT code, date_trunc('month', event_date)::DATE AS month,
+  CASE WHEN upper(trim(is_auto)) IN ('Y','1') THEN TRUE WHEN upper(trim(is_auto)) IN ('N','0') THEN FALSE END AS auto,
+  COUNT(*)::BIGINT AS cancellations, COUNT(DISTINCT sub_id)::BIGINT AS subscribers
+FROM cancel_ev WHERE event_date IS NOT NULL GROUP BY ALL"""
+
+NET_PACKAGE_CHANGE_SQL = f"""WITH {EVENTS_SQL},
+u AS (SELECT code, date_trunc('month', event_date)::DATE AS month, 1 AS r FROM reg_ev WHERE event_date IS NOT NULL AND code IS NOT NULL
+      UNION ALL SELECT code, date_trunc('month', event_date)::DATE, 0 FROM cancel_ev WHERE event_date IS NOT NULL AND code IS NOT NULL),
+g AS (SELECT code, month, COUNT(*) FILTER (WHERE r = 1)::BIGINT AS registrations,
+      COUNT(*) FILTER (WHERE r = 0)::BIGINT AS cancellations FROM u GROUP BY code, month)
+SELECT *, registrations - cancellations AS net FROM g"""
+
+CHANNEL_MIX_SQL = f"""WITH {EVENTS_SQL},
+g AS (SELECT date_trunc('month', event_date)::DATE AS month, reg_code, COUNT(*) AS registrations FROM reg_ev
+      WHERE event_date IS NOT NULL GROUP BY ALL)
+SELECT month, reg_code, registrations::BIGINT AS registrations,
+  registrations::DOUBLE / SUM(registrations) OVER (PARTITION BY month) AS share,
+  CASE WHEN reg_code IS NULL THEN NULL ELSE reg_code IN ('TEST', 'BILLING', 'BILLING_SMS') END AS excluded FROM g"""
+
+ACTIVE_PACKAGE_SNAPSHOT_SQL = f"""WITH pv AS ({PACKAGE_VALIDITY_SQL})
+SELECT sub_id, COUNT(DISTINCT package_code)::BIGINT AS packages, COUNT(*)::BIGINT AS registrations,
+  MAX(expiry) AS latest_expiry, COUNT(*) FILTER (WHERE upper(trim(billing_cycle)) = 'THANG')::BIGINT AS monthly_cycle
+FROM pv WHERE active = 1 GROUP BY sub_id"""
+
+PACKAGE_EXPIRY_CALENDAR_SQL = f"""WITH pv AS ({PACKAGE_VALIDITY_SQL})
+SELECT expiry, COUNT(*)::BIGINT AS packages, COUNT(DISTINCT sub_id)::BIGINT AS subscribers, SUM(amount)::BIGINT AS amount
+FROM pv WHERE active = 1 AND expiry BETWEEN DATE '2023-01-02' AND DATE '2023-01-31' GROUP BY expiry"""
+
+REVENUE_BY_PACKAGE_TYPE_SQL = f"""WITH pv AS ({PACKAGE_VALIDITY_SQL})
+SELECT package_type, billing_cycle, reg_month, COUNT(*)::BIGINT AS registrations, SUM(amount)::BIGINT AS amount,
+  COUNT(*) FILTER (WHERE active = 1)::BIGINT AS active FROM pv GROUP BY ALL"""
+
+UNKNOWN_PACKAGE_REPORT_SQL = f"""WITH {EVENTS_SQL},
+g AS (SELECT code, COUNT(*)::BIGINT AS rows, COUNT(DISTINCT sub_id)::BIGINT AS subscribers, SUM(amount)::BIGINT AS amount
+      FROM reg_ev GROUP BY code),
+near AS (SELECT upper(trim(package_code)) AS norm, MIN(package_code) AS close_match FROM package_catalog GROUP BY 1)
+SELECT g.code, g.rows, g.subscribers, near.close_match, g.amount FROM g LEFT JOIN near ON upper(trim(g.code)) = near.norm
+WHERE g.code IS NULL OR g.code NOT IN (SELECT package_code FROM package_catalog)"""

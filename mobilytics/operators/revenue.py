@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mobilytics.functions.parse import month_label, parse_number
 from mobilytics.plans.feeds import ACTIVITY_FEEDS, FEEDS, USAGE_FEEDS, activity, events
 from mobilytics.plans.ranking import running_totals
+from mobilytics.plans.sql_views import EVENTS_SQL, MONTHLY_SPEND_SQL, number
 
 REPORT_MONTHS = (dt.date(2022, 11, 1), dt.date(2022, 12, 1), dt.date(2023, 1, 1))
 
@@ -219,12 +220,15 @@ def revenue_concentration(drops: dict[str, DataFrame], months=REPORT_MONTHS) ->
 
 
 def data_volume_summary(drops: dict[str, DataFrame]) -> DataFrame:
-    """Monthly data volume (MB), users, records and share of zero-volume records."""
+    """Monthly data volume (MB), users, records and share of zero-volume records.
+
+    Volumes are summed as exact decimals, so the total does not depend on summation order.
+    """
     d = FEEDS["data"]
     ev = events(drops["data"], d, "data").where(F.col("event_date").isNotNull())
     vol = parse_number(F.col("data"))
     agg = ev.groupBy("month").agg(
-        F.sum(vol).alias("volume_mb"),
+        F.sum(vol.cast("decimal(38,9)")).alias("volume_mb"),
         F.countDistinct("sub_id").alias("users"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(vol == 0).alias("_zero"),
@@ -343,3 +347,84 @@ __all__ = [
     "feature_drift_report",
     "month_label",
 ]
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw drop tables that state what each report returns; the tests
+# compare the Spark reports with them.
+
+COMBINED_MONTHLY_SPEND_SQL = f"""WITH {EVENTS_SQL},
+u AS (SELECT * FROM all_ev WHERE feed IN ('call','data') AND sub_id IS NOT NULL),
+p AS (SELECT sub_id,
+  COALESCE(SUM(amount) FILTER (WHERE feed='call' AND month=DATE '2022-11-01'),0)::BIGINT AS call_2022_11,
+  COALESCE(SUM(amount) FILTER (WHERE feed='call' AND month=DATE '2022-12-01'),0)::BIGINT AS call_2022_12,
+  COALESCE(SUM(amount) FILTER (WHERE feed='call' AND month=DATE '2023-01-01'),0)::BIGINT AS call_2023_01,
+  COALESCE(SUM(amount) FILTER (WHERE feed='data' AND month=DATE '2022-11-01'),0)::BIGINT AS data_2022_11,
+  COALESCE(SUM(amount) FILTER (WHERE feed='data' AND month=DATE '2022-12-01'),0)::BIGINT AS data_2022_12,
+  COALESCE(SUM(amount) FILTER (WHERE feed='data' AND month=DATE '2023-01-01'),0)::BIGINT AS data_2023_01
+  FROM u GROUP BY sub_id HAVING COUNT(*) FILTER (WHERE feed='call') > 0 AND COUNT(*) FILTER (WHERE feed='data') > 0)
+SELECT *, call_2022_11 + data_2022_11 AS total_2022_11, call_2022_12 + data_2022_12 AS total_2022_12,
+  call_2023_01 + data_2023_01 AS total_2023_01 FROM p"""
+
+MONTHLY_REVENUE_BY_FEED_SQL = f"""WITH {EVENTS_SQL}
+SELECT feed, month, COUNT(*)::BIGINT AS rows, SUM(amount)::BIGINT AS amount,
+  COUNT(*) FILTER (WHERE amount IS NULL)::BIGINT AS null_amounts
+FROM all_ev WHERE feed <> 'cancel' AND event_date IS NOT NULL GROUP BY feed, month"""
+
+ARPU_BY_MONTH_SQL = f"""WITH {EVENTS_SQL}, {MONTHLY_SPEND_SQL},
+m AS (SELECT * FROM (VALUES (DATE '2022-11-01'), (DATE '2022-12-01'), (DATE '2023-01-01')) t(month)),
+a AS (SELECT month, COUNT(*) AS active, SUM(spend) AS revenue FROM spend GROUP BY month)
+SELECT m.month, COALESCE(active, 0)::BIGINT AS active, COALESCE(revenue, 0)::BIGINT AS revenue,
+  CASE WHEN active > 0 THEN revenue::DOUBLE / active END AS arpu FROM m LEFT JOIN a USING (month)"""
+
+MONTHLY_ACTIVE_SUBSCRIBERS_SQL = f"""WITH {EVENTS_SQL},
+e AS (SELECT * FROM all_ev WHERE feed <> 'cancel' AND sub_id IS NOT NULL AND event_date IS NOT NULL)
+SELECT feed, month, COUNT(DISTINCT sub_id)::BIGINT AS subscribers FROM e GROUP BY feed, month
+UNION ALL SELECT 'any', month, COUNT(DISTINCT sub_id)::BIGINT FROM e GROUP BY month"""
+
+TOP_SPENDERS_SQL = f"""WITH {EVENTS_SQL}, {MONTHLY_SPEND_SQL},
+r AS (SELECT month, row_number() OVER (PARTITION BY month ORDER BY spend DESC, sub_id) AS rank, sub_id, spend FROM spend)
+SELECT month, rank::INTEGER AS rank, sub_id, spend FROM r WHERE rank <= 100"""
+
+SPEND_DECILES_SQL = f"""WITH {EVENTS_SQL}, {MONTHLY_SPEND_SQL},
+n AS (SELECT month, COUNT(*) AS n FROM spend GROUP BY month),
+c AS (SELECT s.month, s.spend, n.n, COUNT(*) OVER (PARTITION BY s.month ORDER BY s.spend RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM spend s JOIN n USING (month)),
+d AS (SELECT * FROM range(1, 10) t(decile))
+SELECT c.month, d.decile::INTEGER AS decile, MIN(c.spend)::BIGINT AS boundary, MIN(c.n)::BIGINT AS subscribers
+FROM c, d WHERE 10 * c.cum >= d.decile * c.n GROUP BY c.month, d.decile"""
+
+DATA_VOLUME_SUMMARY_SQL = f"""WITH {EVENTS_SQL},
+v AS (SELECT date_trunc('month', event_date)::DATE AS month, sub_id, ({number('data')}) AS vol FROM data_ev WHERE event_date IS NOT NULL)
+SELECT month, SUM(vol::DECIMAL(38,9))::DOUBLE AS volume_mb, COUNT(DISTINCT sub_id)::BIGINT AS users, COUNT(*)::BIGINT AS records,
+  (COUNT(*) FILTER (WHERE vol = 0))::DOUBLE / COUNT(*) AS zero_share FROM v GROUP BY month"""
+
+SPEND_TREND_CLASSES_SQL = f"""WITH {EVENTS_SQL}, {MONTHLY_SPEND_SQL},
+w AS (SELECT sub_id,
+  COALESCE(SUM(spend) FILTER (WHERE month = DATE '2022-11-01'), 0)::BIGINT AS spend_2022_11,
+  COALESCE(SUM(spend) FILTER (WHERE month = DATE '2022-12-01'), 0)::BIGINT AS spend_2022_12,
+  COALESCE(SUM(spend) FILTER (WHERE month = DATE '2023-01-01'), 0)::BIGINT AS spend_2023_01 FROM spend GROUP BY sub_id)
+SELECT *, CASE WHEN spend_2022_12 > spend_2022_11 AND spend_2023_01 > spend_2022_12 THEN 'rising'
+  WHEN spend_2022_12 < spend_2022_11 AND spend_2023_01 < spend_2022_12 THEN 'falling'
+  WHEN spend_2022_11 = spend_2022_12 AND spend_2022_12 = spend_2023_01 THEN 'flat' ELSE 'mixed' END AS trend FROM w"""
+
+TOPUP_CENTER_MIX_SQL = f"""WITH {EVENTS_SQL}
+SELECT date_trunc('month', event_date)::DATE AS month, cen_code, COUNT(*)::BIGINT AS topups, SUM(amount)::BIGINT AS amount,
+  COUNT(DISTINCT sub_id)::BIGINT AS subscribers FROM topup_ev WHERE event_date IS NOT NULL GROUP BY ALL"""
+
+TOPUP_DENOMINATION_HISTOGRAM_SQL = f"""WITH {EVENTS_SQL}
+SELECT date_trunc('month', event_date)::DATE AS month, amount, COUNT(*)::BIGINT AS topups,
+  COUNT(DISTINCT sub_id)::BIGINT AS subscribers FROM topup_ev WHERE event_date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL"""
+
+PROVINCE_CALL_SUMMARY_SQL = f"""WITH {EVENTS_SQL}
+SELECT province_id, date_trunc('month', event_date)::DATE AS month, COUNT(*)::BIGINT AS calls,
+  COUNT(DISTINCT sub_id)::BIGINT AS callers, SUM(amount)::BIGINT AS credit,
+  COUNT(*) FILTER (WHERE amount = 0)::BIGINT AS zero_credit FROM call_ev WHERE event_date IS NOT NULL GROUP BY ALL"""
+
+DAILY_REVENUE_SERIES_SQL = f"""WITH {EVENTS_SQL},
+e AS (SELECT feed, event_date AS day, amount FROM all_ev WHERE feed <> 'cancel' AND event_date IS NOT NULL),
+span AS (SELECT feed, MIN(day) AS lo, MAX(day) AS hi FROM e GROUP BY feed),
+cal AS (SELECT feed, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM span),
+d AS (SELECT feed, day, COUNT(*) AS rows, SUM(amount) AS amount FROM e GROUP BY feed, day),
+f AS (SELECT cal.feed, cal.day, COALESCE(rows, 0)::BIGINT AS rows, COALESCE(amount, 0)::BIGINT AS amount FROM cal LEFT JOIN d USING (feed, day))
+SELECT *, SUM(amount) OVER (PARTITION BY feed ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)::BIGINT AS amount_7d FROM f"""
