@@ -118,10 +118,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered CSV folder written by :func:`write_csv` with a known schema."""
+    """Read a headered CSV folder written by :func:`write_csv` with a known schema.
+
+    The writer quotes empty strings and leaves nulls unquoted; a null marker that never occurs
+    keeps the two apart on the way back.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

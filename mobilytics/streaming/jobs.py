@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mobilytics.plans.feeds import FEEDS, consolidate, events
+from mobilytics.plans.sql_views import EVENTS_SQL
 from mobilytics.sources.tables import write_csv, write_documents
 
 
@@ -168,3 +169,23 @@ def daily_topup_totals(per_day_sub: DataFrame) -> DataFrame:
         F.count("sub_id").cast("bigint").alias("subscribers"),
     )
 
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what each stream's final table holds once all input is processed.
+
+STREAM_FAN_OUT_SQL = (
+    "SELECT period, sub_id_hashed, refill_datetime, refill_amount, cen_code, sale_info FROM topup_drops"
+)
+
+STREAMING_CALL_DEDUP_SQL = "SELECT DISTINCT * FROM call_drops"
+
+STREAMING_MONTHLY_SPEND_SQL = f"""WITH {EVENTS_SQL},
+g AS (SELECT sub_id, month, COALESCE(SUM(amount) FILTER (WHERE feed = 'call'), 0)::BIGINT AS call_amount,
+  COALESCE(SUM(amount) FILTER (WHERE feed = 'data'), 0)::BIGINT AS data_amount
+  FROM all_ev WHERE feed IN ('call', 'data') AND sub_id IS NOT NULL AND event_date IS NOT NULL GROUP BY sub_id, month)
+SELECT *, call_amount + data_amount AS total FROM g"""
+
+STREAMING_DAILY_TOPUP_TOTALS_SQL = f"""WITH {EVENTS_SQL}
+SELECT event_date AS day, COUNT(*)::BIGINT AS topups, SUM(amount)::BIGINT AS amount,
+  COUNT(DISTINCT sub_id)::BIGINT AS subscribers FROM topup_ev WHERE event_date IS NOT NULL GROUP BY event_date"""
