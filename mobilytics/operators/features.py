@@ -27,7 +27,8 @@ from mobilytics.functions.labels import attach_labels, label_text, label_vocabul
 from mobilytics.functions.parse import log_scale, month_label, parse_amount, parse_number
 from mobilytics.operators.packages import EXCLUDED_CHANNELS
 from mobilytics.plans.feeds import FEEDS, USAGE_FEEDS, activity, events
-from mobilytics.plans.sql_views import EVENTS_SQL, number
+from mobilytics.plans import sql_views as sqlv
+from mobilytics.plans.sql_views import EVENTS_SQL
 
 AS_OF = dt.date(2023, 1, 1)
 
@@ -484,6 +485,149 @@ SELECT as_of, sub_id,
   COALESCE(SUM(amount) FILTER (WHERE date_trunc('month', event_date) = as_of - INTERVAL 1 MONTH), 0)::BIGINT AS data_amount_last_month,
   COALESCE(SUM(amount), 0)::BIGINT AS data_amount_total,
   MAX(as_of - event_date)::INTEGER AS data_days_since_first, MIN(as_of - event_date)::INTEGER AS data_days_since_last,
-  COUNT(*) FILTER (WHERE ({number('data')}) = 0)::BIGINT AS data_zero_volume,
+  COUNT(*) FILTER (WHERE ({sqlv.number('data')}) = 0)::BIGINT AS data_zero_volume,
   COUNT(*) FILTER (WHERE amount = 0)::BIGINT AS data_zero_amount
 FROM e GROUP BY as_of, sub_id"""
+
+_CALL_ROWS_SQL = f"""SELECT sub_id, {sqlv.drop_date('issue_date')} AS d, {sqlv.amount('credit')} AS amount,
+  {sqlv.amount('total_credit')} AS tc, province_id, sub_item_id, bus_type, sub_type, profile, name, item_id, tlpc_ttvas
+  FROM call_drops"""
+
+_CALL_CELLS_SQL = f"""WITH c AS (SELECT * FROM ({_CALL_ROWS_SQL}) WHERE sub_id IS NOT NULL AND d < DATE 'AS_OF')
+SELECT sub_id, 'call_amount_' || strftime(d, '%Y_%m') AS feature, amount AS v, 'sum' AS k FROM c
+UNION ALL SELECT sub_id, 'call_days_since_last', DATE 'AS_OF' - d, 'min' FROM c
+UNION ALL SELECT sub_id, 'call_zero_total_credit', CASE WHEN tc = 0 THEN 1 ELSE 0 END, 'sum' FROM c
+""" + "".join(
+    f"UNION ALL SELECT sub_id, '{p}' || {sqlv.label(col)}, 1, 'sum' FROM c\n" for col, p in CALL_FAMILIES
+)
+
+_CALL_FEATURES_TEMPLATE = f"""WITH {sqlv.dense_features(
+    _CALL_CELLS_SQL,
+    f"SELECT DISTINCT sub_id FROM ({_CALL_ROWS_SQL}) WHERE sub_id IS NOT NULL AND d < DATE 'AS_OF'",
+    ["call_days_since_last", "call_zero_total_credit"],
+    {"call_amount_": "call_log_"},
+)}
+SELECT sub_id, feature, value FROM long"""
+
+
+def call_features_sql(as_of: dt.date) -> str:
+    return _CALL_FEATURES_TEMPLATE.replace("AS_OF", as_of.isoformat())
+
+
+CALL_FEATURES_SQL = call_features_sql(AS_OF)
+
+_DATA_ROWS_SQL = f"""SELECT CASE WHEN period = 'T012023' THEN id_hashed ELSE sub_id_hashed END AS sub_id,
+  {sqlv.drop_date('issue_date', "period = 'T112022'")} AS d, {sqlv.amount('doanhthu')} AS amount, ({sqlv.number('data')}) AS vol
+  FROM data_drops"""
+
+_DATA_CELLS_SQL = f"""WITH c AS (SELECT * FROM ({_DATA_ROWS_SQL}) WHERE sub_id IS NOT NULL AND d < DATE '2023-01-01')
+SELECT sub_id, 'data_amount_' || strftime(d, '%Y_%m') AS feature, amount AS v, 'sum' AS k FROM c
+UNION ALL SELECT sub_id, 'data_days_since_first', DATE '2023-01-01' - d, 'max' FROM c
+UNION ALL SELECT sub_id, 'data_days_since_last', DATE '2023-01-01' - d, 'min' FROM c
+UNION ALL SELECT sub_id, 'data_zero_volume', CASE WHEN vol = 0 THEN 1 ELSE 0 END, 'sum' FROM c
+UNION ALL SELECT sub_id, 'data_zero_amount', CASE WHEN amount = 0 THEN 1 ELSE 0 END, 'sum' FROM c"""
+
+DATA_USAGE_FEATURES_SQL = f"""WITH {sqlv.dense_features(
+    _DATA_CELLS_SQL,
+    f"SELECT DISTINCT sub_id FROM ({_DATA_ROWS_SQL}) WHERE sub_id IS NOT NULL AND d < DATE '2023-01-01'",
+    ["data_days_since_first", "data_days_since_last", "data_zero_volume", "data_zero_amount"],
+    {"data_amount_": "data_log_"},
+)}
+SELECT sub_id, feature, value FROM long"""
+
+_TOPUP_ROWS_SQL = f"""SELECT sub_id_hashed AS sub_id, {sqlv.drop_date('refill_datetime')} AS d, {sqlv.amount('refill_amount')} AS amount,
+  cen_code, {sqlv.amount('sale_info')} AS sale FROM topup_drops"""
+
+_TOPUP_CELLS_SQL = f"""WITH c AS (SELECT * FROM ({_TOPUP_ROWS_SQL}) WHERE sub_id IS NOT NULL AND d < DATE '2023-01-01')
+SELECT sub_id, 'topup_amount_' || strftime(d, '%Y_%m') AS feature, amount AS v, 'sum' AS k FROM c
+UNION ALL SELECT sub_id, 'topup_days_since_last', DATE '2023-01-01' - d, 'min' FROM c
+UNION ALL SELECT sub_id, 'topup_center_' || {sqlv.label('cen_code')}, 1, 'sum' FROM c
+  WHERE cen_code IS NOT NULL AND cen_code NOT IN ('*KXD', 'TT1', 'TT4', 'TT5', 'TT6', 'TT7')
+UNION ALL SELECT sub_id, 'topup_sale_' || sale::VARCHAR, 1, 'sum' FROM c WHERE sale IS NOT NULL AND sale <> 0"""
+
+_TOPUP_SUBS_SQL = f"SELECT DISTINCT sub_id FROM ({_TOPUP_ROWS_SQL}) WHERE sub_id IS NOT NULL AND d < DATE '2023-01-01'"
+
+TOPUP_FEATURES_KEEP_ALL_SQL = f"""WITH {sqlv.dense_features(
+    _TOPUP_CELLS_SQL, _TOPUP_SUBS_SQL, ["topup_days_since_last"], {"topup_amount_": "topup_log_"}
+)}
+SELECT sub_id, feature, value FROM long"""
+
+TOPUP_FEATURES_SQL = f"""WITH {sqlv.dense_features(
+    _TOPUP_CELLS_SQL, _TOPUP_SUBS_SQL, ["topup_days_since_last"], {"topup_amount_": "topup_log_"}
+)},
+both_kinds AS (SELECT sub_id FROM cells GROUP BY sub_id
+  HAVING COUNT(*) FILTER (WHERE starts_with(feature, 'topup_center_')) > 0
+     AND COUNT(*) FILTER (WHERE starts_with(feature, 'topup_sale_')) > 0)
+SELECT sub_id, feature, value FROM long WHERE sub_id IN (SELECT sub_id FROM both_kinds)"""
+
+_REG_CELLS_SQL = f"""WITH c AS (PV)
+SELECT sub_id, 'reg_amount_' || strftime(reg_month, '%Y_%m') AS feature, amount AS v, 'sum' AS k FROM c
+UNION ALL SELECT sub_id, 'reg_channel_' || {sqlv.label('channel')}, 1, 'sum' FROM c
+  WHERE channel IS NOT NULL AND channel NOT IN ('TEST', 'BILLING', 'BILLING_SMS')
+UNION ALL SELECT sub_id, 'reg_cycle_' || {sqlv.label('billing_cycle')}, active, 'sum' FROM c
+UNION ALL SELECT sub_id, 'reg_amount_inactive', amount, 'sum' FROM c WHERE active = 0
+UNION ALL SELECT sub_id, 'reg_amount_active', amount, 'sum' FROM c WHERE active = 1
+UNION ALL SELECT sub_id, 'reg_zero_amount', 1, 'sum' FROM c WHERE amount = 0
+UNION ALL SELECT sub_id, 'reg_type_' || {sqlv.label('package_type')}, 1, 'sum' FROM c"""
+
+
+def _registration_features_sql(validity_sql: str) -> str:
+    cells = _REG_CELLS_SQL.replace("(PV)", f"({validity_sql})")
+    body = sqlv.dense_features(
+        cells,
+        f"SELECT DISTINCT sub_id FROM ({validity_sql})",
+        ["reg_amount_inactive", "reg_amount_active", "reg_zero_amount"],
+        {"reg_amount_": "reg_log_"},
+    )
+    return f"""WITH {body},
+reg_long AS (SELECT sub_id, feature, value FROM long WHERE feature NOT IN ('reg_log_inactive', 'reg_log_active')
+  UNION ALL SELECT sub_id, 'reg_log_inactive', CASE WHEN value > -1 THEN log10(value + 1) ELSE 0 END FROM dense WHERE feature = 'reg_amount_inactive'
+  UNION ALL SELECT sub_id, 'reg_log_active', CASE WHEN value > -1 THEN log10(value + 1) ELSE 0 END FROM dense WHERE feature = 'reg_amount_active')
+SELECT sub_id, feature, value FROM reg_long"""
+
+
+def _registration_validity_sql() -> str:
+    from mobilytics.operators.packages import PACKAGE_VALIDITY_SQL
+
+    return PACKAGE_VALIDITY_SQL
+
+
+REGISTRATION_FEATURES_SQL = _registration_features_sql(_registration_validity_sql())
+
+_SAO_MAI, _BINH_MINH = (service_column(s) for s in OTHER_MOBILE_SERVICES)
+
+SUBSCRIBER_ENRICHMENT_SQL = f"""WITH
+reg AS ({REGISTRATION_FEATURES_SQL}),
+topup AS ({TOPUP_FEATURES_KEEP_ALL_SQL}),
+calls AS ({CALL_FEATURES_SQL}),
+data AS ({DATA_USAGE_FEATURES_SQL}),
+fam AS (SELECT 'reg' AS f, * FROM reg UNION ALL SELECT 'topup', * FROM topup
+        UNION ALL SELECT 'call', * FROM calls UNION ALL SELECT 'data', * FROM data),
+subs AS (SELECT DISTINCT sub_id FROM fam),
+fnames AS (SELECT DISTINCT f, feature FROM fam),
+cells AS (SELECT s.sub_id, n.feature, x.value FROM subs s CROSS JOIN fnames n
+          LEFT JOIN fam x ON x.sub_id = s.sub_id AND x.feature = n.feature),
+per_sub AS (SELECT sub_id,
+  MAX(value) FILTER (WHERE feature = '{_SAO_MAI}') + MAX(value) FILTER (WHERE feature = '{_BINH_MINH}') AS other_mobile,
+  MAX(value) FILTER (WHERE feature = 'call_days_since_last') AS cl,
+  MAX(value) FILTER (WHERE feature = 'data_days_since_first') AS df,
+  MAX(value) FILTER (WHERE feature = 'data_days_since_last') AS dl FROM cells GROUP BY sub_id)
+SELECT sub_id, feature, value FROM cells WHERE feature NOT IN ('{_SAO_MAI}', '{_BINH_MINH}')
+UNION ALL SELECT sub_id, 'call_service_other_mobile', other_mobile FROM per_sub
+UNION ALL SELECT sub_id, 'last_active', CASE WHEN cl > df THEN cl ELSE 60 END::DOUBLE FROM per_sub
+UNION ALL SELECT sub_id, 'days_since_activity', COALESCE(LEAST(cl, dl), 60)::DOUBLE FROM per_sub"""
+
+PROFILE_SUMMARY_STATS_SQL = f"""WITH p AS ({SUBSCRIBER_ENRICHMENT_SQL})
+SELECT feature AS "column", COUNT(value)::BIGINT AS non_null, COUNT(*) FILTER (WHERE value = 0)::BIGINT AS zeros,
+  MIN(value) AS min, MAX(value) AS max, AVG(value) AS mean, STDDEV_SAMP(value) AS stddev FROM p GROUP BY feature"""
+
+INCREMENTAL_PROFILE_UPSERT_SQL = f"""WITH
+old AS ({call_features_sql(dt.date(2022, 12, 1))}),
+new AS ({call_features_sql(AS_OF)}),
+names AS (SELECT DISTINCT feature FROM old UNION SELECT DISTINCT feature FROM new),
+new_subs AS (SELECT DISTINCT sub_id FROM new),
+old_only AS (SELECT DISTINCT sub_id FROM old WHERE sub_id NOT IN (SELECT sub_id FROM new_subs))
+SELECT s.sub_id, n.feature, COALESCE(x.value, 0)::DOUBLE AS value FROM new_subs s CROSS JOIN names n
+  LEFT JOIN new x ON x.sub_id = s.sub_id AND x.feature = n.feature
+UNION ALL SELECT s.sub_id, n.feature, COALESCE(x.value, 0)::DOUBLE FROM old_only s CROSS JOIN names n
+  LEFT JOIN old x ON x.sub_id = s.sub_id AND x.feature = n.feature"""

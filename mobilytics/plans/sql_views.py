@@ -60,3 +60,35 @@ spend AS (SELECT month, sub_id, COALESCE(SUM(amount), 0)::BIGINT AS spend FROM a
             AND month IN (DATE '2022-11-01', DATE '2022-12-01', DATE '2023-01-01')
           GROUP BY month, sub_id)
 """
+
+
+LABEL_SQL = """CASE WHEN {c} IS NULL THEN 'null' ELSE COALESCE(NULLIF(nfc_normalize(lower(
+    regexp_replace({c}, '[\\s,;{{}}()=|#$%&''*+\\-.]', '', 'g'))), ''), 'empty') END"""
+
+
+def label(column: str) -> str:
+    """A feature label in SQL: punctuation and white space removed, lower-case, NFC."""
+    return LABEL_SQL.format(c=column)
+
+
+def dense_features(cells: str, subs: str, fixed: list[str], log_prefixes: dict[str, str]) -> str:
+    """Statements turning sparse cells into a zero-filled long feature table.
+
+    ``cells`` is a SELECT of ``(sub_id, feature, v, k)`` where ``k`` is the aggregate
+    (``sum``, ``min`` or ``max``); ``subs`` selects the table's subscribers.  Every subscriber
+    gets every feature name seen (plus ``fixed``); log columns are derived per prefix.
+    """
+    fixed_rows = " UNION ".join(f"SELECT '{f}' AS feature" for f in fixed) or "SELECT NULL AS feature WHERE FALSE"
+    logs = " UNION ALL ".join(
+        f"SELECT sub_id, replace(feature, '{src}', '{dst}') AS feature, "
+        f"CASE WHEN value > -1 THEN log10(value + 1) ELSE 0 END AS value FROM dense WHERE starts_with(feature, '{src}')"
+        for src, dst in log_prefixes.items()
+    )
+    return f"""cells AS ({cells}),
+agg AS (SELECT sub_id, feature, CASE WHEN min(k) = 'min' THEN MIN(v) WHEN min(k) = 'max' THEN MAX(v) ELSE SUM(v) END AS value
+        FROM cells GROUP BY sub_id, feature),
+names AS (SELECT DISTINCT feature FROM cells UNION {fixed_rows}),
+subs AS ({subs}),
+dense AS (SELECT s.sub_id, n.feature, COALESCE(a.value, 0)::DOUBLE AS value
+          FROM subs s CROSS JOIN names n LEFT JOIN agg a ON a.sub_id = s.sub_id AND a.feature = n.feature),
+long AS (SELECT sub_id, feature, value FROM dense {"UNION ALL " + logs if logs else ""})"""
