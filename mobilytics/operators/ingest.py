@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from mobilytics.functions.parse import parse_amount, parse_boolean, parse_number
 from mobilytics.plans.feeds import Feed, consolidate, event_date, subscriber
-from mobilytics.plans.sql_views import EVENTS_SQL, drop_date
+from mobilytics.plans.sql_views import EVENTS_SQL, amount, drop_date, number
 
 consolidate_feed = consolidate
 
@@ -238,3 +238,78 @@ tagged AS (SELECT 'reg_drops' AS feed, period, {drop_date('reg_datetime')} AS d,
 SELECT feed, period, COUNT(*)::BIGINT AS rows_in, COUNT(*)::BIGINT AS rows_out,
   COUNT(*) FILTER (WHERE d IS NULL)::BIGINT AS null_dates, COUNT(*) FILTER (WHERE s IS NULL)::BIGINT AS no_subscriber
 FROM tagged GROUP BY feed, period"""
+
+# Date column and its parse per drop table, for the statements below.
+_DATES = {
+    "reg_drops": ("reg_datetime", "FALSE"),
+    "topup_drops": ("refill_datetime", "FALSE"),
+    "call_drops": ("issue_date", "FALSE"),
+    "data_drops": ("issue_date", "period = 'T112022'"),
+    "cancel_drops": ("cancel_datetime", "FALSE"),
+}
+
+# Raw column order per drop table (the order ``row_text`` joins them in).
+_RAW_COLUMNS = {
+    "reg_drops": ("period", "sub_id_hashed", "code", "reg_datetime", "charge_price", "reg_code"),
+    "topup_drops": ("period", "sub_id_hashed", "refill_datetime", "refill_amount", "cen_code", "sale_info"),
+    "call_drops": ("period", "sub_id", "issue_date", "credit", "total_credit", "province_id", "sub_item_id",
+                   "bus_type", "sub_type", "profile", "name", "item_id", "tlpc_ttvas"),
+    "data_drops": ("period", "sub_id_hashed", "id_hashed", "issue_date", "doanhthu", "data"),
+    "cancel_drops": ("period", "sub_id_hashed", "code", "cancel_datetime", "cancel_code", "is_auto"),
+}
+
+DATE_PARSE_QUARANTINE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS feed, period, {d} AS raw_date,
+  CASE WHEN {d} IS NULL OR trim({d}) = '' THEN 'missing' ELSE 'unparseable' END AS reason,
+  concat_ws('|', {", ".join(f"COALESCE({c}, '')" for c in _RAW_COLUMNS[t] if c != d)}) AS row_text
+  FROM {t} WHERE ({drop_date(d, iso)}) IS NULL"""
+    for t, (d, iso) in _DATES.items()
+)
+
+_MAIN_AMOUNT = {"reg_drops": "charge_price", "topup_drops": "refill_amount", "call_drops": "credit",
+                "data_drops": "doanhthu", "cancel_drops": None}
+
+FEED_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS feed, period, COUNT(*)::BIGINT AS rows_raw, COUNT(*)::BIGINT AS rows_consolidated,
+  {f"SUM({amount(a)})::BIGINT" if a else "NULL::BIGINT"} AS amount_raw,
+  {f"SUM({amount(a)})::BIGINT" if a else "NULL::BIGINT"} AS amount_consolidated, TRUE AS ok FROM {t} GROUP BY period"""
+    for t, a in _MAIN_AMOUNT.items()
+)
+
+TYPED_CALLS_SQL = f"""SELECT period, sub_id, {drop_date('issue_date')} AS issue_date, {amount('credit')} AS credit,
+  {amount('total_credit')} AS total_credit, {amount('province_id')} AS province_id, sub_item_id, bus_type, sub_type,
+  profile, name, {amount('item_id')} AS item_id, ({number('tlpc_ttvas')})::FLOAT AS tlpc_ttvas FROM call_drops"""
+
+FEED_PREVIEW_SQL = f"""SELECT * FROM ({CONSOLIDATE_CALLS_SQL}) ORDER BY sub_id NULLS LAST, issue_date NULLS LAST,
+  period NULLS LAST, credit NULLS LAST, total_credit NULLS LAST, province_id NULLS LAST, sub_item_id NULLS LAST,
+  bus_type NULLS LAST, sub_type NULLS LAST, profile NULLS LAST, name NULLS LAST, item_id NULLS LAST,
+  tlpc_ttvas NULLS LAST LIMIT 5"""
+
+
+def _typed_values_sql(table: str) -> str:
+    d, iso = _DATES[table]
+    cols = ", ".join(f"{c}" for c in _RAW_COLUMNS[table])
+    return f"""SELECT '{table}' AS table_name, col, val, period AS _p FROM
+  (UNPIVOT (SELECT {cols}, period AS _period_copy FROM {table}) ON {cols} INTO NAME col VALUE val)
+  JOIN (SELECT 1) ON TRUE""".replace("period AS _p FROM", "_period_copy AS _p FROM")
+
+
+TYPED_LOAD_REPORT_SQL = f"""WITH
+f AS (SELECT spec_id, table_name, UNNEST(fields) AS d, generate_subscripts(fields, 1) AS position FROM field_specs
+      WHERE table_name IN ('reg_drops', 'topup_drops', 'call_drops', 'data_drops', 'cancel_drops')),
+r AS (SELECT spec_id, table_name, position, COALESCE(d.name, d.fieldname) AS field,
+  CASE upper(COALESCE(d.typ, d.datatype)) WHEN 'STRING' THEN 'string' WHEN 'INT' THEN 'int' WHEN 'FLOAT' THEN 'float'
+    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' ELSE 'string' END AS spark_type FROM f),
+v AS ({" UNION ALL ".join(_typed_values_sql(t) for t in _DATES)}),
+c AS (SELECT r.spec_id, r.position, COUNT(v.val) AS non_null_in,
+  COUNT(CASE r.spark_type WHEN 'int' THEN ({amount('v.val')})::VARCHAR WHEN 'float' THEN ({number('v.val')})::VARCHAR
+    WHEN 'boolean' THEN (CASE WHEN upper(trim(v.val)) IN ('Y','1','TRUE','N','0','FALSE') THEN 'b' END)
+    WHEN 'date' THEN (CASE WHEN v.table_name = 'data_drops' AND v.col = 'issue_date' THEN ({drop_date('v.val', "v._p = 'T112022'")})
+                           ELSE ({drop_date('v.val')}) END)::VARCHAR
+    ELSE v.val END) AS non_null_out
+  FROM r JOIN v ON v.table_name = r.table_name AND v.col = r.field GROUP BY r.spec_id, r.position),
+present AS (SELECT table_name, column_name FROM information_schema.columns)
+SELECT r.spec_id, r.table_name, r.position::INTEGER AS position, r.field, r.spark_type,
+  EXISTS (SELECT 1 FROM present p WHERE p.table_name = r.table_name AND p.column_name = r.field) AS present,
+  COALESCE(c.non_null_in, 0)::BIGINT AS non_null_in, COALESCE(c.non_null_out, 0)::BIGINT AS non_null_out
+FROM r LEFT JOIN c USING (spec_id, position)"""

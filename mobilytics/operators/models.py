@@ -92,7 +92,8 @@ def churn_model(
     frame = model_frame(profile, columns).join(churn_labels(cancel_raw, start, end), "sub_id", "left")
     frame = frame.fillna(0.0, subset=["label"]).withColumn("held_out", held_out(F.col("sub_id")))
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    lr = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0, standardization=True)
+    # Strong L2 shrinkage: a few hundred correlated features against a small positive class.
+    lr = LogisticRegression(maxIter=100, regParam=0.3, elasticNetParam=0.0, standardization=True)
     model = Pipeline(stages=[assembler, lr]).fit(frame.where(~F.col("held_out")))
     scored = model.transform(frame)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(

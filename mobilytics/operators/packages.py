@@ -295,3 +295,14 @@ g AS (SELECT code, COUNT(*)::BIGINT AS rows, COUNT(DISTINCT sub_id)::BIGINT AS s
 near AS (SELECT upper(trim(package_code)) AS norm, MIN(package_code) AS close_match FROM package_catalog GROUP BY 1)
 SELECT g.code, g.rows, g.subscribers, near.close_match, g.amount FROM g LEFT JOIN near ON upper(trim(g.code)) = near.norm
 WHERE g.code IS NULL OR g.code NOT IN (SELECT package_code FROM package_catalog)"""
+
+PACKAGE_CONFLICTS_SQL = """WITH c AS (SELECT *, COUNT(*) AS copies FROM package_catalog GROUP BY ALL)
+SELECT package_code, COUNT(*)::BIGINT AS versions,
+  list_sort(list(DISTINCT validity_days) FILTER (WHERE validity_days IS NOT NULL))::INTEGER[] AS validity_values,
+  SUM(copies)::BIGINT AS copies FROM c GROUP BY package_code HAVING COUNT(*) > 1"""
+
+PACKAGE_RENEWALS_SQL = f"""WITH pv AS ({PACKAGE_VALIDITY_SQL.replace("AND r.event_date < DATE '2023-01-01'", "")}),
+f AS (SELECT p.package_code, EXISTS (SELECT 1 FROM pv q WHERE q.sub_id = p.sub_id AND q.package_code = p.package_code
+      AND q.reg_date < p.reg_date AND q.expiry >= p.reg_date - 3) AS renewal FROM pv p)
+SELECT package_code, COUNT(*)::BIGINT AS registrations, COUNT(*) FILTER (WHERE renewal)::BIGINT AS renewals,
+  (COUNT(*) FILTER (WHERE renewal))::DOUBLE / COUNT(*) AS rate FROM f GROUP BY package_code"""

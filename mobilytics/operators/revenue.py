@@ -428,3 +428,24 @@ cal AS (SELECT feed, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS da
 d AS (SELECT feed, day, COUNT(*) AS rows, SUM(amount) AS amount FROM e GROUP BY feed, day),
 f AS (SELECT cal.feed, cal.day, COALESCE(rows, 0)::BIGINT AS rows, COALESCE(amount, 0)::BIGINT AS amount FROM cal LEFT JOIN d USING (feed, day))
 SELECT *, SUM(amount) OVER (PARTITION BY feed ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)::BIGINT AS amount_7d FROM f"""
+
+REVENUE_CONCENTRATION_SQL = f"""WITH {EVENTS_SQL}, {MONTHLY_SPEND_SQL},
+r AS (SELECT month, spend, row_number() OVER (PARTITION BY month ORDER BY spend DESC) AS rn,
+      COUNT(*) OVER (PARTITION BY month) AS n, SUM(spend) OVER (PARTITION BY month) AS total FROM spend)
+SELECT month, MIN(n)::BIGINT AS subscribers, MIN(total)::BIGINT AS total_spend,
+  CASE WHEN MIN(total) <> 0 THEN (SUM(spend) FILTER (WHERE rn <= (n + 99) // 100))::DOUBLE / MIN(total) END AS share_top1,
+  CASE WHEN MIN(total) <> 0 THEN (SUM(spend) FILTER (WHERE rn <= (n + 9) // 10))::DOUBLE / MIN(total) END AS share_top10
+FROM r GROUP BY month"""
+
+FEATURE_DRIFT_REPORT_SQL = f"""WITH {EVENTS_SQL},
+s AS (SELECT feed, month, sub_id, COALESCE(SUM(amount), 0) AS amt FROM all_ev
+      WHERE feed IN ('reg','topup','call','data') AND sub_id IS NOT NULL AND event_date IS NOT NULL
+        AND month IN (DATE '2022-11-01', DATE '2022-12-01') GROUP BY ALL),
+g AS (SELECT feed, COUNT(*) FILTER (WHERE month = DATE '2022-11-01') AS subs_nov,
+  COUNT(*) FILTER (WHERE month = DATE '2022-12-01') AS subs_dec,
+  AVG(amt) FILTER (WHERE month = DATE '2022-11-01') AS mean_nov, AVG(amt) FILTER (WHERE month = DATE '2022-12-01') AS mean_dec
+  FROM s GROUP BY feed),
+f AS (SELECT * FROM (VALUES ('reg'), ('topup'), ('call'), ('data')) t(feed))
+SELECT f.feed, COALESCE(subs_nov, 0)::BIGINT AS subs_nov, COALESCE(subs_dec, 0)::BIGINT AS subs_dec,
+  mean_nov::DOUBLE AS mean_nov, mean_dec::DOUBLE AS mean_dec,
+  CASE WHEN mean_nov <> 0 THEN mean_dec / mean_nov - 1 END AS change FROM f LEFT JOIN g USING (feed)"""
