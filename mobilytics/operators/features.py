@@ -18,8 +18,9 @@ Feature tables are zero-filled; the returned frames are the wide tables unpivote
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +53,24 @@ class Family:
     fixed: bool = False  # one column named ``prefix`` whatever the value
 
 
-def cell(family: str, raw: Column | None, value: Column) -> Column:
-    return F.struct(
-        F.lit(family).alias("family"),
+_KIND = {"sum": 0, "min": 1, "max": 2}
+
+
+def cell(family: Family, raw: Column | None, value: Column, when: Column | None = None) -> Column:
+    """One feature contribution of an event row; it exists only where ``when`` holds.
+
+    The family's column prefix, aggregate and fixed flag travel as literals, so naming and
+    aggregating cells needs no per-row lookups.
+    """
+    struct = F.struct(
+        F.lit(family.name).alias("family"),
         (raw if raw is not None else F.lit(None)).cast("string").alias("raw"),
         value.cast("double").alias("value"),
+        F.lit(family.prefix).alias("prefix"),
+        F.lit(_KIND[family.agg]).alias("kind"),
+        F.lit(family.fixed).alias("fixed"),
     )
+    return struct if when is None else F.when(when, struct)
 
 
 def _explode_cells(df: DataFrame, cells: list[Column]) -> DataFrame:
@@ -68,17 +81,21 @@ def _explode_cells(df: DataFrame, cells: list[Column]) -> DataFrame:
     return exploded.where(F.col("family").isNotNull())
 
 
-def _when_cell(cond: Column, family: str, raw: Column | None, value: Column) -> Column:
-    """A cell that exists only where ``cond`` holds (null cells are dropped)."""
-    return F.when(cond, cell(family, raw, value))
-
-
 @dataclass
 class FeatureTable:
-    """A wide, zero-filled feature table and its feature columns."""
+    """A wide, zero-filled feature table and its feature columns.
+
+    ``cached`` lists intermediate frames kept for building the table; :meth:`release` frees
+    them once the table has been written.
+    """
 
     wide: DataFrame
     features: list[str]
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
     def long(self) -> DataFrame:
         return unpivot_features(self.wide, self.features)
@@ -98,11 +115,26 @@ def build_table(
 ) -> FeatureTable:
     """Pivot cells into a wide table with one column per family label seen.
 
-    ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added after
-    the pivot for every column of that family.
+    Cells are first reduced per ``(sub_id, family, raw)`` (partial aggregation in the scan
+    tasks) and kept in memory or on local disk; the vocabulary, the label join and the final
+    aggregation per ``(sub_id, feature)`` all read that reduced set, so the feed is scanned
+    once.  ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added
+    after the pivot for every column of that family.
     """
     fam = {f.name: f for f in families}
-    vocab = label_vocabulary(cells, "family", "raw")
+    per_raw = (
+        cells.groupBy("sub_id", "family", "raw")
+        .agg(
+            F.sum("value").alias("_sum"),
+            F.min("value").alias("_min"),
+            F.max("value").alias("_max"),
+            F.first("prefix").alias("prefix"),
+            F.max("kind").alias("kind"),
+            F.max("fixed").alias("fixed"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    vocab = label_vocabulary(per_raw, "family", "raw")
     names: dict[str, str] = {}
     for f in families:
         if f.fixed:
@@ -116,20 +148,21 @@ def build_table(
     columns = [c for c in fixed if names[c]] + labeled
     _check_case_collisions(columns)
 
-    labeled_cells = attach_labels(cells, vocab, "family", "raw")
-    prefix = F.create_map(*[x for f in families for x in (F.lit(f.name), F.lit(f.prefix))])
-    fixed_families = [f.name for f in families if f.fixed]
-    feature = F.when(F.col("family").isin(*fixed_families), prefix[F.col("family")]).otherwise(
-        F.concat(prefix[F.col("family")], F.col("label"))
+    labeled_cells = attach_labels(per_raw, vocab, "family", "raw")
+    feature = F.when(F.col("fixed"), F.col("prefix")).otherwise(
+        F.concat(F.col("prefix"), F.col("label"))
     )
-    mins = [f.name for f in families if f.agg == "min"]
-    maxs = [f.name for f in families if f.agg == "max"]
-    per_cell = labeled_cells.groupBy("sub_id", feature.alias("feature"), "family").agg(
-        F.sum("value").alias("_sum"), F.min("value").alias("_min"), F.max("value").alias("_max")
+    # Raw values sharing a label merge here; grouping by feature alone keeps the pivot's
+    # own (sub_id, feature) grouping on the same partitioning, so it adds no shuffle.
+    per_cell = labeled_cells.groupBy("sub_id", feature.alias("feature")).agg(
+        F.sum("_sum").alias("_sum"),
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+        F.max("kind").alias("_kind"),
     )
     value = (
-        F.when(F.col("family").isin(*mins), F.col("_min"))
-        .when(F.col("family").isin(*maxs), F.col("_max"))
+        F.when(F.col("_kind") == 1, F.col("_min"))
+        .when(F.col("_kind") == 2, F.col("_max"))
         .otherwise(F.col("_sum"))
     )
     wide = (
@@ -146,7 +179,7 @@ def build_table(
             name = log_prefix + suffix
             wide = wide.withColumn(name, log_scale(F.col(c)))
             columns.append(name)
-    return FeatureTable(wide, columns)
+    return FeatureTable(wide, columns, [per_raw])
 
 
 def _check_case_collisions(columns: list[str]) -> None:
@@ -173,23 +206,22 @@ def registration_features(pv: DataFrame) -> FeatureTable:
     """
     channel = F.col("channel")
     counted_channel = channel.isNotNull() & ~channel.isin(*EXCLUDED_CHANNELS)
+    month = Family("month", "reg_amount_")
+    channels = Family("channel", "reg_channel_")
+    cycle = Family("cycle", "reg_cycle_")
+    inactive = Family("amount_inactive", "reg_amount_inactive", fixed=True)
+    active = Family("amount_active", "reg_amount_active", fixed=True)
+    zero = Family("zero_amount", "reg_zero_amount", fixed=True)
+    ptype = Family("type", "reg_type_")
+    families = [month, channels, cycle, inactive, active, zero, ptype]
     cells = [
-        cell("month", month_label("reg_month"), F.col("amount")),
-        _when_cell(counted_channel, "channel", channel, F.lit(1)),
-        cell("cycle", F.col("billing_cycle"), F.col("active")),
-        _when_cell(F.col("active") == 0, "amount_inactive", None, F.col("amount")),
-        _when_cell(F.col("active") == 1, "amount_active", None, F.col("amount")),
-        _when_cell(F.col("amount") == 0, "zero_amount", None, F.lit(1)),
-        cell("type", F.col("package_type"), F.lit(1)),
-    ]
-    families = [
-        Family("month", "reg_amount_"),
-        Family("channel", "reg_channel_"),
-        Family("cycle", "reg_cycle_"),
-        Family("amount_inactive", "reg_amount_inactive", fixed=True),
-        Family("amount_active", "reg_amount_active", fixed=True),
-        Family("zero_amount", "reg_zero_amount", fixed=True),
-        Family("type", "reg_type_"),
+        cell(month, month_label("reg_month"), F.col("amount")),
+        cell(channels, channel, F.lit(1), when=counted_channel),
+        cell(cycle, F.col("billing_cycle"), F.col("active")),
+        cell(inactive, None, F.col("amount"), when=F.col("active") == 0),
+        cell(active, None, F.col("amount"), when=F.col("active") == 1),
+        cell(zero, None, F.lit(1), when=F.col("amount") == 0),
+        cell(ptype, F.col("package_type"), F.lit(1)),
     ]
     table = build_table(
         _explode_cells(pv, cells),
@@ -198,7 +230,7 @@ def registration_features(pv: DataFrame) -> FeatureTable:
     )
     wide = table.wide.withColumn("reg_log_inactive", log_scale(F.col("reg_amount_inactive")))
     wide = wide.withColumn("reg_log_active", log_scale(F.col("reg_amount_active")))
-    return FeatureTable(wide, table.features + ["reg_log_inactive", "reg_log_active"])
+    return FeatureTable(wide, table.features + ["reg_log_inactive", "reg_log_active"], table.cached)
 
 
 # ---------------------------------------------------------------------------- top-ups
@@ -215,17 +247,16 @@ def topup_features(topup_raw: DataFrame, as_of: dt.date = AS_OF, keep_all: bool
     )
     center = F.col("cen_code")
     sale = parse_amount(F.col("sale_info"))
+    month = Family("month", "topup_amount_")
+    last = Family("last", "topup_days_since_last", agg="min", fixed=True)
+    centers = Family("center", "topup_center_")
+    sales = Family("sale", "topup_sale_")
+    families = [month, last, centers, sales]
     cells = [
-        cell("month", month_label("month"), F.col("amount")),
-        cell("last", None, _days_before(as_of)),
-        _when_cell(center.isNotNull() & ~center.isin(*EXCLUDED_CENTERS), "center", center, F.lit(1)),
-        _when_cell(sale.isNotNull() & (sale != 0), "sale", sale, F.lit(1)),
-    ]
-    families = [
-        Family("month", "topup_amount_"),
-        Family("last", "topup_days_since_last", agg="min", fixed=True),
-        Family("center", "topup_center_"),
-        Family("sale", "topup_sale_"),
+        cell(month, month_label("month"), F.col("amount")),
+        cell(last, None, _days_before(as_of)),
+        cell(centers, center, F.lit(1), when=center.isNotNull() & ~center.isin(*EXCLUDED_CENTERS)),
+        cell(sales, sale, F.lit(1), when=sale.isNotNull() & (sale != 0)),
     ]
     table = build_table(_explode_cells(ev, cells), families, logs={"month": "topup_log_"})
     if keep_all:
@@ -233,7 +264,7 @@ def topup_features(topup_raw: DataFrame, as_of: dt.date = AS_OF, keep_all: bool
     centers = [c for c in table.features if c.startswith("topup_center_")]
     sales = [c for c in table.features if c.startswith("topup_sale_")]
     wide = table.wide.where((_row_total(centers) > 0) & (_row_total(sales) > 0))
-    return FeatureTable(wide, table.features)
+    return FeatureTable(wide, table.features, table.cached)
 
 
 def _row_total(cols: list[str]) -> Column:
@@ -261,17 +292,17 @@ def call_features(call_raw: DataFrame, as_of: dt.date = AS_OF) -> FeatureTable:
     ev = events(call_raw, FEEDS["call"], *keep).where(
         F.col("sub_id").isNotNull() & (F.col("event_date") < F.lit(as_of))
     )
+    month = Family("month", "call_amount_")
+    last = Family("last", "call_days_since_last", agg="min", fixed=True)
+    zero = Family("zero_total", "call_zero_total_credit", fixed=True)
+    categories = [Family(c, p) for c, p in CALL_FAMILIES]
+    families = [month, last, zero, *categories]
     cells = [
-        cell("month", month_label("month"), F.col("amount")),
-        cell("last", None, _days_before(as_of)),
-        _when_cell(parse_amount(F.col("total_credit")) == 0, "zero_total", None, F.lit(1)),
+        cell(month, month_label("month"), F.col("amount")),
+        cell(last, None, _days_before(as_of)),
+        cell(zero, None, F.lit(1), when=parse_amount(F.col("total_credit")) == 0),
     ]
-    cells += [cell(c, F.col(c), F.lit(1)) for c, _ in CALL_FAMILIES]
-    families = [
-        Family("month", "call_amount_"),
-        Family("last", "call_days_since_last", agg="min", fixed=True),
-        Family("zero_total", "call_zero_total_credit", fixed=True),
-    ] + [Family(c, p) for c, p in CALL_FAMILIES]
+    cells += [cell(f, F.col(f.name), F.lit(1)) for f in categories]
     return build_table(_explode_cells(ev, cells), families, logs={"month": "call_log_"})
 
 
@@ -283,19 +314,18 @@ def data_usage_features(data_raw: DataFrame, as_of: dt.date = AS_OF) -> FeatureT
     ev = events(data_raw, FEEDS["data"], "data").where(
         F.col("sub_id").isNotNull() & (F.col("event_date") < F.lit(as_of))
     )
+    month = Family("month", "data_amount_")
+    first = Family("first", "data_days_since_first", agg="max", fixed=True)
+    last = Family("last", "data_days_since_last", agg="min", fixed=True)
+    zero_volume = Family("zero_volume", "data_zero_volume", fixed=True)
+    zero_amount = Family("zero_amount", "data_zero_amount", fixed=True)
+    families = [month, first, last, zero_volume, zero_amount]
     cells = [
-        cell("month", month_label("month"), F.col("amount")),
-        cell("first", None, _days_before(as_of)),
-        cell("last", None, _days_before(as_of)),
-        _when_cell(parse_number(F.col("data")) == 0, "zero_volume", None, F.lit(1)),
-        _when_cell(F.col("amount") == 0, "zero_amount", None, F.lit(1)),
-    ]
-    families = [
-        Family("month", "data_amount_"),
-        Family("first", "data_days_since_first", agg="max", fixed=True),
-        Family("last", "data_days_since_last", agg="min", fixed=True),
-        Family("zero_volume", "data_zero_volume", fixed=True),
-        Family("zero_amount", "data_zero_amount", fixed=True),
+        cell(month, month_label("month"), F.col("amount")),
+        cell(first, None, _days_before(as_of)),
+        cell(last, None, _days_before(as_of)),
+        cell(zero_volume, None, F.lit(1), when=parse_number(F.col("data")) == 0),
+        cell(zero_amount, None, F.lit(1), when=F.col("amount") == 0),
     ]
     return build_table(_explode_cells(ev, cells), families, logs={"month": "data_log_"})
 
