@@ -121,7 +121,7 @@ def topup_gaps(drops: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw drops stating what each report returns (used by tests).
 
 _DATED = "sub_id IS NOT NULL AND event_date IS NOT NULL"

@@ -492,7 +492,7 @@ def sample_subscribers(profile: DataFrame, fraction: float = 0.01, seed: int = 7
     return profile.where(bucket < F.lit(int(round(fraction * 1_000_000))))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw drops stating what the activity ages return (used by tests).
 
 _AGES_SQL = f"""WITH {EVENTS_SQL},

@@ -210,7 +210,7 @@ __all__ = [
 ]
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw drops stating what consolidation returns (used by tests).
 
 CONSOLIDATE_REGISTRATIONS_SQL = f"""SELECT period, sub_id_hashed, code, {drop_date('reg_datetime')} AS reg_datetime,

@@ -167,11 +167,14 @@ def unknown_package_report(reg_raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("amount").cast("bigint").alias("amount"),
     )
     codes = catalog.select("package_code").distinct()
-    unknown = per_code.join(F.broadcast(codes), per_code["code"] == codes["package_code"], "left_anti")
+    small = codes.count() <= MAX_BROADCAST_CATALOG
     near = codes.groupBy(F.upper(F.trim("package_code")).alias("_norm")).agg(
         F.min("package_code").alias("close_match")
     )
-    out = unknown.join(F.broadcast(near), F.upper(F.trim(unknown["code"])) == near["_norm"], "left")
+    codes_side = F.broadcast(codes) if small else codes
+    near_side = F.broadcast(near) if small else near
+    unknown = per_code.join(codes_side, per_code["code"] == codes_side["package_code"], "left_anti")
+    out = unknown.join(near_side, F.upper(F.trim(unknown["code"])) == near_side["_norm"], "left")
     return out.select("code", "rows", "subscribers", "close_match", "amount")
 
 
@@ -203,6 +206,7 @@ def channel_mix(reg_raw: DataFrame) -> DataFrame:
     """Share of each month's registrations per sales channel, flagging excluded channels."""
     reg = events(reg_raw, FEEDS["reg"], "reg_code").where(F.col("event_date").isNotNull())
     per = reg.groupBy("month", "reg_code").agg(F.count(F.lit(1)).alias("registrations"))
+    # One row per event month; parsed years are 2000-2099, so at most 1200 rows.
     totals = per.groupBy("month").agg(F.sum("registrations").alias("_total"))
     out = per.join(F.broadcast(totals), "month")
     excluded = F.when(F.col("reg_code").isNull(), F.lit(None).cast("boolean")).otherwise(
@@ -235,7 +239,7 @@ __all__ = [
 ]
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables stating what each report returns (used by tests).
 
 PACKAGE_VALIDITY_SQL = f"""WITH {EVENTS_SQL},

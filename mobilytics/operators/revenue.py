@@ -349,7 +349,7 @@ __all__ = [
 ]
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw drop tables that state what each report returns; the tests
 # compare the Spark reports with them.
 

@@ -1,6 +1,6 @@
 """DuckDB statements that state the feed parsing rules in SQL.
 
-They are the reference side of the tests: each report's SQL (kept beside the report's
+They are the independent side of the tests: each report's SQL (kept beside the report's
 code) starts ``WITH`` these typed-event views over the raw drop tables, so a report can be
 checked row for row against an independent engine.
 """

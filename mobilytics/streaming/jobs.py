@@ -171,7 +171,7 @@ def daily_topup_totals(per_day_sub: DataFrame) -> DataFrame:
 
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements of what each stream's final table holds once all input is processed.
 
 STREAM_FAN_OUT_SQL = (
