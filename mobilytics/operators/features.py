@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobilytics.functions.columns import merge_features
 from mobilytics.functions.labels import attach_labels, label_text, label_vocabulary
 from mobilytics.functions.parse import log_scale, month_label, parse_amount, parse_number
 from mobilytics.operators.packages import EXCLUDED_CHANNELS
@@ -401,9 +402,7 @@ def subscriber_profile(tables: dict[str, DataFrame]) -> DataFrame:
         cols += [c for c in f.columns if c != "sub_id" and c not in cols]
     profile = union.groupBy("sub_id").agg(*[F.max(c).alias(c) for c in cols])
     a, b = (service_column(s) for s in OTHER_MOBILE_SERVICES)
-    ca = F.col(a) if a in cols else F.lit(None).cast("double")
-    cb = F.col(b) if b in cols else F.lit(None).cast("double")
-    profile = profile.withColumn("call_service_other_mobile", ca + cb).drop(a, b)
+    profile = merge_features(profile, a, b, "call_service_other_mobile")
     nul = F.lit(None).cast("double")
     call_last = F.col("call_days_since_last") if "call_days_since_last" in cols else nul
     data_first = F.col("data_days_since_first") if "data_days_since_first" in cols else nul

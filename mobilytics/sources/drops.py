@@ -33,3 +33,8 @@ def read_csv_drop(spark: SparkSession, *paths: str) -> DataFrame:
         spark.read.option("header", True).option("inferSchema", False).csv(p) for p in paths
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_csv_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """A small headered CSV dimension with inferred column types (one extra pass to infer)."""
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)

@@ -94,8 +94,15 @@ def write_table(
     mode: str = "overwrite",
     fmt: str = TABLE_FORMAT,
     partition_by: list[str] | None = None,
+    order_by: list[str] | None = None,
 ) -> None:
-    """Write a table; ``overwrite`` replaces an earlier run, ``append`` adds to it."""
+    """Write a table; ``overwrite`` replaces an earlier run, ``append`` adds to it.
+
+    ``order_by`` sorts the table globally (a range shuffle) so files hold key ranges in order;
+    ``partition_by`` lays it out in one folder per value.
+    """
+    if order_by:
+        df = df.orderBy(*order_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
