@@ -117,9 +117,10 @@ def build_table(
     """Pivot cells into a wide table with one column per family label seen.
 
     Cells are first reduced per ``(sub_id, family, raw)`` (partial aggregation in the scan
-    tasks) and kept in memory or on local disk; the vocabulary, the label join and the final
-    aggregation per ``(sub_id, feature)`` all read that reduced set, so the feed is scanned
-    once.  ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added
+    tasks), hash-partitioned by subscriber and kept in memory or on local disk.  The
+    vocabulary, the label join, the aggregation per ``(sub_id, feature)`` and the pivot all
+    read that reduced set, and the last two reuse its partitioning: the feed is scanned once
+    and the table costs two shuffles, the second one of already reduced rows.  ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added
     after the pivot for every column of that family.
     """
     fam = {f.name: f for f in families}
@@ -133,6 +134,7 @@ def build_table(
             F.max("kind").alias("kind"),
             F.max("fixed").alias("fixed"),
         )
+        .repartition("sub_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     vocab = label_vocabulary(per_raw, "family", "raw")
@@ -153,8 +155,7 @@ def build_table(
     feature = F.when(F.col("fixed"), F.col("prefix")).otherwise(
         F.concat(F.col("prefix"), F.col("label"))
     )
-    # Raw values sharing a label merge here; grouping by feature alone keeps the pivot's
-    # own (sub_id, feature) grouping on the same partitioning, so it adds no shuffle.
+    # Raw values sharing a label merge here, within the subscriber partitioning.
     per_cell = labeled_cells.groupBy("sub_id", feature.alias("feature")).agg(
         F.sum("_sum").alias("_sum"),
         F.min("_min").alias("_min"),
