@@ -56,11 +56,15 @@ def layout(spark: SparkSession, folder: str) -> Layout:
 
 
 def _consolidate(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Write one feed's consolidated table (replacing any earlier run); return raw and stored."""
+    """Write one feed's consolidated table (replacing any earlier run); return raw and stored.
+
+    The table is partitioned by drop period, so readers of one drop prune the others; the
+    stored frame is read back with the feed's column order.
+    """
     raw = read_feed(spark, folder, name)
     path = layout(spark, folder).path(PROJECT, "bronze", CONSOLIDATED[name])
-    write_table(consolidate(raw, FEEDS[name]), path)
-    return raw, read_back(spark, path)
+    write_table(consolidate(raw, FEEDS[name]), path, partition_by=["period"])
+    return raw, read_back(spark, path).select(*FEEDS[name].columns)
 
 
 def consolidate_registrations(spark: SparkSession, folder: str) -> DataFrame:
