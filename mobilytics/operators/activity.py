@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobilytics.plans.feeds import activity
+from mobilytics.plans.lineage import materialize
 from mobilytics.plans.sql_views import EVENTS_SQL
 
 ALL_FEEDS = ("reg", "topup", "call", "data", "cancel")
@@ -29,7 +30,10 @@ def cohort_retention(drops: dict[str, DataFrame], last: dt.date = dt.date(2023,
     Active months are reduced to distinct ``(sub_id, month)`` before the join with cohorts;
     the calendar of months per cohort is generated from the (small) cohort table.
     """
-    cohorts = activity(drops, ("reg",)).groupBy("sub_id").agg(F.min("month").alias("cohort"))
+    # One row per registering subscriber, read by the sizes and the join: stored once.
+    cohorts = materialize(
+        activity(drops, ("reg",)).groupBy("sub_id").agg(F.min("month").alias("cohort"))
+    )
     used = activity(drops, ("call", "data")).select("sub_id", "month").distinct()
     active = (
         used.join(cohorts, "sub_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mobilytics.operators.quality import _union
 from mobilytics.operators.revenue import REPORT_MONTHS, monthly_spend
 from mobilytics.plans.feeds import ACTIVITY_FEEDS, FEEDS, activity, subscriber
+from mobilytics.plans.lineage import materialize
 
 HLL_LG_K = 14  # about 0.8% relative standard error per sketch
 
@@ -25,8 +26,9 @@ HLL_LG_K = 14  # about 0.8% relative standard error per sketch
 def approx_distinct_subscribers(drops: dict[str, DataFrame]) -> DataFrame:
     """Estimated distinct subscribers per feed and month, plus ``any`` across feeds."""
     ev = activity(drops, ACTIVITY_FEEDS)
-    sketches = ev.groupBy("feed", "month").agg(
-        F.hll_sketch_agg("sub_id", HLL_LG_K).alias("sketch")
+    # One sketch per feed and month, stored once and read by both outputs.
+    sketches = materialize(
+        ev.groupBy("feed", "month").agg(F.hll_sketch_agg("sub_id", HLL_LG_K).alias("sketch"))
     )
     per_feed = sketches.select(
         "feed", "month", F.hll_sketch_estimate("sketch").cast("double").alias("estimate")
@@ -111,8 +113,11 @@ def approx_hot_keys(drops: dict[str, DataFrame], share: float = 0.01, k: int = 1
     summaries = _union(frames).mapInPandas(
         _summaries(k), "feed string, sub_id string, estimate long, rows long"
     )
-    merged = summaries.groupBy("feed", "sub_id").agg(
-        F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")
+    # At most k counters per feed and partition: small, stored once for its two readers.
+    merged = materialize(
+        summaries.groupBy("feed", "sub_id").agg(
+            F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")
+        )
     )
     totals = merged.where(F.col("sub_id").isNull()).select("feed", F.col("rows").alias("n"))
     keys = merged.where(F.col("sub_id").isNotNull()).join(F.broadcast(totals), "feed")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mobilytics.functions.parse import month_label, parse_number
 from mobilytics.plans.feeds import ACTIVITY_FEEDS, FEEDS, USAGE_FEEDS, activity, events
+from mobilytics.plans.lineage import materialize
 from mobilytics.plans.ranking import running_totals
 from mobilytics.plans.sql_views import EVENTS_SQL, MONTHLY_SPEND_SQL, number
 
@@ -71,20 +72,32 @@ def monthly_revenue_by_feed(drops: dict[str, DataFrame]) -> DataFrame:
 def daily_revenue_series(drops: dict[str, DataFrame]) -> DataFrame:
     """Daily rows and money per feed over every day of its span, with a trailing 7-day sum.
 
-    Days come from ``sequence(first, last)`` per feed, so the calendar is built on the
-    executors; the 7-day sum is a window per feed over at most a few hundred days.
+    Each day with events also emits the empty days up to the next such day (``lead`` and
+    ``sequence``), so the calendar needs no join; both windows run per feed over at most a few
+    hundred days.
     """
     ev = activity(drops, ACTIVITY_FEEDS, subscribed=False)
     daily = ev.groupBy("feed", F.col("event_date").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
     )
-    span = daily.groupBy("feed").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = span.select("feed", F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = calendar.join(daily, ["feed", "day"], "left").select(
+    by_day = Window.partitionBy("feed").orderBy("day")
+    with_next = daily.withColumn("_next", F.lead("day").over(by_day))
+    filled = with_next.select(
         "feed",
-        "day",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("amount", F.lit(0)).cast("bigint").alias("amount"),
+        "rows",
+        "amount",
+        F.explode(
+            F.sequence(F.col("day"), F.coalesce(F.date_sub("_next", 1), F.col("day")))
+        ).alias("d"),
+        F.col("day").alias("_first"),
+    ).select(
+        "feed",
+        F.col("d").alias("day"),
+        F.when(F.col("d") == F.col("_first"), F.col("rows")).otherwise(0).cast("bigint").alias("rows"),
+        F.when(F.col("d") == F.col("_first"), F.coalesce("amount", F.lit(0)))
+        .otherwise(0)
+        .cast("bigint")
+        .alias("amount"),
     )
     week = Window.partitionBy("feed").orderBy("day").rowsBetween(-6, 0)
     return filled.withColumn("amount_7d", F.sum("amount").over(week).cast("bigint"))
@@ -143,9 +156,9 @@ def top_spenders(drops: dict[str, DataFrame], k: int = 100, months=REPORT_MONTHS
 
 
 def _spend_histogram(drops, months) -> DataFrame:
-    return monthly_spend(drops, months).groupBy("month", "spend").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    """Subscribers per month and spend, stored once: every later branch reads it back."""
+    hist = monthly_spend(drops, months).groupBy("month", "spend").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(hist)
 
 
 def spend_deciles(drops: dict[str, DataFrame], months=REPORT_MONTHS) -> DataFrame:
