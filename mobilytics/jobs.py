@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mobilytics.operators import activity as act
 from mobilytics.operators import approx, features, ingest, packages, quality, revenue
 from mobilytics.plans.feeds import FEEDS, consolidate, feed
+from mobilytics.plans.lineage import materialize
 from mobilytics.sources.drops import read_feed, read_table
 from mobilytics.sources.tables import (
     Layout,
@@ -166,8 +167,11 @@ def feed_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combined_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Voice plus data spend per subscriber; appended to the spend table with a record."""
-    result = revenue.combined_monthly_spend(drops(spark, folder))
+    """Voice plus data spend per subscriber; appended to the spend table with a record.
+
+    The result is stored once (checkpoint) and both the append and the caller read it.
+    """
+    result = materialize(revenue.combined_monthly_spend(drops(spark, folder)))
     publish(
         result,
         layout(spark, folder),
