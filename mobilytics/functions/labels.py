@@ -73,7 +73,10 @@ def attach_labels(
     value_col: str,
     label_col: str = "label",
 ) -> DataFrame:
-    """Join labels from a collected vocabulary (size already bounded) as a broadcast side."""
+    """Join ``(category, value) -> label`` entries as a broadcast side (size already bounded).
+
+    Null values match null entries, so a vocabulary from :func:`label_vocabulary` covers them.
+    """
     spark = df.sparkSession
     schema = "_c string, _v string, _l string"
     mapping = spark.createDataFrame(vocabulary or [], schema)
@@ -82,9 +85,7 @@ def attach_labels(
         (df[category_col] == mapping["_c"]) & df[value_col].eqNullSafe(mapping["_v"]),
         "left",
     )
-    return joined.withColumn(
-        label_col, F.when(F.col(value_col).isNull(), F.lit("null")).otherwise(F.col("_l"))
-    ).drop("_c", "_v", "_l")
+    return joined.withColumnRenamed("_l", label_col).drop("_c", "_v")
 
 
 def with_labels(

@@ -60,16 +60,14 @@ _KIND = {"sum": 0, "min": 1, "max": 2}
 def cell(family: Family, raw: Column | None, value: Column, when: Column | None = None) -> Column:
     """One feature contribution of an event row; it exists only where ``when`` holds.
 
-    The family's column prefix, aggregate and fixed flag travel as literals, so naming and
-    aggregating cells needs no per-row lookups.
+    The family's aggregate travels as an integer literal; the feature name is attached later
+    from the vocabulary, so aggregation buffers stay fixed-width (fast hash aggregation).
     """
     struct = F.struct(
         F.lit(family.name).alias("family"),
         (raw if raw is not None else F.lit(None)).cast("string").alias("raw"),
         value.cast("double").alias("value"),
-        F.lit(family.prefix).alias("prefix"),
         F.lit(_KIND[family.agg]).alias("kind"),
-        F.lit(family.fixed).alias("fixed"),
     )
     return struct if when is None else F.when(when, struct)
 
@@ -130,33 +128,31 @@ def build_table(
             F.sum("value").alias("_sum"),
             F.min("value").alias("_min"),
             F.max("value").alias("_max"),
-            F.first("prefix").alias("prefix"),
             F.max("kind").alias("kind"),
-            F.max("fixed").alias("fixed"),
         )
         .repartition("sub_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     vocab = label_vocabulary(per_raw, "family", "raw")
+    # Feature column of every (family, raw) pair: the fixed name, or prefix + label.
+    mapping = []
+    for family, raw, label in vocab:
+        f = fam[family]
+        mapping.append((family, raw, f.prefix if f.fixed else f.prefix + label))
     names: dict[str, str] = {}
     for f in families:
         if f.fixed:
             names[f.prefix] = f.name
-    for family, _raw, label in vocab:
-        f = fam[family]
-        if not f.fixed:
-            names.setdefault(f.prefix + label, family)
+    for family, _raw, name in mapping:
+        names.setdefault(name, family)
     fixed = [f.prefix for f in families if f.fixed]
     labeled = sorted(n for n in names if n not in fixed)
     columns = [c for c in fixed if names[c]] + labeled
     _check_case_collisions(columns)
 
-    labeled_cells = attach_labels(per_raw, vocab, "family", "raw")
-    feature = F.when(F.col("fixed"), F.col("prefix")).otherwise(
-        F.concat(F.col("prefix"), F.col("label"))
-    )
+    labeled_cells = attach_labels(per_raw, mapping, "family", "raw", "feature")
     # Raw values sharing a label merge here, within the subscriber partitioning.
-    per_cell = labeled_cells.groupBy("sub_id", feature.alias("feature")).agg(
+    per_cell = labeled_cells.groupBy("sub_id", "feature").agg(
         F.sum("_sum").alias("_sum"),
         F.min("_min").alias("_min"),
         F.max("_max").alias("_max"),
