@@ -287,11 +287,10 @@ FEED_PREVIEW_SQL = f"""SELECT * FROM ({CONSOLIDATE_CALLS_SQL}) ORDER BY sub_id N
 
 
 def _typed_values_sql(table: str) -> str:
-    d, iso = _DATES[table]
-    cols = ", ".join(f"{c}" for c in _RAW_COLUMNS[table])
-    return f"""SELECT '{table}' AS table_name, col, val, period AS _p FROM
-  (UNPIVOT (SELECT {cols}, period AS _period_copy FROM {table}) ON {cols} INTO NAME col VALUE val)
-  JOIN (SELECT 1) ON TRUE""".replace("period AS _p FROM", "_period_copy AS _p FROM")
+    """Every raw value of a drop table as (table_name, col, val, _p), ``_p`` its period."""
+    cols = ", ".join(_RAW_COLUMNS[table])
+    return f"""SELECT '{table}' AS table_name, col, val, _p FROM
+  (SELECT {cols}, period AS _p FROM {table}) UNPIVOT INCLUDE NULLS (val FOR col IN ({cols}))"""
 
 
 TYPED_LOAD_REPORT_SQL = f"""WITH

@@ -235,7 +235,6 @@ __all__ = [
     "cancellation_summary",
     "net_package_change",
     "channel_mix",
-    "Window",
 ]
 
 

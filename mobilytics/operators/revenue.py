@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobilytics.functions.parse import month_label, parse_number
+from mobilytics.functions.parse import parse_number
 from mobilytics.plans.feeds import ACTIVITY_FEEDS, FEEDS, USAGE_FEEDS, activity, events
 from mobilytics.plans.lineage import materialize
 from mobilytics.plans.ranking import running_totals
@@ -358,7 +358,6 @@ __all__ = [
     "topup_denomination_histogram",
     "province_call_summary",
     "feature_drift_report",
-    "month_label",
 ]
 
 
