@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -452,13 +453,20 @@ def days_since_activity(spark, folder):
 
 
 def _profile(spark, folder) -> DataFrame:
-    """Build the four feature tables and the profile; publish it and reopen it from its record."""
-    tables = {
-        "reg": _registration(spark, folder).wide,
-        "topup": _topup(spark, folder, keep_all=True).wide,
-        "call": _call(spark, folder).wide,
-        "data": _data(spark, folder).wide,
+    """Build the four feature tables and the profile; publish it and reopen it from its record.
+
+    The four tables are independent, so their jobs are submitted from four threads and the
+    scheduler runs them side by side.
+    """
+    builders = {
+        "reg": lambda: _registration(spark, folder),
+        "topup": lambda: _topup(spark, folder, keep_all=True),
+        "call": lambda: _call(spark, folder),
+        "data": lambda: _data(spark, folder),
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        tables = {name: future.result().wide for name, future in futures.items()}
     profile = features.subscriber_profile(tables)
     record = publish(
         profile,
