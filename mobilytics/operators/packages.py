@@ -114,13 +114,16 @@ def package_renewals(reg_raw: DataFrame, catalog: DataFrame, grace_days: int = 3
 def active_package_snapshot(pv: DataFrame) -> DataFrame:
     """Per subscriber: active packages, registrations, latest expiry and monthly-cycle rows."""
     active = pv.where(F.col("active") == 1)
-    return active.groupBy("sub_id").agg(
-        F.countDistinct("package_code").alias("packages"),
-        F.count(F.lit(1)).alias("registrations"),
+    per_package = active.groupBy("sub_id", "package_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("expiry").alias("expiry"),
+        F.count_if(F.upper(F.trim("billing_cycle")) == "THANG").alias("monthly"),
+    )
+    return per_package.groupBy("sub_id").agg(
+        F.count("package_code").alias("packages"),
+        F.sum("n").alias("registrations"),
         F.max("expiry").alias("latest_expiry"),
-        F.count_if(F.upper(F.trim("billing_cycle")) == "THANG").cast("bigint").alias(
-            "monthly_cycle"
-        ),
+        F.sum("monthly").cast("bigint").alias("monthly_cycle"),
     )
 
 
@@ -131,9 +134,12 @@ def package_expiry_calendar(
     window = pv.where(
         (F.col("active") == 1) & F.col("expiry").between(F.lit(first), F.lit(last))
     )
-    return window.groupBy("expiry").agg(
-        F.count(F.lit(1)).alias("packages"),
-        F.countDistinct("sub_id").alias("subscribers"),
+    per_sub = window.groupBy("expiry", "sub_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    return per_sub.groupBy("expiry").agg(
+        F.sum("n").alias("packages"),
+        F.count("sub_id").alias("subscribers"),
         F.sum("amount").cast("bigint").alias("amount"),
     )
 
@@ -150,20 +156,28 @@ def revenue_by_package_type(pv: DataFrame) -> DataFrame:
 def package_popularity(reg_raw: DataFrame) -> DataFrame:
     """Registrations, subscribers, charges and free registrations per code and month."""
     reg = events(reg_raw, FEEDS["reg"], "code").where(F.col("event_date").isNotNull())
-    return reg.groupBy("code", "month").agg(
-        F.count(F.lit(1)).alias("registrations"),
-        F.countDistinct("sub_id").alias("subscribers"),
+    per_sub = reg.groupBy("code", "month", "sub_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("amount") == 0).alias("free"),
+    )
+    return per_sub.groupBy("code", "month").agg(
+        F.sum("n").alias("registrations"),
+        F.count("sub_id").alias("subscribers"),
         F.sum("amount").cast("bigint").alias("amount"),
-        F.count_if(F.col("amount") == 0).cast("bigint").alias("free"),
+        F.sum("free").cast("bigint").alias("free"),
     )
 
 
 def unknown_package_report(reg_raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Registration codes missing from the catalog, with the catalog code they resemble."""
     reg = events(reg_raw, FEEDS["reg"], "code")
-    per_code = reg.groupBy("code").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("sub_id").alias("subscribers"),
+    per_sub = reg.groupBy("code", "sub_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    per_code = per_sub.groupBy("code").agg(
+        F.sum("n").alias("rows"),
+        F.count("sub_id").alias("subscribers"),
         F.sum("amount").cast("bigint").alias("amount"),
     )
     codes = catalog.select("package_code").distinct()
@@ -183,8 +197,11 @@ def cancellation_summary(cancel_raw: DataFrame) -> DataFrame:
     ev = events(cancel_raw, FEEDS["cancel"], "code", "is_auto").where(
         F.col("event_date").isNotNull()
     )
-    return ev.groupBy("code", "month", parse_flag("is_auto").alias("auto")).agg(
-        F.count(F.lit(1)).alias("cancellations"), F.countDistinct("sub_id").alias("subscribers")
+    per_sub = ev.groupBy("code", "month", parse_flag("is_auto").alias("auto"), "sub_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_sub.groupBy("code", "month", "auto").agg(
+        F.sum("n").alias("cancellations"), F.count("sub_id").alias("subscribers")
     )
 
 

@@ -240,12 +240,17 @@ def data_volume_summary(drops: dict[str, DataFrame]) -> DataFrame:
     d = FEEDS["data"]
     ev = events(drops["data"], d, "data").where(F.col("event_date").isNotNull())
     vol = parse_number(F.col("data"))
-    agg = ev.groupBy("month").agg(
+    per_sub = ev.groupBy("month", "sub_id").agg(
         F.sum(vol.cast("decimal(38,9)")).alias("volume_mb"),
-        F.countDistinct("sub_id").alias("users"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(vol == 0).alias("_zero"),
     )
+    agg = per_sub.groupBy("month").agg(
+        F.sum("volume_mb").alias("volume_mb"),
+        F.count("sub_id").alias("users"),
+        F.sum("records").alias("records"),
+        F.sum("_zero").alias("_zero"),
+    )
     return agg.select(
         "month",
         F.col("volume_mb").cast("double"),
@@ -282,10 +287,13 @@ def topup_center_mix(drops: dict[str, DataFrame]) -> DataFrame:
     ev = events(drops["topup"], FEEDS["topup"], "cen_code").where(
         F.col("event_date").isNotNull()
     )
-    return ev.groupBy("month", "cen_code").agg(
-        F.count(F.lit(1)).alias("topups"),
+    per_sub = ev.groupBy("month", "cen_code", "sub_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    return per_sub.groupBy("month", "cen_code").agg(
+        F.sum("n").alias("topups"),
         F.sum("amount").cast("bigint").alias("amount"),
-        F.countDistinct("sub_id").alias("subscribers"),
+        F.count("sub_id").alias("subscribers"),
     )
 
 
@@ -294,8 +302,9 @@ def topup_denomination_histogram(drops: dict[str, DataFrame]) -> DataFrame:
     ev = events(drops["topup"], FEEDS["topup"]).where(
         F.col("event_date").isNotNull() & F.col("amount").isNotNull()
     )
-    return ev.groupBy("month", "amount").agg(
-        F.count(F.lit(1)).alias("topups"), F.countDistinct("sub_id").alias("subscribers")
+    per_sub = ev.groupBy("month", "amount", "sub_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_sub.groupBy("month", "amount").agg(
+        F.sum("n").alias("topups"), F.count("sub_id").alias("subscribers")
     )
 
 
@@ -304,11 +313,16 @@ def province_call_summary(drops: dict[str, DataFrame]) -> DataFrame:
     ev = events(drops["call"], FEEDS["call"], "province_id").where(
         F.col("event_date").isNotNull()
     )
-    return ev.groupBy("province_id", "month").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.countDistinct("sub_id").alias("callers"),
-        F.sum("amount").cast("bigint").alias("credit"),
-        F.count_if(F.col("amount") == 0).cast("bigint").alias("zero_credit"),
+    per_sub = ev.groupBy("province_id", "month", "sub_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("credit"),
+        F.count_if(F.col("amount") == 0).alias("zero"),
+    )
+    return per_sub.groupBy("province_id", "month").agg(
+        F.sum("n").alias("calls"),
+        F.count("sub_id").alias("callers"),
+        F.sum("credit").cast("bigint").alias("credit"),
+        F.sum("zero").cast("bigint").alias("zero_credit"),
     )
 
 
