@@ -607,8 +607,8 @@ def _registration_features_sql(validity_sql: str) -> str:
     )
     return f"""WITH {body},
 reg_long AS (SELECT sub_id, feature, value FROM long WHERE feature NOT IN ('reg_log_inactive', 'reg_log_active')
-  UNION ALL SELECT sub_id, 'reg_log_inactive', CASE WHEN value > -1 THEN log10(value + 1) ELSE 0 END FROM dense WHERE feature = 'reg_amount_inactive'
-  UNION ALL SELECT sub_id, 'reg_log_active', CASE WHEN value > -1 THEN log10(value + 1) ELSE 0 END FROM dense WHERE feature = 'reg_amount_active')
+  UNION ALL SELECT sub_id, 'reg_log_inactive', CASE WHEN value > -1 THEN round(log10(value + 1), 6) ELSE 0 END FROM dense WHERE feature = 'reg_amount_inactive'
+  UNION ALL SELECT sub_id, 'reg_log_active', CASE WHEN value > -1 THEN round(log10(value + 1), 6) ELSE 0 END FROM dense WHERE feature = 'reg_amount_active')
 SELECT sub_id, feature, value FROM reg_long"""
 
 

@@ -81,7 +81,7 @@ def dense_features(cells: str, subs: str, fixed: list[str], log_prefixes: dict[s
     fixed_rows = " UNION ".join(f"SELECT '{f}' AS feature" for f in fixed) or "SELECT NULL AS feature WHERE FALSE"
     logs = " UNION ALL ".join(
         f"SELECT sub_id, replace(feature, '{src}', '{dst}') AS feature, "
-        f"CASE WHEN value > -1 THEN log10(value + 1) ELSE 0 END AS value FROM dense WHERE starts_with(feature, '{src}')"
+        f"CASE WHEN value > -1 THEN round(log10(value + 1), 6) ELSE 0 END AS value FROM dense WHERE starts_with(feature, '{src}')"
         for src, dst in log_prefixes.items()
     )
     return f"""cells AS ({cells}),

@@ -57,7 +57,7 @@ def brute_force(as_of=dt.date(2023, 1, 1)):
         for c in cols:
             if c.startswith("call_log_"):
                 total = out[s][c.replace("call_log_", "call_amount_")]
-                out[s][c] = math.log10(total + 1) if total > -1 else 0.0
+                out[s][c] = round(math.log10(total + 1), 6) if total > -1 else 0.0
     return {(s, f): v for s, d in out.items() for f, v in d.items()}
 
 
