@@ -83,12 +83,15 @@ def _summaries(k: int):
                 counters[feed_name] = _misra_gries(merged, k)
         out = []
         for feed_name, s in counters.items():
-            out.append(
-                pd.DataFrame(
-                    {"feed": feed_name, "sub_id": s.index.astype(str), "estimate": s.values.astype("int64"), "rows": 0}
-                )
-            )
-            out.append(pd.DataFrame({"feed": [feed_name], "sub_id": [None], "estimate": [0], "rows": [rows[feed_name]]}))
+            counters_df = {
+                "feed": feed_name,
+                "sub_id": s.index.astype(str),
+                "estimate": s.values.astype("int64"),
+                "rows": 0,
+            }
+            out.append(pd.DataFrame(counters_df))
+            total = {"feed": [feed_name], "sub_id": [None], "estimate": [0], "rows": [rows[feed_name]]}
+            out.append(pd.DataFrame(total))
         if out:
             yield pd.concat(out, ignore_index=True)
 

@@ -103,7 +103,12 @@ class FeatureTable:
 def unpivot_features(wide: DataFrame, features: list[str]) -> DataFrame:
     """``(sub_id, feature, value)`` rows, one per subscriber and feature column."""
     if not features:
-        return wide.select("sub_id", F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value")).where("false")
+        empty = wide.select(
+            "sub_id",
+            F.lit(None).cast("string").alias("feature"),
+            F.lit(None).cast("double").alias("value"),
+        )
+        return empty.where("false")
     return wide.select("sub_id", *[F.col(c).cast("double").alias(c) for c in features]).unpivot(
         "sub_id", features, "feature", "value"
     )
@@ -118,8 +123,10 @@ def build_table(
     tasks), hash-partitioned by subscriber and kept in memory or on local disk.  The
     vocabulary, the label join, the aggregation per ``(sub_id, feature)`` and the pivot all
     read that reduced set, and the last two reuse its partitioning: the feed is scanned once
-    and the table costs two shuffles, the second one of already reduced rows.  ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added
-    after the pivot for every column of that family.
+    and the table costs two shuffles, the second one of already reduced rows.
+
+    ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added after the
+    pivot for every column of that family.
     """
     fam = {f.name: f for f in families}
     per_raw = (

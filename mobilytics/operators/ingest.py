@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mobilytics.functions.parse import parse_amount, parse_boolean, parse_number
-from mobilytics.plans.feeds import Feed, consolidate, event_date, subscriber
+from mobilytics.plans.feeds import Feed, consolidate, event_date
 from mobilytics.plans.sql_views import EVENTS_SQL, amount, drop_date, number
 
 consolidate_feed = consolidate
@@ -206,7 +206,6 @@ __all__ = [
     "apply_layout",
     "layout_report",
     "preview",
-    "subscriber",
 ]
 
 

@@ -133,13 +133,13 @@ def spend_forecast(
     """
     months = (*history, target)
     spend = spend_history(drops, months).withColumn("held_out", held_out(F.col("sub_id")))
-    inputs = [c for c in spend.columns if c not in ("sub_id", "held_out") and not c.endswith(f"{target:%Y_%m}")]
-    logged = spend.select(
-        "sub_id", "held_out", *[_signed_log(F.col(c)).alias(c) for c in spend.columns if c not in ("sub_id", "held_out")]
-    )
+    values = [c for c in spend.columns if c not in ("sub_id", "held_out")]
+    inputs = [c for c in values if not c.endswith(f"{target:%Y_%m}")]
+    logged = spend.select("sub_id", "held_out", *[_signed_log(F.col(c)).alias(c) for c in values])
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     feats = assembler.transform(logged)
-    out = spend.select("sub_id", "held_out", *[F.col(c).cast("bigint") for c in (f"call_{target:%Y_%m}", f"data_{target:%Y_%m}")])
+    targets = (f"call_{target:%Y_%m}", f"data_{target:%Y_%m}")
+    out = spend.select("sub_id", "held_out", *[F.col(c).cast("bigint") for c in targets])
     rmse = {}
     for feed in ("call", "data"):
         label = f"{feed}_{target:%Y_%m}"
