@@ -13,9 +13,13 @@ from mobilytics.sources.tables import write_csv, write_documents
 
 
 def file_stream(
-    spark: SparkSession, source: str, schema: T.StructType, max_files: int = 1
+    spark: SparkSession, source: str, schema: T.StructType, max_files: int = 100
 ) -> DataFrame:
-    """A stream over Parquet files matching ``source`` (a folder or a glob), a few per batch."""
+    """A stream over Parquet files matching ``source`` (a folder or a glob).
+
+    Each micro-batch takes at most ``max_files`` new files, which bounds a batch's size when a
+    backlog of drops is waiting.
+    """
     return (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
     )
