@@ -507,13 +507,18 @@ def rolling_feature_snapshots(spark, folder):
 
 
 def incremental_profile_upsert(spark, folder):
-    """Merge call features as of 2023-01-01 into the stored table as of 2022-12-01."""
-    stored = _call(spark, folder, dt.date(2022, 12, 1), name="call_store")
+    """Merge call features as of 2023-01-01 into the stored table built as of 2022-12-01.
+
+    The merged rows are checkpointed before the stored table is overwritten with them, so the
+    overwrite never reads the files it replaces; merging the same features again changes
+    nothing.
+    """
+    stored = _call(spark, folder, dt.date(2022, 12, 1), name="call_profile_store")
     fresh = features.call_features(read_feed(spark, folder, "call"), AS_OF)
-    merged = features.upsert(stored.wide, fresh.wide)
-    path = layout(spark, folder).path(PROJECT, "features", "call_merged")
-    write_table(merged, path)
+    merged = materialize(features.upsert(stored.wide, fresh.wide))
     fresh.release()
+    path = layout(spark, folder).path(PROJECT, "features", "call_profile_store")
+    write_table(merged, path)
     table = read_back(spark, path)
     return features.unpivot_features(table, [c for c in table.columns if c != "sub_id"])
 

@@ -139,44 +139,55 @@ def cast_to(col, dtype: T.DataType, f: Feed | None = None, name: str | None = No
     return col.cast("string")
 
 
+def layout_columns(raw: DataFrame, fields: list, f: Feed | None = None) -> dict:
+    """``name -> (typed expression, description)`` for the layout fields the table has."""
+    out = {}
+    for name, dtype, desc in layout_fields(fields):
+        if name in raw.columns and name not in out:
+            out[name] = (cast_to(F.col(name), dtype, f, name), desc)
+    return out
+
+
 def apply_layout(raw: DataFrame, fields: list, f: Feed | None = None) -> DataFrame:
     """Type the columns a layout names (others stay text), keeping descriptions as metadata.
 
     Columns keep the table's order; layout fields the table lacks are ignored.
     """
-    spec = {name: (dtype, desc) for name, dtype, desc in layout_fields(fields)}
+    typed = layout_columns(raw, fields, f)
     cols = []
     for c in raw.columns:
-        if c in spec:
-            dtype, desc = spec[c]
-            cols.append(cast_to(F.col(c), dtype, f, c).alias(c, metadata={"description": desc}))
+        if c in typed:
+            expr, desc = typed[c]
+            cols.append(expr.alias(c, metadata={"description": desc}))
         else:
             cols.append(F.col(c))
     return raw.select(*cols)
 
 
 def layout_report(spec_id: str, table: str, raw: DataFrame, fields: list, f: Feed | None):
-    """Per field: resolved type, presence, and non-null values before and after the cast.
+    """Per field: resolved type, presence, and non-null values before and after loading.
 
-    One aggregation over the table computes every field's two counts.
+    The loaded values are the :func:`apply_layout` expressions; one aggregation over the table
+    counts every field's values before and after.
     """
     resolved = layout_fields(fields)
-    present = [(i, n, t) for i, (n, t, _) in enumerate(resolved) if n in raw.columns]
+    typed = layout_columns(raw, fields, f)
     aggs = []
-    for i, n, t in present:
-        aggs.append(F.count(F.col(n)).alias(f"in_{i}"))
-        aggs.append(F.count(cast_to(F.col(n), t, f, n)).alias(f"out_{i}"))
+    for i, (name, _, _) in enumerate(resolved):
+        if name in typed:
+            aggs.append(F.count(F.col(name)).alias(f"in_{i}"))
+            aggs.append(F.count(typed[name][0]).alias(f"out_{i}"))
     counts = raw.agg(*aggs).collect()[0].asDict() if aggs else {}
     rows = []
-    for i, (n, t, _) in enumerate(resolved):
-        has = n in raw.columns
+    for i, (name, dtype, _) in enumerate(resolved):
+        has = name in raw.columns
         rows.append(
             (
                 spec_id,
                 table,
                 i + 1,
-                n,
-                t.simpleString(),
+                name,
+                dtype.simpleString(),
                 has,
                 int(counts.get(f"in_{i}", 0)) if has else 0,
                 int(counts.get(f"out_{i}", 0)) if has else 0,

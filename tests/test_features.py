@@ -106,3 +106,12 @@ def test_upsert_is_idempotent(spark):
         return sorted(tuple(r) for r in df.select("sub_id", "x", "y", "z").collect())
 
     assert rows(once) == rows(twice) == [("A", 1.0, 2.0, 0.0), ("B", 5.0, 0.0, 9.0), ("C", 6.0, 0.0, 8.0)]
+
+
+def test_upsert_job_twice_changes_nothing(spark, data_dir):
+    from mobilytics import jobs
+
+    folder = f"{data_dir}/odd"
+    first = sorted(map(tuple, jobs.incremental_profile_upsert(spark, folder).collect()))
+    second = sorted(map(tuple, jobs.incremental_profile_upsert(spark, folder).collect()))
+    assert first == second
