@@ -497,6 +497,11 @@ def profile_summary_stats(spark, folder):
     return features.profile_summary_stats(_profile(spark, folder))
 
 
+def feature_sparsity_report(spark, folder):
+    """Share of subscribers with a non-zero value in each profile column; rare ones flagged."""
+    return features.feature_sparsity(_profile(spark, folder))
+
+
 def subscriber_sample(spark, folder):
     sample = features.sample_subscribers(_profile(spark, folder))
     return features.unpivot_features(sample, features.profile_columns(sample))

@@ -489,6 +489,27 @@ def profile_summary_stats(profile: DataFrame) -> DataFrame:
     )
 
 
+def feature_sparsity(profile: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Per profile column: subscribers with a non-zero value, their share, and a prune flag.
+
+    A column set for fewer than ``min_share`` of the subscribers carries little signal and is a
+    candidate for :func:`mobilytics.functions.columns.prune_columns`.  Null cells (a family the
+    subscriber lacks) count as zero.
+    """
+    long = unpivot_features(profile, profile_columns(profile))
+    per = long.groupBy("feature").agg(
+        F.count_if(F.col("value") != 0).alias("non_zero"), F.count(F.lit(1)).alias("subscribers")
+    )
+    share = F.col("non_zero") / F.col("subscribers")
+    return per.select(
+        "feature",
+        F.col("non_zero").cast("bigint"),
+        F.col("subscribers").cast("bigint"),
+        share.cast("double").alias("share"),
+        (share < F.lit(min_share)).alias("rare"),
+    )
+
+
 def sample_subscribers(profile: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Subscribers chosen independently with probability ``fraction`` by a hash of id and seed."""
     bucket = F.pmod(F.xxhash64(F.col("sub_id"), F.lit(seed)), F.lit(1_000_000))
@@ -654,6 +675,11 @@ PROFILE_SUMMARY_STATS_SQL = f"""WITH p AS ({SUBSCRIBER_ENRICHMENT_SQL})
 SELECT feature AS "column", COUNT(value)::BIGINT AS non_null, COUNT(*) FILTER (WHERE value = 0)::BIGINT AS zeros,
   MIN(value) AS min, MAX(value) AS max, AVG(value) AS mean, STDDEV_SAMP(value) AS stddev FROM p GROUP BY feature"""
 
+FEATURE_SPARSITY_REPORT_SQL = f"""WITH p AS ({SUBSCRIBER_ENRICHMENT_SQL})
+SELECT feature, COUNT(*) FILTER (WHERE value <> 0)::BIGINT AS non_zero, COUNT(*)::BIGINT AS subscribers,
+  (COUNT(*) FILTER (WHERE value <> 0))::DOUBLE / COUNT(*) AS share,
+  (COUNT(*) FILTER (WHERE value <> 0))::DOUBLE / COUNT(*) < 0.001 AS rare FROM p GROUP BY feature"""
+
 INCREMENTAL_PROFILE_UPSERT_SQL = f"""WITH
 old AS ({call_features_sql(dt.date(2022, 12, 1))}),
 new AS ({call_features_sql(AS_OF)}),
