@@ -2,16 +2,19 @@
 
 Every feed becomes *cells*: rows ``(sub_id, family, raw, value)`` where ``family`` names a
 feature group (monthly amount, a category, a fixed counter) and ``raw`` the value that picks
-the column inside the group.  A feed is turned into cells by one projection and
-``explode``; the cells then go through:
-
-1. a vocabulary job: the distinct ``(family, raw)`` pairs, labeled on the executors, are the
-   only data the driver sees; they fix the wide table's columns;
-2. one aggregation per ``(sub_id, feature)`` (partial sums map-side, so a subscriber with a
-   tenth of all rows costs no more than any other) and one pivot per subscriber.
-
-This replaces one pivot plus one join per category with two shuffles for the whole table.
-Feature tables are zero-filled; the returned frames are the wide tables unpivoted to
+the column inside the group.  A feed is turned into cells by one projection and ``explode``;
+:func:`build_table` then
+
+1. reduces the cells per ``(sub_id, family, raw)`` with map-side partial aggregation (a
+   subscriber holding a tenth of all rows shrinks to one row per value before the shuffle),
+   partitions the result by subscriber and caches it;
+2. reads the distinct ``(family, raw)`` pairs from it, labels them on the executors, and
+   collects only that vocabulary, which fixes the wide table's columns;
+3. joins the feature names as a broadcast side, merges values that share a label, and pivots
+   per subscriber, both on the existing subscriber partitioning.
+
+One scan and two shuffles per table replace one pivot plus one join per category.  Feature
+tables are zero-filled; the returned frames are the wide tables unpivoted to
 ``(sub_id, feature, value)``.
 """
 
