@@ -102,3 +102,13 @@ def test_monthly_spend_counts_late_rows_once(spark, drops_by_period, data_dir, s
         F.coalesce(F.sum(F.when(F.col("feed") == "data", F.col("amount"))), F.lit(0)).cast("bigint").alias("data_amount"),
     ).withColumn("total", F.col("call_amount") + F.col("data_amount"))
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_rerunning_stream_jobs_changes_nothing(spark, data_dir):
+    from mobilytics import jobs
+
+    folder = f"{data_dir}/odd"
+    for job in (jobs.streaming_drop_ingest, jobs.stream_fan_out, jobs.streaming_daily_topup_totals):
+        first = _rows(job(spark, folder))
+        second = _rows(job(spark, folder))
+        assert first == second, job.__name__
