@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m mobilytics JOB FOLDER [--show N] [--output PATH]
     python -m mobilytics JOB FOLDER [--show N] [--output PATH]
+    python -m mobilytics --list
 
 FOLDER holds the raw tables as ``<table>.parquet``.  The job performs its own writes (see
 :mod:`mobilytics.jobs`); its result is shown, or written as Parquet to ``--output``.
@@ -30,6 +30,15 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
+        return
     parser = argparse.ArgumentParser(prog="mobilytics", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder")

@@ -70,22 +70,27 @@ def _consolidate(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame
 
 
 def consolidate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration drops as one table with parsed dates (replaces earlier runs)."""
     return _consolidate(spark, folder, "reg")[1]
 
 
 def consolidate_topups(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-up drops as one table with parsed dates (replaces earlier runs)."""
     return _consolidate(spark, folder, "topup")[1]
 
 
 def consolidate_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Call drops as one table with parsed dates (replaces earlier runs)."""
     return _consolidate(spark, folder, "call")[1]
 
 
 def consolidate_data_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Data drops as one table: January key renamed, dates parsed (replaces earlier runs)."""
     return _consolidate(spark, folder, "data")[1]
 
 
 def consolidate_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation drops as one table with parsed dates (replaces earlier runs)."""
     return _consolidate(spark, folder, "cancel")[1]
 
 
@@ -159,6 +164,7 @@ def typed_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five call rows by subscriber, date and the other columns."""
     calls = consolidate(read_feed(spark, folder, "call"), FEEDS["call"])
     order = ["sub_id", "issue_date"] + [c for c in calls.columns if c not in ("sub_id", "issue_date")]
     return ingest.preview(calls, order, 5)
@@ -201,54 +207,67 @@ def publish_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue_by_feed(spark, folder):
+    """Rows, money and unreadable amounts per revenue feed and month."""
     return revenue.monthly_revenue_by_feed(drops(spark, folder))
 
 
 def daily_revenue_series(spark, folder):
+    """Daily rows and money per feed over its whole span, with a trailing 7-day sum."""
     return revenue.daily_revenue_series(drops(spark, folder))
 
 
 def arpu_by_month(spark, folder):
+    """Active subscribers, revenue and revenue per active subscriber per report month."""
     return revenue.arpu_by_month(drops(spark, folder))
 
 
 def monthly_active_subscribers(spark, folder):
+    """Distinct subscribers per feed and month, and across the four feeds."""
     return revenue.monthly_active_subscribers(drops(spark, folder))
 
 
 def top_spenders(spark, folder):
+    """The hundred highest-spending subscribers per report month."""
     return revenue.top_spenders(drops(spark, folder))
 
 
 def spend_deciles(spark, folder):
+    """Exact decile boundaries of monthly spend per subscriber."""
     return revenue.spend_deciles(drops(spark, folder))
 
 
 def revenue_concentration(spark, folder):
+    """Share of monthly spend held by the top 1% and 10% of subscribers."""
     return revenue.revenue_concentration(drops(spark, folder))
 
 
 def data_volume_summary(spark, folder):
+    """Monthly data volume, users, records and zero-volume share."""
     return revenue.data_volume_summary(drops(spark, folder))
 
 
 def spend_trend_classes(spark, folder):
+    """Monthly spend per subscriber and whether it rises, falls, stays flat or mixes."""
     return revenue.spend_trend_classes(drops(spark, folder))
 
 
 def topup_center_mix(spark, folder):
+    """Top-ups, amount and subscribers per top-up centre and month."""
     return revenue.topup_center_mix(drops(spark, folder))
 
 
 def topup_denomination_histogram(spark, folder):
+    """How often each top-up amount occurs per month."""
     return revenue.topup_denomination_histogram(drops(spark, folder))
 
 
 def province_call_summary(spark, folder):
+    """Calls, callers, credit and zero-credit calls per province and month."""
     return revenue.province_call_summary(drops(spark, folder))
 
 
 def feature_drift_report(spark, folder):
+    """November versus December subscribers and mean amount per feed."""
     return revenue.feature_drift_report(drops(spark, folder))
 
 
@@ -256,42 +275,52 @@ def feature_drift_report(spark, folder):
 
 
 def amount_parse_quarantine(spark, folder):
+    """Amount texts that are not plain integers, how each is read, and why."""
     return quality.amount_parse_quarantine(drops(spark, folder))
 
 
 def duplicate_rows_report(spark, folder):
+    """Exact repeated rows per feed and drop."""
     return quality.duplicate_rows_report(drops(spark, folder))
 
 
 def late_arrival_report(spark, folder):
+    """Rows per drop and event month, marked on time, late, early or undated."""
     return quality.late_arrival_report(drops(spark, folder))
 
 
 def column_null_rates(spark, folder):
+    """Nulls, blanks and distinct values per drop column."""
     return quality.column_null_rates(drops(spark, folder))
 
 
 def hot_subscriber_report(spark, folder):
+    """Subscribers holding at least 1% of a feed's rows, ranked."""
     return quality.hot_subscriber_report(drops(spark, folder))
 
 
 def cross_feed_coverage(spark, folder):
+    """Subscribers per combination of feeds they appear in."""
     return quality.cross_feed_coverage(drops(spark, folder))
 
 
 def service_name_variants(spark, folder):
+    """Call service names grouped by normalized spelling."""
     return quality.service_name_variants(drops(spark, folder))
 
 
 def feature_name_collisions(spark, folder):
+    """Raw category values whose feature names would collide."""
     return quality.feature_name_collisions(drops(spark, folder))
 
 
 def vocabulary_discovery(spark, folder):
+    """Every label of each call category before the as-of date, with rows and spellings."""
     return quality.vocabulary_discovery(drops(spark, folder), AS_OF)
 
 
 def category_counts_long(spark, folder):
+    """Call rows per subscriber, category and label, in long form."""
     return quality.category_counts_long(drops(spark, folder), AS_OF)
 
 
@@ -307,50 +336,62 @@ def _validity(spark, folder, as_of=AS_OF):
 
 
 def distinct_packages(spark, folder):
+    """The package catalog without whole-row repeats."""
     return packages.distinct_packages(_catalog(spark, folder))
 
 
 def package_conflicts(spark, folder):
+    """Package codes the catalog lists with differing terms."""
     return packages.package_conflicts(_catalog(spark, folder))
 
 
 def unknown_package_report(spark, folder):
+    """Registration codes missing from the catalog, with a likely match."""
     return packages.unknown_package_report(read_feed(spark, folder, "reg"), _catalog(spark, folder))
 
 
 def package_validity(spark, folder):
+    """Registrations with their catalog terms, expiry and active flag."""
     return _validity(spark, folder)
 
 
 def package_renewals(spark, folder):
+    """Renewal counts and rates per package code."""
     return packages.package_renewals(read_feed(spark, folder, "reg"), _catalog(spark, folder))
 
 
 def active_package_snapshot(spark, folder):
+    """Packages each subscriber still holds on the as-of date."""
     return packages.active_package_snapshot(_validity(spark, folder))
 
 
 def package_expiry_calendar(spark, folder):
+    """Active packages expiring on each of the 30 days after the as-of date."""
     return packages.package_expiry_calendar(_validity(spark, folder))
 
 
 def revenue_by_package_type(spark, folder):
+    """Registrations, charges and active packages by type, cycle and month."""
     return packages.revenue_by_package_type(_validity(spark, folder))
 
 
 def package_popularity(spark, folder):
+    """Registrations, subscribers and charges per package code and month."""
     return packages.package_popularity(read_feed(spark, folder, "reg"))
 
 
 def cancellation_summary(spark, folder):
+    """Cancellations per package, month and automatic flag."""
     return packages.cancellation_summary(read_feed(spark, folder, "cancel"))
 
 
 def net_package_change(spark, folder):
+    """Registrations minus cancellations per package code and month."""
     return packages.net_package_change(read_feed(spark, folder, "reg"), read_feed(spark, folder, "cancel"))
 
 
 def channel_mix(spark, folder):
+    """Share of registrations per sales channel and month, excluded channels flagged."""
     return packages.channel_mix(read_feed(spark, folder, "reg"))
 
 
@@ -358,22 +399,27 @@ def channel_mix(spark, folder):
 
 
 def subscriber_daily_activity(spark, folder):
+    """Events per feed for each subscriber and active day."""
     return act.subscriber_daily_activity(drops(spark, folder))
 
 
 def cohort_retention(spark, folder):
+    """First-registration cohorts and their monthly voice or data activity."""
     return act.cohort_retention(drops(spark, folder))
 
 
 def dormant_subscribers(spark, folder):
+    """Paying subscribers with no usage in the 30 days before the as-of date."""
     return act.dormant_subscribers(drops(spark, folder))
 
 
 def reactivated_subscribers(spark, folder):
+    """Subscribers active in November, silent in December, back in January."""
     return act.reactivated_subscribers(drops(spark, folder))
 
 
 def topup_gaps(spark, folder):
+    """Days between consecutive top-up days per subscriber."""
     return act.topup_gaps(drops(spark, folder))
 
 
@@ -381,14 +427,17 @@ def topup_gaps(spark, folder):
 
 
 def approx_distinct_subscribers(spark, folder):
+    """Sketch estimates of distinct subscribers per feed and month."""
     return approx.approx_distinct_subscribers(drops(spark, folder))
 
 
 def approx_spend_quantiles(spark, folder):
+    """Approximate median, 90th and 99th percentile of monthly spend."""
     return approx.approx_spend_quantiles(drops(spark, folder))
 
 
 def approx_hot_keys(spark, folder):
+    """Subscribers with at least 1% of a feed's rows, from one-pass summaries."""
     return approx.approx_hot_keys(drops(spark, folder))
 
 
@@ -425,30 +474,37 @@ def _data(spark, folder, as_of=AS_OF):
 
 
 def registration_features(spark, folder):
+    """Registration feature table (written), returned unpivoted."""
     return _registration(spark, folder).long()
 
 
 def topup_features(spark, folder):
+    """Top-up feature table for subscribers with both kinds of count, returned unpivoted."""
     return _topup(spark, folder, keep_all=False).long()
 
 
 def topup_features_keep_all(spark, folder):
+    """Top-up feature table for every subscriber, returned unpivoted."""
     return _topup(spark, folder, keep_all=True).long()
 
 
 def call_features(spark, folder):
+    """Call feature table (written), returned unpivoted."""
     return _call(spark, folder).long()
 
 
 def data_usage_features(spark, folder):
+    """Data-usage feature table (written), returned unpivoted."""
     return _data(spark, folder).long()
 
 
 def last_active(spark, folder):
+    """Cross-channel activity age: call recency when above the data first-use age, else 60."""
     return features.last_active(drops(spark, folder))
 
 
 def days_since_activity(spark, folder):
+    """Days since the latest call or data use, 60 when neither exists."""
     return features.days_since_activity(drops(spark, folder))
 
 
@@ -480,6 +536,7 @@ def _profile(spark, folder) -> DataFrame:
 
 
 def subscriber_enrichment(spark, folder):
+    """The published subscriber profile, unpivoted with null cells kept."""
     profile = _profile(spark, folder)
     return features.unpivot_features(profile, features.profile_columns(profile))
 
@@ -494,6 +551,7 @@ def profile_document_export(spark, folder):
 
 
 def profile_summary_stats(spark, folder):
+    """Summary statistics of every numeric profile column."""
     return features.profile_summary_stats(_profile(spark, folder))
 
 
@@ -503,11 +561,13 @@ def feature_sparsity_report(spark, folder):
 
 
 def subscriber_sample(spark, folder):
+    """A reproducible 1% sample of subscribers with their profile rows."""
     sample = features.sample_subscribers(_profile(spark, folder))
     return features.unpivot_features(sample, features.profile_columns(sample))
 
 
 def rolling_feature_snapshots(spark, folder):
+    """Data-usage features as of each month start, stacked."""
     return features.rolling_feature_snapshots(read_feed(spark, folder, "data"))
 
 
@@ -532,12 +592,14 @@ def incremental_profile_upsert(spark, folder):
 
 
 def subscriber_segmentation(spark, folder):
+    """k-means usage segments of the subscriber profile."""
     from mobilytics.operators import models
 
     return models.segment_subscribers(_profile(spark, folder))
 
 
 def churn_model(spark, folder):
+    """Scores for a package cancellation in January, from features as of 2023-01-01."""
     from mobilytics.operators import models
 
     scored, _auc = models.churn_model(_profile(spark, folder), read_feed(spark, folder, "cancel"))
@@ -545,6 +607,7 @@ def churn_model(spark, folder):
 
 
 def spend_forecast(spark, folder):
+    """Predicted January call and data spend per subscriber."""
     from mobilytics.operators import models
 
     predictions, _rmse = models.spend_forecast(drops(spark, folder))
