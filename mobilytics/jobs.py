@@ -125,7 +125,7 @@ def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     for name in FEEDS:
         raw, stored = _consolidate(spark, folder, name)
         frames.append(ingest.reconcile(raw, stored, FEEDS[name]))
-    report = quality._union(frames).cache()
+    report = materialize(quality._union(frames))
     bad = report.where(~F.col("ok")).count()
     if bad:
         raise RuntimeError(f"{bad} drops do not reconcile with their consolidated tables")
