@@ -62,3 +62,19 @@ def test_fan_out_replay_keeps_csv_exact(spark, scratch):
     back = read_csv(spark, csv_root, batch.schema).select("period", "amt", "c")
     assert sorted(back.collect(), key=repr) == sorted(batch.collect(), key=repr)
     assert spark.read.json(docs).count() == 4  # documents are at least once
+
+
+def test_running_totals_split_a_dominant_group(spark):
+    # One group holds nearly every value; range slicing spreads it over several tasks.
+    hist = [("hot", v, 1 + v % 3) for v in range(3000)] + [("cold", v, 2) for v in (5, 1, 9)]
+    df = spark.createDataFrame(hist, "g string, v long, n long")
+    out = running_totals(df, "g", "v", "n", descending=True, slices=8)
+    slices_of_hot = out.where("g = 'hot'").select(F.spark_partition_id()).distinct().count()
+    got = {(r.g, r.v): (r.cum_count, r.prev_count) for r in out.collect()}
+    for g in ("hot", "cold"):
+        values = sorted(((v, n) for gg, v, n in hist if gg == g), reverse=True)
+        running = 0
+        for v, n in values:
+            assert got[(g, v)] == (running + n, running)
+            running += n
+    assert slices_of_hot > 1
