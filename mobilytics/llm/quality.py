@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mobilytics.llm.text import SPACE, TextBlock, map_texts, mix, window_hashes
 
@@ -96,6 +97,8 @@ def measure(texts: list[bytes], lengths: list[int]) -> dict[str, np.ndarray]:
 def repetition(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: RepetitionRules | None = None) -> DataFrame:
     """One row for each input row with its measures, ``base_failed`` and ``kept``.
 
+    ``id_col`` may be of any type, also a struct of all the row's columns.
+
     A null or empty text has no words and fails the minimum. Repeated rows give repeated results,
     other columns are ignored, and an empty table gives an empty result.
     """
@@ -107,8 +110,8 @@ def repetition(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", ru
         found = measure(texts, sizes)
         return pa.RecordBatch.from_arrays([rest.column(0), *(pa.array(found[k]) for k in names)], [id_col, *names])
 
-    kind = df.schema[id_col].dataType.simpleString()
-    measured = map_texts(df, text_col, [id_col], f"`{id_col}` {kind}, " + ", ".join(f"{k} long" for k in names), run)
+    schema = T.StructType([T.StructField(id_col, df.schema[id_col].dataType), *(T.StructField(k, T.LongType()) for k in names)])
+    measured = map_texts(df, text_col, [id_col], schema, run)
     failed = (F.col("n_words") < rules.min_words) | (F.col("repeat_words") > rules.max_repeat_words * F.col("n_words"))
     rejected = (F.col("dup_line_chars") > rules.max_line_chars * F.col("word_chars")) | (F.col("n_symbols") > rules.max_symbols * F.col("n_words"))
     for size, most in rules.max_ngram_chars.items():

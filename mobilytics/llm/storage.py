@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from mobilytics.sources.tables import Layout, checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark) -> str:
     """A new folder name below the session's ``spark.checkpoint.dir``, or its table root without one."""
@@ -20,6 +22,11 @@ def stored(df: DataFrame) -> DataFrame:
 
     Later steps read the table instead of computing it again, also after an executor was lost.
     """
-    path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")  # once the table is written, nothing reads its shuffles again
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before) if before else spark.conf.unset(SHUFFLE_CLEANUP)
+    return spark.read.schema(df.schema).parquet(path)

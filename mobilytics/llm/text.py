@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 19
 
@@ -24,7 +25,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class TextBlock:
@@ -53,7 +54,7 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each given run of bytes."""
-        return span_hashes(_CODES[self.data], starts, ends)
+        return span_hashes(BYTE_CODES[self.data], starts, ends)
 
 
 @lru_cache(maxsize=2)
@@ -105,7 +106,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def map_texts(
-    df: DataFrame, text: str, others: Iterable[str], schema: str,
+    df: DataFrame, text: str, others: Iterable[str], schema: str | T.StructType,
     function: Callable[[list[bytes], pa.RecordBatch], pa.RecordBatch | None],
 ) -> DataFrame:
     """``function`` applied to blocks of whole texts and the other columns of the same rows."""
