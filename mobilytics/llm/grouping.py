@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilytics.llm.storage import stored
+from mobilytics.llm.text import tidy
 
 LINKS = "a long, b long"
 
@@ -89,7 +90,7 @@ def link_groups(rows: DataFrame, group: str, weight: str, most: int, compare: Ca
         if found:
             yield _links(found)
 
-    return dealt.mapInArrow(run, LINKS)
+    return dealt.mapInArrow(tidy(run), LINKS)
 
 
 def _links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobilytics.llm.subwords import tokenizer_path, word_tokenizer
-from mobilytics.llm.text import text_blocks
+from mobilytics.llm.text import small_batches, text_blocks, tidy
 
 POOL = 256
 PIECES = "start long, length long, tokens binary, example_tokens long, sequence_id long, offset long"
@@ -147,6 +147,7 @@ def pack_examples(examples: DataFrame, id_col: str, tokens_col: str, prompt_col:
     limits = limits or SequenceLimits()
     prompt = F.coalesce(examples[prompt_col].cast("long"), F.lit(0)) if prompt_col else F.lit(0).cast("long")
     id_type = _arrow_type(examples, id_col)
+    small_batches(examples.sparkSession)
     chosen = examples.select(examples[id_col].alias("id"), F.coalesce(examples[tokens_col].cast("array<long>"), F.array().cast("array<long>")).alias("tokens"), prompt.alias("prompt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +159,7 @@ def pack_examples(examples: DataFrame, id_col: str, tokens_col: str, prompt_col:
 
         return _packed(pieces(), limits, id_type, id_col)
 
-    return chosen.mapInArrow(run, f"`{id_col}` {examples.schema[id_col].dataType.simpleString()}, {PIECES}")
+    return chosen.mapInArrow(tidy(run), f"`{id_col}` {examples.schema[id_col].dataType.simpleString()}, {PIECES}")
 
 
 def _arrow_type(df: DataFrame, column: str) -> pa.DataType:
@@ -173,6 +174,7 @@ def pack_texts(documents: DataFrame, tokenizer: str, end_id: int, id_col: str =
     """
     limits = limits or SequenceLimits()
     id_type = _arrow_type(documents, id_col)
+    small_batches(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces() -> Iterator[Piece]:
@@ -188,7 +190,7 @@ def pack_texts(documents: DataFrame, tokenizer: str, end_id: int, id_col: str =
         return _packed(pieces(), limits, id_type, id_col)
 
     chosen = documents.select(documents[text_col].cast("string").alias("text"), documents[id_col].alias("id"))
-    return chosen.mapInArrow(run, f"`{id_col}` {documents.schema[id_col].dataType.simpleString()}, {PIECES}")
+    return chosen.mapInArrow(tidy(run), f"`{id_col}` {documents.schema[id_col].dataType.simpleString()}, {PIECES}")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from mobilytics.llm.storage import stored
 from mobilytics.llm.suffixes import suffix_array
-from mobilytics.llm.text import BYTE_CODES, TextBlock, map_texts, span_hashes, window_hashes
+from mobilytics.llm.text import BYTE_CODES, TextBlock, map_texts, span_hashes, tidy, window_hashes
 
 SPAN = 100
 GRAM = 24
 #: Different pieces with one anchor from which they are grouped by Spark rather than sorted in a task.
 MANY_PIECES = 2000
+PIECES_AT_ONCE = 1000
 
 PLACE = ["id", "mark", "at"]
 SPANS = "id long, mark long, start long, `end` long"
@@ -132,17 +133,18 @@ def _sorted_by_suffix(pieces: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            held = pa.concat_tables([held, rows]) if held is not None else rows
-            anchors = held.column("anchor").to_numpy()
-            cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0  # the last anchor may go on
-            if cut:
-                yield _later_strings(held.slice(0, cut))
-                held = held.slice(cut)
-        if held is not None and held.num_rows:
+            for at in range(0, batch.num_rows, PIECES_AT_ONCE):
+                rows = pa.Table.from_batches([batch.slice(at, PIECES_AT_ONCE)])
+                held = pa.concat_tables([held, rows]) if held is not None else rows
+                anchors = held.column("anchor").to_numpy()
+                cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
+                if cut:
+                    yield _later_strings(held.slice(0, cut))
+                    held = held.slice(cut)
+        if held is not None:
             yield _later_strings(held)
 
-    return pieces.select("anchor", *PLACE, "piece").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, SPANS)
+    return pieces.select("anchor", *PLACE, "piece").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(tidy(run), SPANS)
 
 
 def _grouped_by_string(pieces: DataFrame) -> DataFrame:

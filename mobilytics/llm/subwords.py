@@ -8,6 +8,7 @@ which costs a fraction of encoding running text.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +20,15 @@ MOST_WORDS = 1 << 19
 _WORD = np.zeros(256, bool)
 _WORD[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _STOP = np.zeros(256, bool)
-_STOP[list(b",.")] = True
+_STOP[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = True  # not the apostrophe, which begins endings such as 's
+_FEW_STOPS = np.zeros(256, bool)
+_FEW_STOPS[list(b",.")] = True
+_SPECIAL = b"<|"
+
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+#: Byte-level vocabularies write a byte as a character: itself if it is visible in Latin-1, else one from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_AS_CHARACTER = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,7 +39,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """A tokenizer whose ids for a text are the ids of its words, one after another.
 
-    That holds for files whose pre-tokenizer splits at white space and drops it.
+    That holds for byte-level files that lower-case the text, drop white space, and split between
+    letters, digits and other characters.
     """
 
     def __init__(self, path: str):
@@ -41,42 +51,50 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.begin, self.count = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        count = np.array([len(x) for x in found], np.int64)
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes))))
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(count) - count])
-        self.count = np.concatenate([self.count, count])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+        self.known = np.zeros(0, np.uint64)  # ascending hashes of words; arrays take a fifth of a dict's memory
+        self.begin, self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str], lower: bool) -> None:
+        words = [w.lower() for w in words] if lower else words
+        plain = [lower and _LETTERS.fullmatch(w) is not None for w in words]
+        others = iter(self.tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        merge = self.tokenizer.model.tokenize  # a word of letters needs no normalizing or splitting
+        found = [[t.id for t in merge(w.encode().decode("latin-1").translate(_AS_CHARACTER))] if p else next(others).ids for w, p in zip(words, plain)]
+        count = np.array([len(x) for x in found], np.int32)
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(count, dtype=np.int32) - count)
+        self.count = np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], self.ids.dtype)])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it."""
-        block = TextBlock(texts)
+        lower = not any(_SPECIAL in t for t in texts)  # the names of special tokens are found as they are written
+        block = TextBlock(texts, lower=lower)
         data = block.data
         inside = np.concatenate([[False], ~SPACE[data]])
         cut = inside[1:] != inside[:-1]
-        cut[1:] |= _STOP[data[1:]] & _WORD[data[:-1]]  # a comma or full stop after a word is a word of its own
+        before = _WORD[data[:-1]]
+        before[1:] |= (data[:-2] == 0xC3) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7)  # Latin letters with accents
+        cut[1:] |= (_STOP if lower else _FEW_STOPS)[data[1:]] & before  # a mark after a word begins a word of its own
         edges = np.flatnonzero(cut)
         starts = edges[inside[1:][edges]]
         ends = edges[np.searchsorted(edges, starts) + 1]
         if len(self.known) > MOST_WORDS:
             self._forget()
         distinct, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        new = [k for k, h in enumerate(distinct) if h not in self.known]
-        if new:
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(new):
             raw = data.tobytes()
             bounds = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-            self._learn([distinct[k] for k in new], [raw[a:b].decode("utf-8", "replace") for a, b in bounds])
-        entry = np.array([self.known[h] for h in distinct], np.int64)[which]
-        count = self.count[entry]
+            self._learn(distinct[new], [raw[a:b].decode("utf-8", "replace") for a, b in bounds], lower)
+        entry = np.searchsorted(self.known, distinct)[which]
+        count = self.count[entry].astype(np.int64)
         after = np.cumsum(count)
         places = np.repeat(self.begin[entry] - after + count, count) + np.arange(after[-1] if len(after) else 0)
         text_words = np.searchsorted(starts, np.append(block.starts, len(data)))
-        return self.ids[places], np.concatenate([[0], after])[text_words]
+        return self.ids[places].astype(np.uint32), np.concatenate([[0], after])[text_words]
 
 
 @lru_cache(maxsize=2)

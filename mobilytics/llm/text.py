@@ -1,6 +1,6 @@
 """Texts as numpy arrays of bytes inside Spark tasks.
 
-:func:`map_texts` hands a function blocks of whole texts, a few hundred kilobytes at a time, so
+:func:`map_texts` hands a function blocks of whole texts, a quarter of a megabyte at a time, so
 memory stays bounded whatever the size of a partition; only a single text longer than a block
 makes a larger one. Words are runs of bytes other than ASCII white space. No byte of a
 multi-byte UTF-8 character is white space, so working on bytes finds the same words as working
@@ -9,15 +9,18 @@ on characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
+#: The session's setting for how much Spark hands to Python at once, and the size used for texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -105,12 +108,38 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         yield first, texts
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time.
+
+    Its usual batch of ten thousand rows can take more memory than a task has.
+    """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for a task, giving freed memory back to the system at its end.
+
+    Python workers live on after a task, beside those of other tasks.
+    """
+
+    def tidied(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+                trim(0)
+
+    return tidied
+
+
 def map_texts(
     df: DataFrame, text: str, others: Iterable[str], schema: str | T.StructType,
     function: Callable[[list[bytes], pa.RecordBatch], pa.RecordBatch | None],
 ) -> DataFrame:
     """``function`` applied to blocks of whole texts and the other columns of the same rows."""
     others = list(others)
+    small_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,4 +150,4 @@ def map_texts(
                     yield made
 
     columns = [df[text].cast("string").alias("text"), *(df[c].alias(f"other{i}") for i, c in enumerate(others))]
-    return df.select(columns).mapInArrow(run, schema)
+    return df.select(columns).mapInArrow(tidy(run), schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobilytics.llm.storage import stored
-from mobilytics.llm.text import small_batches
+from mobilytics.llm.text import small_batches, tidy
 
 BLOCK = 1 << 20
 
@@ -42,7 +42,7 @@ def document_lengths(spark: SparkSession, path: str, separator: int, dtype: str
                 size, places = separators(content.as_buffer(), separator, dtype)
                 yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size], pa.int64()), pa.array([places], pa.list_(pa.int64()))], ["path", "size", "ends"])
 
-    files = stored(spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, "path string, size long, ends array<long>"))
+    files = stored(spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(tidy(run), "path string, size long, ends array<long>"))
     summary = files.select("path", "size", F.size("ends").cast("long").alias("documents"), F.try_element_at("ends", F.lit(-1)).alias("last"))
     earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumns({"before": F.coalesce(F.sum("size").over(earlier), F.lit(0)), "first_document": F.coalesce(F.sum("documents").over(earlier), F.lit(0))})
