@@ -24,9 +24,6 @@ from pyspark.sql.types import StringType
 # Characters removed from labels besides white space: , ; { } ( ) = | and the range # through .
 LABEL_STRIP = re.compile(r"[\s,;{}()=|#$%&'*+\-.]")
 
-# Vocabularies larger than this cannot become columns of a wide table.
-MAX_VOCABULARY = 20000
-
 
 def label_text(value: str | None, *, normalize: bool = True, empty: str = "empty") -> str:
     """The label of one raw value (pure Python, used by the UDF and by tests)."""
@@ -44,25 +41,20 @@ def feature_label(values: pd.Series) -> pd.Series:
     return values.map(lambda v: label_text(None if v is None or v is pd.NA else v))
 
 
-def label_vocabulary(
-    df: DataFrame, category_col: str, value_col: str, limit: int = MAX_VOCABULARY
-) -> list[tuple[str, str, str]]:
+def label_vocabulary(df: DataFrame, category_col: str, value_col: str) -> list[tuple[str, str, str]]:
     """Distinct ``(category, value)`` pairs of ``df`` (null values included) with labels.
 
     One job: the pairs are de-duplicated on the executors (partial aggregation, so a value
     held by a third of all rows costs nothing extra), labeled there by the pandas UDF, and
-    only the vocabulary reaches the driver.  A vocabulary over ``limit`` entries is an error,
-    because it could not become the columns of a wide table anyway.
+    only the vocabulary reaches the driver, which needs it to name the columns of a wide table.
+    Results in long form use :func:`with_labels` instead.
     """
     rows = (
         df.select(F.col(category_col).alias("c"), F.col(value_col).alias("v"))
         .distinct()
         .withColumn("l", feature_label(F.col("v")))
-        .limit(limit + 1)
         .collect()
     )
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct category values in {value_col}")
     return [(r["c"], r["v"], r["l"]) for r in rows]
 
 
@@ -73,7 +65,7 @@ def attach_labels(
     value_col: str,
     label_col: str = "label",
 ) -> DataFrame:
-    """Join ``(category, value) -> label`` entries as a broadcast side (size already bounded).
+    """Join ``(category, value) -> label`` entries.
 
     Null values match null entries, so a vocabulary from :func:`label_vocabulary` covers them.
     """
@@ -81,7 +73,7 @@ def attach_labels(
     schema = "_c string, _v string, _l string"
     mapping = spark.createDataFrame(vocabulary or [], schema)
     joined = df.join(
-        F.broadcast(mapping),
+        mapping,
         (df[category_col] == mapping["_c"]) & df[value_col].eqNullSafe(mapping["_v"]),
         "left",
     )
@@ -91,6 +83,14 @@ def attach_labels(
 def with_labels(
     df: DataFrame, category_col: str, value_col: str, label_col: str = "label"
 ) -> DataFrame:
-    """Add ``label_col`` for ``value_col`` within each category of ``category_col``."""
-    vocabulary = label_vocabulary(df, category_col, value_col)
-    return attach_labels(df, vocabulary, category_col, value_col, label_col)
+    """Add ``label_col`` for ``value_col`` within each category of ``category_col``.
+
+    Each distinct value is labeled once, on the executors; there may be any number of them.
+    """
+    mapping = (
+        df.select(F.col(category_col).alias("_c"), F.col(value_col).alias("_v"))
+        .distinct()
+        .withColumn(label_col, feature_label(F.col("_v")))
+    )
+    same = (df[category_col] == mapping["_c"]) & df[value_col].eqNullSafe(mapping["_v"])
+    return df.join(mapping, same, "left").drop("_c", "_v")

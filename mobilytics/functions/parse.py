@@ -80,14 +80,9 @@ def month_label(date: Column | str) -> Column:
     return F.date_format(_col(date), "yyyy_MM")
 
 
-# Decimal places kept in log-scaled features.  Math libraries disagree in the last bit of
-# log10, so a fixed precision makes the features identical across engines and platforms.
-LOG_DECIMALS = 6
-
-
 def log_scale(total: Column | str) -> Column:
-    """``log10(total + 1)`` to :data:`LOG_DECIMALS` places, or 0 when the total is -1 or less."""
+    """``log10(total + 1)`` or 0 when the total is -1 or less."""
     total = _col(total)
-    return F.when(total > -1, F.round(F.log10(total + F.lit(1.0)), LOG_DECIMALS)).otherwise(
+    return F.when(total > -1, F.log10(total + F.lit(1.0))).otherwise(
         F.lit(0.0)
     )

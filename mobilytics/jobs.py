@@ -5,7 +5,8 @@ Outputs go under :class:`mobilytics.sources.Layout` for the session: the folder
 ``spark.mobilytics.root`` if set, else ``<warehouse>/mobilytics``, one sub-folder per input
 folder.  Tables are written at ``<root>/SUBS/<layer>/<name>``: ``bronze`` for consolidated
 feeds, ``silver`` for typed and published tables, ``features`` for feature tables and the
-profile.  Writes replace earlier runs unless a job says it appends.
+profile.  Each run writes to a new folder below that, so results of earlier or simultaneous runs
+stay readable; a job that appends says so.
 """
 
 from __future__ import annotations
@@ -58,39 +59,39 @@ def layout(spark: SparkSession, folder: str) -> Layout:
 
 
 def _consolidate(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Write one feed's consolidated table (replacing any earlier run); return raw and stored.
+    """Write one feed's consolidated table; return raw and stored.
 
     The table is partitioned by drop period, so readers of one drop prune the others; the
     stored frame is read back with the feed's column order.
     """
     raw = read_feed(spark, folder, name)
-    path = layout(spark, folder).path(PROJECT, "bronze", CONSOLIDATED[name])
+    path = layout(spark, folder).new_run(PROJECT, "bronze", CONSOLIDATED[name])
     write_table(consolidate(raw, FEEDS[name]), path, partition_by=["period"])
     return raw, read_back(spark, path).select(*FEEDS[name].columns)
 
 
 def consolidate_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    """Registration drops as one table with parsed dates (replaces earlier runs)."""
+    """Registration drops as one table with parsed dates."""
     return _consolidate(spark, folder, "reg")[1]
 
 
 def consolidate_topups(spark: SparkSession, folder: str) -> DataFrame:
-    """Top-up drops as one table with parsed dates (replaces earlier runs)."""
+    """Top-up drops as one table with parsed dates."""
     return _consolidate(spark, folder, "topup")[1]
 
 
 def consolidate_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Call drops as one table with parsed dates (replaces earlier runs)."""
+    """Call drops as one table with parsed dates."""
     return _consolidate(spark, folder, "call")[1]
 
 
 def consolidate_data_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Data drops as one table: January key renamed, dates parsed (replaces earlier runs)."""
+    """Data drops as one table: January key renamed, dates parsed."""
     return _consolidate(spark, folder, "data")[1]
 
 
 def consolidate_cancellations(spark: SparkSession, folder: str) -> DataFrame:
-    """Cancellation drops as one table with parsed dates (replaces earlier runs)."""
+    """Cancellation drops as one table with parsed dates."""
     return _consolidate(spark, folder, "cancel")[1]
 
 
@@ -112,9 +113,9 @@ def date_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         frames.append(ingest.date_quarantine(raw, FEEDS[name]))
         write_table(
             ingest.clean_rows(raw, FEEDS[name]),
-            lay.path(PROJECT, "bronze", CONSOLIDATED[name] + "_dated"),
+            lay.new_run(PROJECT, "bronze", CONSOLIDATED[name] + "_dated"),
         )
-    path = lay.path(PROJECT, "quarantine", "undated_rows")
+    path = lay.new_run(PROJECT, "quarantine", "undated_rows")
     write_table(quality._union(frames), path)
     return read_back(spark, path)
 
@@ -158,7 +159,7 @@ def typed_calls(spark: SparkSession, folder: str) -> DataFrame:
     specs = [s for s in _specs(spark, folder) if s["table_name"] == "call_drops"]
     fields = specs[0]["fields"] if specs else []
     typed = ingest.apply_layout(read_feed(spark, folder, "call"), fields, FEEDS["call"])
-    path = layout(spark, folder).path(PROJECT, "silver", "calls_typed")
+    path = layout(spark, folder).new_run(PROJECT, "silver", "calls_typed")
     write_table(typed, path)
     return read_back(spark, path)
 
@@ -445,8 +446,8 @@ def approx_hot_keys(spark, folder):
 
 
 def _store_features(spark, folder, name: str, table: features.FeatureTable) -> features.FeatureTable:
-    """Write a zero-filled feature table (replacing an earlier run) and reopen it."""
-    path = layout(spark, folder).path(PROJECT, "features", name)
+    """Write a zero-filled feature table and reopen it."""
+    path = layout(spark, folder).new_run(PROJECT, "features", name)
     write_table(table.wide, path)
     table.release()
     return features.FeatureTable(read_back(spark, path), table.features)
@@ -524,13 +525,15 @@ def _profile(spark, folder) -> DataFrame:
         futures = {name: pool.submit(build) for name, build in builders.items()}
         tables = {name: future.result().wide for name, future in futures.items()}
     profile = features.subscriber_profile(tables)
+    lay = layout(spark, folder)
     record = publish(
         profile,
-        layout(spark, folder),
+        lay,
         PROJECT,
         "features",
         "subscriber_profile",
         producer=f"subscriber_enrichment-{uuid.uuid4().hex[:8]}",
+        path=lay.new_run(PROJECT, "features", "subscriber_profile"),
     )
     return reopen(spark, record.first())
 
@@ -542,9 +545,9 @@ def subscriber_enrichment(spark, folder):
 
 
 def profile_document_export(spark, folder):
-    """Export the profile as one document per subscriber, replacing the earlier export."""
+    """Export the profile as one document per subscriber."""
     profile = _profile(spark, folder)
-    path = layout(spark, folder).path(PROJECT, "documents", "subscriber_profile")
+    path = layout(spark, folder).new_run(PROJECT, "documents", "subscriber_profile")
     write_documents(profile, path, mode="overwrite")
     docs = read_documents(spark, path, profile.schema)
     return features.unpivot_features(docs, features.profile_columns(docs))
@@ -574,16 +577,15 @@ def rolling_feature_snapshots(spark, folder):
 def incremental_profile_upsert(spark, folder):
     """Merge call features as of 2023-01-01 into the stored table built as of 2022-12-01.
 
-    The merged rows are checkpointed before the stored table is overwritten with them, so the
-    overwrite never reads the files it replaces; merging the same features again changes
-    nothing.
+    The merged table is written beside the one it was made from; merging the same features again
+    changes nothing.
     """
     stored = _call(spark, folder, dt.date(2022, 12, 1), name="call_profile_store")
     fresh = features.call_features(read_feed(spark, folder, "call"), AS_OF)
-    merged = materialize(features.upsert(stored.wide, fresh.wide))
-    fresh.release()
-    path = layout(spark, folder).path(PROJECT, "features", "call_profile_store")
+    merged = features.upsert(stored.wide, fresh.wide)
+    path = layout(spark, folder).new_run(PROJECT, "features", "call_profile_store")
     write_table(merged, path)
+    fresh.release()
     table = read_back(spark, path)
     return features.unpivot_features(table, [c for c in table.columns if c != "sub_id"])
 

@@ -11,6 +11,7 @@ be used instead by passing its format and options.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import uuid
@@ -70,6 +71,14 @@ class Layout:
     def path(self, project: str, layer: str, name: str) -> str:
         return f"{self.root}/{project}/{layer}/{name}"
 
+    def new_run(self, project: str, layer: str, name: str) -> str:
+        """A new folder for one run's result, so no run touches what others wrote.
+
+        Names begin with the time, so the latest run of a table sorts last.
+        """
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self.path(project, layer, name)}/{now}-{uuid.uuid4().hex[:8]}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -186,13 +195,14 @@ def publish(
     producer: str,
     mode: str = "overwrite",
     fmt: str = TABLE_FORMAT,
+    path: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` at its layered path and append its record to the catalog.
+    """Write ``df`` at its layered path (or ``path``) and append its record to the catalog.
 
     Returns the record as a one-row DataFrame.  Every call adds a record with a new id.
     """
     spark = df.sparkSession
-    path = layout.path(project, layer, name)
+    path = path or layout.path(project, layer, name)
     write_table(df, path, mode=mode, fmt=fmt)
     nullable_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True, f.metadata) for f in df.schema.fields]
@@ -219,5 +229,8 @@ def publish(
 def reopen(spark: SparkSession, record: Row | dict) -> DataFrame:
     """Read a published table back from its catalog record alone."""
     rec = record.asDict() if isinstance(record, Row) else dict(record)
-    schema = T.StructType.fromJson(json.loads(rec["schema_json"]))
+    if rec.get("schema_json"):
+        schema = T.StructType.fromJson(json.loads(rec["schema_json"]))
+    else:
+        schema = ", ".join(f"`{f['name']}` {f['typ']}" for f in rec["fields"])
     return spark.read.format(rec.get("format") or TABLE_FORMAT).schema(schema).load(rec["path"])

@@ -58,9 +58,9 @@ def test_hot_key_estimates_against_exact_counts(spark, folder):
 
 
 def test_sample_is_reproducible_and_sized(spark, folder):
-    # Each run overwrites the published profile, so results are collected before the next run.
-    first = sorted(map(tuple, jobs.subscriber_sample(spark, folder).collect()), key=repr)
+    sample = jobs.subscriber_sample(spark, folder)
     second_ids = {r.sub_id for r in jobs.subscriber_sample(spark, folder).select("sub_id").distinct().collect()}
+    first = sorted(map(tuple, sample.collect()), key=repr)  # read after a second run has written
     ids = {row[0] for row in first}
     assert ids == second_ids
     profile = jobs.subscriber_enrichment(spark, folder)
