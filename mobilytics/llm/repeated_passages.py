@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mobilytics.llm.storage import stored
 from mobilytics.llm.suffixes import suffix_array
@@ -174,7 +175,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return copies.unionByName(_sorted_by_suffix(parting.where(F.col("contexts") <= MANY_PIECES))).unionByName(_grouped_by_string(parting.where(F.col("contexts") > MANY_PIECES)))
 
 
-@F.arrow_udf("struct<kept: binary, spans: array<struct<start: bigint, end: bigint>>>")
+_SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
+
+
+@F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("spans", T.ArrayType(_SPAN))]))
 def _without(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Each text's bytes outside the given spans, and the maximal runs taken out."""
     kept, spans = [], []
