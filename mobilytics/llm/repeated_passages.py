@@ -82,16 +82,15 @@ def _shared_pieces(documents: DataFrame) -> DataFrame:
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
         keep = np.concatenate([np.isin(anchors[bounds[k] : bounds[k + 1]], lists[k].values.to_numpy().view(np.uint64)) for k in range(len(texts))])
         owner, anchors, starts, ends = owner[keep], anchors[keep], starts[keep], ends[keep]
-        raw = block.data.tobytes()
         return pa.RecordBatch.from_arrays(
             [
                 rest.column(0).take(pa.array(owner)), rest.column(1).take(pa.array(owner)), pa.array(starts - block.starts[owner]), pa.array(anchors.view(np.int64)),
-                pa.array(span_hashes(codes, starts, ends).view(np.int64)), pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
+                pa.array(span_hashes(codes, starts, ends).view(np.int64)), pa.array(ends - starts),
             ],
-            [*PLACE, "anchor", "content", "piece"],
+            [*PLACE, "anchor", "content", "size"],
         )
 
-    return map_texts(documents, "text", ["id", "mark", "anchors"], "id long, mark long, at long, anchor long, content long, piece binary", run)
+    return map_texts(documents, "text", ["id", "mark", "anchors"], "id long, mark long, at long, anchor long, content long, size long", run)
 
 
 def _later_strings(rows: pa.Table) -> pa.RecordBatch:
@@ -163,15 +162,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     wanted = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     pieces = stored(_shared_pieces(documents.join(wanted, "id")))
 
-    earliest = pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE)).alias("first"))
-    is_first = F.struct(*PLACE) == F.col("first")
-    pieces = stored(
-        pieces.join(earliest, ["anchor", "content"])
-        .select("anchor", "content", *PLACE, F.octet_length("piece").alias("size"), F.when(is_first, F.col("piece")).alias("piece"))
-    )
-    copies = pieces.where("piece is null").select("id", "mark", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
-    contexts = pieces.where("piece is not null").groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    parting = stored(pieces.where("piece is not null").join(contexts, "anchor"))
+    earliest = stored(pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE, "size")).alias("first")))
+    copies = pieces.join(earliest, ["anchor", "content"]).where(F.struct(*PLACE) > F.struct(*(f"first.{c}" for c in PLACE)))
+    copies = copies.select("id", "mark", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
+
+    contexts = earliest.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    places = earliest.join(contexts, "anchor").select("first.*", "anchor", "contexts")
+    places = places.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "size", "anchor", "contexts")).alias("places"))
+    texts = documents.select("id", "mark", F.col("text").cast("binary").alias("raw"))
+    parting = texts.join(places, ["id", "mark"]).select("id", "mark", "raw", F.explode("places").alias("place"))
+    piece = F.substring("raw", F.col("place.at").cast("int") + 1, F.col("place.size").cast("int"))
+    parting = stored(parting.select("id", "mark", "place.at", "place.anchor", "place.contexts", piece.alias("piece")))
     return copies.unionByName(_sorted_by_suffix(parting.where(F.col("contexts") <= MANY_PIECES))).unionByName(_grouped_by_string(parting.where(F.col("contexts") > MANY_PIECES)))
 
 
@@ -208,7 +209,8 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.coalesce(documents[text_col].cast("string"), F.lit(""))
     rows = documents.select(F.struct("*").alias("row"), F.coalesce(documents[id_col].cast("long"), F.lit(-(1 << 63))).alias("id"), text.alias("text")).withColumn("mark", F.xxhash64("text"))
     spans = repeated_spans(rows.select("id", "mark", "text")).groupBy("id", "mark").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    found = rows.join(spans, ["id", "mark"], "left").select("row", _without("text", "starts", "ends").alias("found"))
+    text = F.coalesce(F.col("row")[text_col].cast("string"), F.lit(""))  # the row has the text; it need not move twice
+    found = rows.drop("text").join(spans, ["id", "mark"], "left").select("row", _without(text, "starts", "ends").alias("found"))
     return found.select("row", "found.kept", "found.spans")
 
 
