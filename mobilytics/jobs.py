@@ -438,7 +438,7 @@ def approx_spend_quantiles(spark, folder):
 
 
 def approx_hot_keys(spark, folder):
-    """Subscribers with at least 1% of a feed's rows, from one-pass summaries."""
+    """Subscribers with at least 1% of a feed's rows, from one-pass sketches."""
     return approx.approx_hot_keys(drops(spark, folder))
 
 
@@ -625,12 +625,7 @@ def _stream_source(folder: str, table: str) -> str:
 
 
 def _checkpoint(spark, folder, name: str) -> str:
-    from mobilytics.sources.tables import checkpoint_root
-    import hashlib
-
-    shared = checkpoint_root(spark)
-    if shared:
-        return f"{shared.rstrip('/')}/mobilytics/{hashlib.sha1(folder.encode()).hexdigest()[:12]}/{name}"
+    # Beside the stream's output: a new output root starts the stream afresh.
     return layout(spark, folder).checkpoint(name)
 
 

@@ -3,15 +3,13 @@
 * distinct subscribers: HyperLogLog sketches per feed and month, merged for ``any``;
   sketches are mergeable, so months can be stored and combined later;
 * spend quantiles: ``approx_percentile`` with a rank error far below 1% of the count;
-* hot keys: a Misra-Gries summary of ``k`` counters per feed, built per partition in one
-  pass and merged by summing, which under-counts any key by at most ``n / (k + 1)``.
+* hot keys: a frequent-items sketch per feed, built in one pass and merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,71 +58,26 @@ def approx_spend_quantiles(
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    cut = top.iloc[-1]
-    reduced = top.iloc[:k] - cut
-    return reduced[reduced > 0]
+def approx_hot_keys(drops: dict[str, DataFrame], share: float = 0.01, tracked: int = 10000) -> DataFrame:
+    """Subscribers with at least ``share`` of a feed's rows, from a frequent-items sketch.
 
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, pd.Series] = {}
-        rows: dict[str, int] = {}
-        for pdf in batches:
-            for feed_name, part in pdf.groupby("feed"):
-                vc = part["sub_id"].value_counts()
-                rows[feed_name] = rows.get(feed_name, 0) + len(part)
-                merged = counters.get(feed_name)
-                merged = vc if merged is None else merged.add(vc, fill_value=0)
-                counters[feed_name] = _misra_gries(merged, k)
-        out = []
-        for feed_name, s in counters.items():
-            counters_df = {
-                "feed": feed_name,
-                "sub_id": s.index.astype(str),
-                "estimate": s.values.astype("int64"),
-                "rows": 0,
-            }
-            out.append(pd.DataFrame(counters_df))
-            total = {"feed": [feed_name], "sub_id": [None], "estimate": [0], "rows": [rows[feed_name]]}
-            out.append(pd.DataFrame(total))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    return summarize
-
-
-def approx_hot_keys(drops: dict[str, DataFrame], share: float = 0.01, k: int = 1000) -> DataFrame:
-    """Subscribers with at least ``share`` of a feed's rows, from mergeable summaries.
-
-    Merged estimates under-count by at most ``n / (k + 1)`` and never over-count, so keeping
-    estimates of at least ``share * n - n / (k + 1)`` returns every subscriber at ``share``
-    and none below ``share - 2 / (k + 1)`` of the rows.
+    The sketch tracks ``tracked`` keys per feed; its estimates are off by at most 4 rows in every
+    ``tracked``, and the threshold is lowered by that much, so every subscriber at ``share`` is
+    returned. ``share`` has to be well above that error.
     """
+    error = 4 / tracked
+    if share <= 2 * error:
+        raise ValueError(f"a share of {share} needs more than {math.ceil(8 / share)} tracked keys")
+    most = math.ceil(1 / (share - 2 * error))  # more keys than this cannot reach the threshold
     frames = []
     for name, f in FEEDS.items():
         raw = drops[name]
-        frames.append(
-            raw.select(F.lit(f.table).alias("feed"), subscriber(raw, f).alias("sub_id")).where(
-                F.col("sub_id").isNotNull()
-            )
-        )
-    summaries = _union(frames).mapInPandas(
-        _summaries(k), "feed string, sub_id string, estimate long, rows long"
-    )
-    # At most k counters per feed and partition: small, stored once for its two readers.
-    merged = materialize(
-        summaries.groupBy("feed", "sub_id").agg(
-            F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")
-        )
-    )
-    totals = merged.where(F.col("sub_id").isNull()).select("feed", F.col("rows").alias("n"))
-    keys = merged.where(F.col("sub_id").isNotNull()).join(F.broadcast(totals), "feed")
-    threshold = F.lit(share) * F.col("n") - F.col("n") / F.lit(k + 1)
-    return keys.where(F.col("estimate") >= threshold).select(
-        "feed", "sub_id", F.col("estimate").cast("bigint").alias("rows_estimate")
+        frames.append(raw.select(F.lit(f.table).alias("feed"), subscriber(raw, f).alias("sub_id")))
+    found = (
+        _union(frames)
+        .where(F.col("sub_id").isNotNull())
+        .groupBy("feed")
+        .agg(F.expr(f"approx_top_k(sub_id, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
     )
+    keys = found.select("feed", "n", F.inline("top").alias("sub_id", "rows_estimate"))
+    return keys.where(F.col("rows_estimate") >= (share - error) * F.col("n")).drop("n")

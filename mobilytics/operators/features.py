@@ -271,12 +271,13 @@ def topup_features(topup_raw: DataFrame, as_of: dt.date = AS_OF, keep_all: bool
         return table
     centers = [c for c in table.features if c.startswith("topup_center_")]
     sales = [c for c in table.features if c.startswith("topup_sale_")]
-    wide = table.wide.where((_row_total(centers) > 0) & (_row_total(sales) > 0))
+    wide = table.wide.where(_any_positive(centers) & _any_positive(sales))
     return FeatureTable(wide, table.features, table.cached)
 
 
-def _row_total(cols: list[str]) -> Column:
-    return sum((F.col(c) for c in cols), F.lit(0.0))
+def _any_positive(cols: list[str]) -> Column:
+    # One flat expression, however many columns there are.
+    return F.greatest(F.lit(0.0), F.lit(0.0), *cols) > 0
 
 
 # ---------------------------------------------------------------------------- calls

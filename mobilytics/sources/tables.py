@@ -108,10 +108,13 @@ def write_table(
     """Write a table; ``overwrite`` replaces an earlier run, ``append`` adds to it.
 
     ``order_by`` sorts the table globally (a range shuffle) so files hold key ranges in order;
-    ``partition_by`` lays it out in one folder per value.
+    ``partition_by`` lays it out in one folder per value, whose rows are brought together first
+    and split by size, so that a folder gets few, full files.
     """
     if order_by:
         df = df.orderBy(*order_by)
+    elif partition_by:
+        df = df.hint("rebalance", *(F.col(c) for c in partition_by))
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -123,7 +126,7 @@ def read_back(spark: SparkSession, path: str, fmt: str = TABLE_FORMAT) -> DataFr
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered CSV folder; values are written exactly, white space included."""
+    """Headered CSV folder; values are written exactly, white space and line breaks included."""
     (
         df.write.mode(mode)
         .option("header", True)
@@ -137,11 +140,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder written by :func:`write_csv` with a known schema.
 
     The writer quotes empty strings and leaves nulls unquoted; a null marker that never occurs
-    keeps the two apart on the way back.
+    keeps the two apart on the way back. As values may hold line breaks, a file is read by one
+    task; the folder's files are read in parallel.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

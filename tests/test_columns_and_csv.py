@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mobilytics.functions.columns import merge_features, prefix_columns, prune_columns, sanitize_name, zero_fill
 from mobilytics.plans.feeds import FEEDS, consolidate
 from mobilytics.sources.drops import read_csv_dimension, read_csv_drop
+from mobilytics.sources.tables import read_csv, write_csv, write_table
 
 
 def test_sanitize_names():
@@ -65,3 +66,20 @@ def test_inferred_csv_dimension(spark, data_dir, scratch):
     types = dict(back.dtypes)
     assert types["validity_days"] == "int" and types["list_price"] in ("int", "bigint")
     assert back.count() == catalog.count()
+
+
+def test_csv_keeps_every_value(spark, scratch):
+    values = ["a\nb", "a\rb", "a\r\nb", "\r", "\n", "", None, " x ", 'say "hi"', "back\\", 'mix\\",\n"', ",", "last"]
+    df = spark.createDataFrame([(i, v, "end") for i, v in enumerate(values)], "id int, text string, mark string").coalesce(1)
+    write_csv(df, f"{scratch}/csv_values")
+    back = read_csv(spark, f"{scratch}/csv_values", df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_partitioned_write_has_few_files(spark, scratch):
+    path = f"{scratch}/few_files"
+    df = spark.range(0, 6000, 1, 16).select("id", (F.col("id") % 3).alias("period"))
+    write_table(df, path, partition_by=["period"])
+    stored = spark.read.parquet(path)
+    assert stored.count() == 6000
+    assert len(stored.inputFiles()) == 3
