@@ -158,7 +158,7 @@ def _grouped_by_string(pieces: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``(id, mark, start, end)`` of repeated strings in ``documents (id, mark, text)``; they may overlap."""
     anchors = stored(_anchors(documents))
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))  # stored, so that Spark may split a hot anchor in the join
     wanted = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     pieces = stored(_shared_pieces(documents.join(wanted, "id")))
 
