@@ -6,8 +6,7 @@ values that reduce to the same label share one feature column.
 
 Unicode normalization has no built-in Spark expression, so the label is computed by a
 vectorized pandas UDF, and only over the *distinct* raw values of a column (a vocabulary of
-a few hundred entries), never per event row.  The resulting mapping is joined back to the
-events as a broadcast dimension after its size is checked.
+a few hundred entries), never per event row.  The resulting mapping is joined back.
 """
 
 from __future__ import annotations
@@ -58,28 +57,6 @@ def label_vocabulary(df: DataFrame, category_col: str, value_col: str) -> list[t
     return [(r["c"], r["v"], r["l"]) for r in rows]
 
 
-def attach_labels(
-    df: DataFrame,
-    vocabulary: list[tuple[str, str, str]],
-    category_col: str,
-    value_col: str,
-    label_col: str = "label",
-) -> DataFrame:
-    """Join ``(category, value) -> label`` entries.
-
-    Null values match null entries, so a vocabulary from :func:`label_vocabulary` covers them.
-    """
-    spark = df.sparkSession
-    schema = "_c string, _v string, _l string"
-    mapping = spark.createDataFrame(vocabulary or [], schema)
-    joined = df.join(
-        mapping,
-        (df[category_col] == mapping["_c"]) & df[value_col].eqNullSafe(mapping["_v"]),
-        "left",
-    )
-    return joined.withColumnRenamed("_l", label_col).drop("_c", "_v")
-
-
 def with_labels(
     df: DataFrame, category_col: str, value_col: str, label_col: str = "label"
 ) -> DataFrame:

@@ -449,7 +449,6 @@ def _store_features(spark, folder, name: str, table: features.FeatureTable) -> f
     """Write a zero-filled feature table and reopen it."""
     path = layout(spark, folder).new_run(PROJECT, "features", name)
     write_table(table.wide, path)
-    table.release()
     return features.FeatureTable(read_back(spark, path), table.features)
 
 
@@ -585,7 +584,6 @@ def incremental_profile_upsert(spark, folder):
     merged = features.upsert(stored.wide, fresh.wide)
     path = layout(spark, folder).new_run(PROJECT, "features", "call_profile_store")
     write_table(merged, path)
-    fresh.release()
     table = read_back(spark, path)
     return features.unpivot_features(table, [c for c in table.columns if c != "sub_id"])
 

@@ -6,14 +6,14 @@ the column inside the group.  A feed is turned into cells by one projection and
 :func:`build_table` then
 
 1. reduces the cells per ``(sub_id, family, raw)`` with map-side partial aggregation (a
-   subscriber holding a tenth of all rows shrinks to one row per value before the shuffle),
-   partitions the result by subscriber and caches it;
+   subscriber holding a tenth of all rows shrinks to one row per value before the shuffle)
+   and stores the result in the shared checkpoint folder;
 2. reads the distinct ``(family, raw)`` pairs from it, labels them on the executors, and
    collects only that vocabulary, which fixes the wide table's columns;
-3. joins the feature names as a broadcast side, merges values that share a label, and pivots
-   per subscriber, both on the existing subscriber partitioning.
+3. replaces each pair by the number of its column, brings each subscriber's rows together and
+   pivots them; values that share a label merge there.
 
-One scan and two shuffles per table replace one pivot plus one join per category.  Feature
+One scan and two shuffles per table replace one pivot plus one join per category. Feature
 tables are zero-filled; the returned frames are the wide tables unpivoted to
 ``(sub_id, feature, value)``.
 """
@@ -21,18 +21,18 @@ tables are zero-filled; the returned frames are the wide tables unpivoted to
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobilytics.functions.columns import merge_features
-from mobilytics.functions.labels import attach_labels, label_text, label_vocabulary
+from mobilytics.functions.labels import label_text, label_vocabulary
 from mobilytics.functions.parse import log_scale, month_label, parse_amount, parse_number
 from mobilytics.operators.packages import EXCLUDED_CHANNELS
 from mobilytics.plans.feeds import FEEDS, USAGE_FEEDS, activity, events
 from mobilytics.plans import sql_views as sqlv
+from mobilytics.plans.lineage import materialize
 from mobilytics.plans.sql_views import EVENTS_SQL
 
 AS_OF = dt.date(2023, 1, 1)
@@ -57,47 +57,36 @@ class Family:
     fixed: bool = False  # one column named ``prefix`` whatever the value
 
 
-_KIND = {"sum": 0, "min": 1, "max": 2}
+def cell(family: Family, raw: Column | None, value: Column, when: Column | None = None) -> tuple:
+    """One feature contribution of an event row; it exists only where ``when`` holds."""
+    return family, raw if raw is not None else F.lit(None), value, when
 
 
-def cell(family: Family, raw: Column | None, value: Column, when: Column | None = None) -> Column:
-    """One feature contribution of an event row; it exists only where ``when`` holds.
+def _explode_cells(df: DataFrame, cells: list[tuple], families: list[Family]) -> DataFrame:
+    """``(sub_id, family, raw, value)``, one row per cell of each input row.
 
-    The family's aggregate travels as an integer literal; the feature name is attached later
-    from the vocabulary, so aggregation buffers stay fixed-width (fast hash aggregation).
+    ``family`` is its place in ``families``. Least values travel negated, so that one maximum
+    serves both kinds of extreme.
     """
-    struct = F.struct(
-        F.lit(family.name).alias("family"),
-        (raw if raw is not None else F.lit(None)).cast("string").alias("raw"),
-        value.cast("double").alias("value"),
-        F.lit(_KIND[family.agg]).alias("kind"),
-    )
-    return struct if when is None else F.when(when, struct)
-
-
-def _explode_cells(df: DataFrame, cells: list[Column]) -> DataFrame:
-    """One row per non-null cell of each input row."""
-    exploded = df.select("sub_id", F.explode(F.array(*cells)).alias("_c")).select(
-        "sub_id", "_c.*"
-    )
+    structs = []
+    for family, raw, value, when in cells:
+        value = value.cast("double")
+        struct = F.struct(
+            F.lit(families.index(family)).alias("family"),
+            raw.cast("string").alias("raw"),
+            (-value if family.agg == "min" else value).alias("value"),
+        )
+        structs.append(struct if when is None else F.when(when, struct))
+    exploded = df.select("sub_id", F.explode(F.array(*structs)).alias("_c")).select("sub_id", "_c.*")
     return exploded.where(F.col("family").isNotNull())
 
 
 @dataclass
 class FeatureTable:
-    """A wide, zero-filled feature table and its feature columns.
-
-    ``cached`` lists intermediate frames kept for building the table; :meth:`release` frees
-    them once the table has been written.
-    """
+    """A wide, zero-filled feature table and its feature columns."""
 
     wide: DataFrame
     features: list[str]
-    cached: list[DataFrame] = field(default_factory=list)
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
 
     def long(self) -> DataFrame:
         return unpivot_features(self.wide, self.features)
@@ -118,68 +107,51 @@ def unpivot_features(wide: DataFrame, features: list[str]) -> DataFrame:
 
 
 def build_table(
-    cells: DataFrame, families: list[Family], logs: dict[str, str] | None = None
+    events: DataFrame, cells: list[tuple], families: list[Family], logs: dict[str, str] | None = None
 ) -> FeatureTable:
-    """Pivot cells into a wide table with one column per family label seen.
-
-    Cells are first reduced per ``(sub_id, family, raw)`` (partial aggregation in the scan
-    tasks), hash-partitioned by subscriber and kept in memory or on local disk.  The
-    vocabulary, the label join, the aggregation per ``(sub_id, feature)`` and the pivot all
-    read that reduced set, and the last two reuse its partitioning: the feed is scanned once
-    and the table costs two shuffles, the second one of already reduced rows.
+    """Pivot the cells of ``events`` into a wide table with one column per family label seen.
 
     ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added after the
     pivot for every column of that family.
     """
     fam = {f.name: f for f in families}
-    per_raw = (
-        cells.groupBy("sub_id", "family", "raw")
-        .agg(
-            F.sum("value").alias("_sum"),
-            F.min("value").alias("_min"),
-            F.max("value").alias("_max"),
-            F.max("kind").alias("kind"),
-        )
-        .repartition("sub_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    per_raw = materialize(
+        _explode_cells(events, cells, families)
+        .groupBy("sub_id", "family", "raw")
+        .agg(F.sum("value").alias("total"), F.max("value").alias("most"))
     )
-    vocab = label_vocabulary(per_raw, "family", "raw")
-    # Feature column of every (family, raw) pair: the fixed name, or prefix + label.
-    mapping = []
-    for family, raw, label in vocab:
-        f = fam[family]
-        mapping.append((family, raw, f.prefix if f.fixed else f.prefix + label))
-    names: dict[str, str] = {}
-    for f in families:
-        if f.fixed:
-            names[f.prefix] = f.name
-    for family, _raw, name in mapping:
-        names.setdefault(name, family)
+    # Column of every (family, raw) pair: the fixed name, or prefix + label.
+    pairs = []
+    names = {f.prefix: f.name for f in families if f.fixed}
+    for place, raw, label in label_vocabulary(per_raw, "family", "raw"):
+        f = families[place]
+        name = f.prefix if f.fixed else f.prefix + label
+        pairs.append((place, raw, name))
+        names.setdefault(name, f.name)
     fixed = [f.prefix for f in families if f.fixed]
-    labeled = sorted(n for n in names if n not in fixed)
-    columns = [c for c in fixed if names[c]] + labeled
+    columns = fixed + sorted(n for n in names if n not in fixed)
     _check_case_collisions(columns)
 
-    labeled_cells = attach_labels(per_raw, mapping, "family", "raw", "feature")
-    # Raw values sharing a label merge here, within the subscriber partitioning.
-    per_cell = labeled_cells.groupBy("sub_id", "feature").agg(
-        F.sum("_sum").alias("_sum"),
-        F.min("_min").alias("_min"),
-        F.max("_max").alias("_max"),
-        F.max("kind").alias("_kind"),
-    )
-    value = (
-        F.when(F.col("_kind") == 1, F.col("_min"))
-        .when(F.col("_kind") == 2, F.col("_max"))
-        .otherwise(F.col("_sum"))
+    number = {name: k for k, name in enumerate(columns)}
+    mapping = events.sparkSession.createDataFrame(
+        [(place, raw, number[name]) for place, raw, name in pairs], "_family int, _raw string, feature int"
     )
+    same = (F.col("family") == F.col("_family")) & F.col("raw").eqNullSafe(F.col("_raw"))
+    value = F.col("total")
+    for place, f in enumerate(families):
+        if f.agg != "sum":
+            most = -F.col("most") if f.agg == "min" else F.col("most")
+            value = F.when(F.col("family") == place, most).otherwise(value)
     wide = (
-        per_cell.select("sub_id", "feature", value.alias("value"))
+        per_raw.join(mapping, same)
+        .select("sub_id", "feature", value.alias("value"))
+        .repartition("sub_id")
         .groupBy("sub_id")
-        .pivot("feature", columns)
-        .agg(F.first("value"))
+        .pivot("feature", list(range(len(columns))))
+        .agg(F.sum("value"))
+        .toDF("sub_id", *columns)
+        .fillna(0.0, subset=columns)
     )
-    wide = wide.fillna(0.0, subset=columns) if columns else wide
     for family, log_prefix in (logs or {}).items():
         f = fam[family]
         for c in [c for c in columns if names.get(c) == family]:
@@ -187,7 +159,7 @@ def build_table(
             name = log_prefix + suffix
             wide = wide.withColumn(name, log_scale(F.col(c)))
             columns.append(name)
-    return FeatureTable(wide, columns, [per_raw])
+    return FeatureTable(wide, columns)
 
 
 def _check_case_collisions(columns: list[str]) -> None:
@@ -232,13 +204,14 @@ def registration_features(pv: DataFrame) -> FeatureTable:
         cell(ptype, F.col("package_type"), F.lit(1)),
     ]
     table = build_table(
-        _explode_cells(pv, cells),
+        pv,
+        cells,
         families,
         logs={"month": "reg_log_"},
     )
     wide = table.wide.withColumn("reg_log_inactive", log_scale(F.col("reg_amount_inactive")))
     wide = wide.withColumn("reg_log_active", log_scale(F.col("reg_amount_active")))
-    return FeatureTable(wide, table.features + ["reg_log_inactive", "reg_log_active"], table.cached)
+    return FeatureTable(wide, table.features + ["reg_log_inactive", "reg_log_active"])
 
 
 # ---------------------------------------------------------------------------- top-ups
@@ -266,13 +239,13 @@ def topup_features(topup_raw: DataFrame, as_of: dt.date = AS_OF, keep_all: bool
         cell(centers, center, F.lit(1), when=center.isNotNull() & ~center.isin(*EXCLUDED_CENTERS)),
         cell(sales, sale, F.lit(1), when=sale.isNotNull() & (sale != 0)),
     ]
-    table = build_table(_explode_cells(ev, cells), families, logs={"month": "topup_log_"})
+    table = build_table(ev, cells, families, logs={"month": "topup_log_"})
     if keep_all:
         return table
     centers = [c for c in table.features if c.startswith("topup_center_")]
     sales = [c for c in table.features if c.startswith("topup_sale_")]
     wide = table.wide.where(_any_positive(centers) & _any_positive(sales))
-    return FeatureTable(wide, table.features, table.cached)
+    return FeatureTable(wide, table.features)
 
 
 def _any_positive(cols: list[str]) -> Column:
@@ -312,7 +285,7 @@ def call_features(call_raw: DataFrame, as_of: dt.date = AS_OF) -> FeatureTable:
         cell(zero, None, F.lit(1), when=parse_amount(F.col("total_credit")) == 0),
     ]
     cells += [cell(f, F.col(f.name), F.lit(1)) for f in categories]
-    return build_table(_explode_cells(ev, cells), families, logs={"month": "call_log_"})
+    return build_table(ev, cells, families, logs={"month": "call_log_"})
 
 
 # ---------------------------------------------------------------------------- data usage
@@ -336,7 +309,7 @@ def data_usage_features(data_raw: DataFrame, as_of: dt.date = AS_OF) -> FeatureT
         cell(zero_volume, None, F.lit(1), when=parse_number(F.col("data")) == 0),
         cell(zero_amount, None, F.lit(1), when=F.col("amount") == 0),
     ]
-    return build_table(_explode_cells(ev, cells), families, logs={"month": "data_log_"})
+    return build_table(ev, cells, families, logs={"month": "data_log_"})
 
 
 # ---------------------------------------------------------------------------- activity ages

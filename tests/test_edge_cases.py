@@ -133,6 +133,6 @@ def test_feature_plan_keeps_python_out_of_the_row_path(spark, data_dir):
     plan = table.wide._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     exchanges = {re.sub(r"#\d+|plan_id=\d+", "", e) for e in re.findall(r"Exchange hashpartitioning[^\n]*", plan)}
-    # One reduction per (sub_id, family, raw), one repartition by subscriber; nothing after.
-    assert len(exchanges) == 2
-    table.release()
+    # The reduced cells are stored; after them, rows move once, by subscriber.
+    assert len(exchanges) == 1
+    assert "InMemoryTableScan" not in plan
