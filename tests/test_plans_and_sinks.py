@@ -30,9 +30,10 @@ def test_hot_keys_bounds(spark):
     empty = df.limit(0)
     drops = {"reg": df, "topup": empty, "call": empty.withColumnRenamed("sub_id_hashed", "sub_id"),
              "data": empty.withColumn("id_hashed", F.lit(None).cast("string")), "cancel": empty}
-    got = {r.sub_id: r.rows_estimate for r in approx.approx_hot_keys(drops, k=50).collect()}
+    got = {r.sub_id: r.rows_estimate for r in approx.approx_hot_keys(drops, tracked=1000).collect()}
     n = len(rows)
     assert "H" in got and abs(got["H"] - 3000) <= 0.005 * n
+    assert "W" in got
     assert all(v >= 0.005 * n for v in got.values())
     assert not any(k.startswith("s") for k in got)
 
