@@ -15,9 +15,6 @@ from mobilytics.plans.sql_views import EVENTS_SQL
 # Sales channels whose registrations the features leave out (exact match).
 EXCLUDED_CHANNELS = ("TEST", "BILLING", "BILLING_SMS")
 
-# Largest catalog broadcast to every task; a larger one is joined by a shuffle.
-MAX_BROADCAST_CATALOG = 1_000_000
-
 
 def distinct_packages(catalog: DataFrame) -> DataFrame:
     """The catalog with whole-row repeats removed (nulls equal to nulls)."""
@@ -44,12 +41,6 @@ def package_conflicts(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_side(catalog: DataFrame) -> DataFrame:
-    """The de-duplicated catalog, broadcast when its row count is within bounds."""
-    dim = distinct_packages(catalog)
-    return F.broadcast(dim) if dim.count() <= MAX_BROADCAST_CATALOG else dim
-
-
 def package_validity(
     reg_raw: DataFrame, catalog: DataFrame, as_of: dt.date | None = dt.date(2023, 1, 1)
 ) -> DataFrame:
@@ -64,7 +55,7 @@ def package_validity(
     )
     if as_of is not None:
         reg = reg.where(F.col("event_date") < F.lit(as_of))
-    dim = _lookup_side(catalog)
+    dim = distinct_packages(catalog)
     joined = reg.join(dim, reg["code"] == dim["package_code"], "inner")
     expiry = F.date_add(F.col("event_date"), F.col("validity_days"))
     ref = F.lit(as_of or dt.date(2023, 1, 1))
@@ -181,14 +172,11 @@ def unknown_package_report(reg_raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("amount").cast("bigint").alias("amount"),
     )
     codes = catalog.select("package_code").distinct()
-    small = codes.count() <= MAX_BROADCAST_CATALOG
     near = codes.groupBy(F.upper(F.trim("package_code")).alias("_norm")).agg(
         F.min("package_code").alias("close_match")
     )
-    codes_side = F.broadcast(codes) if small else codes
-    near_side = F.broadcast(near) if small else near
-    unknown = per_code.join(codes_side, per_code["code"] == codes_side["package_code"], "left_anti")
-    out = unknown.join(near_side, F.upper(F.trim(unknown["code"])) == near_side["_norm"], "left")
+    unknown = per_code.join(codes, per_code["code"] == codes["package_code"], "left_anti")
+    out = unknown.join(near, F.upper(F.trim(unknown["code"])) == near["_norm"], "left")
     return out.select("code", "rows", "subscribers", "close_match", "amount")
 
 
