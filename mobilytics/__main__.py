@@ -25,7 +25,7 @@ def job_names() -> list[str]:
         and not name.startswith("_")
         and name not in ("drops", "layout")
         and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        and [n for n, p in inspect.signature(fn).parameters.items() if p.default is p.empty] == ["spark", "folder"]
     )
 
 

@@ -11,7 +11,6 @@ a few hundred entries), never per event row.  The resulting mapping is joined ba
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
 import pandas as pd
@@ -20,15 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-# Characters removed from labels besides white space: , ; { } ( ) = | and the range # through .
-LABEL_STRIP = re.compile(r"[\s,;{}()=|#$%&'*+\-.]")
+from mobilytics.functions.columns import NAME_STRIP
 
 
 def label_text(value: str | None, *, normalize: bool = True, empty: str = "empty") -> str:
     """The label of one raw value (pure Python, used by the UDF and by tests)."""
     if value is None:
         return "null"
-    text = LABEL_STRIP.sub("", value).lower()
+    text = NAME_STRIP.sub("", value).lower()
     if normalize:
         text = unicodedata.normalize("NFC", text)
     return text if text else empty

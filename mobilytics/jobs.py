@@ -22,7 +22,8 @@ from mobilytics.operators import activity as act
 from mobilytics.operators import approx, features, ingest, packages, quality, revenue
 from mobilytics.plans.feeds import FEEDS, consolidate
 from mobilytics.plans.lineage import materialize
-from mobilytics.sources.drops import read_feed, read_table
+from mobilytics.functions.columns import prefix_columns, prune_columns
+from mobilytics.sources.drops import read_csv_dimension, read_csv_drop, read_feed, read_table
 from mobilytics.sources.tables import (
     Layout,
     publish,
@@ -58,13 +59,15 @@ def layout(spark: SparkSession, folder: str) -> Layout:
 # ----------------------------------------------------------------------------- consolidation
 
 
-def _consolidate(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+def _consolidate(
+    spark: SparkSession, folder: str, name: str, raw: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Write one feed's consolidated table; return raw and stored.
 
     The table is partitioned by drop period, so readers of one drop prune the others; the
     stored frame is read back with the feed's column order.
     """
-    raw = read_feed(spark, folder, name)
+    raw = read_feed(spark, folder, name) if raw is None else raw
     path = layout(spark, folder).new_run(PROJECT, "bronze", CONSOLIDATED[name])
     write_table(consolidate(raw, FEEDS[name]), path, partition_by=["period"])
     return raw, read_back(spark, path).select(*FEEDS[name].columns)
@@ -95,6 +98,14 @@ def consolidate_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     return _consolidate(spark, folder, "cancel")[1]
 
 
+def consolidate_csv_drops(spark: SparkSession, folder: str, name: str, paths: list[str]) -> DataFrame:
+    """One feed's drops, delivered as a headered CSV file or folder each, as one table.
+
+    ``folder`` only names the place of the results, as for the other jobs.
+    """
+    return _consolidate(spark, folder, name, read_csv_drop(spark, *paths))[1]
+
+
 def monthly_drop_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidate every feed and report each drop's intake."""
     reports = []
@@ -356,6 +367,12 @@ def package_validity(spark, folder):
     return _validity(spark, folder)
 
 
+def csv_package_validity(spark, folder, catalog_path):
+    """Registrations with their terms from a package catalog kept as a headered CSV file."""
+    catalog = read_csv_dimension(spark, catalog_path)
+    return packages.package_validity(read_feed(spark, folder, "reg"), catalog, AS_OF)
+
+
 def package_renewals(spark, folder):
     """Renewal counts and rates per package code."""
     return packages.package_renewals(read_feed(spark, folder, "reg"), _catalog(spark, folder))
@@ -452,50 +469,54 @@ def _store_features(spark, folder, name: str, table: features.FeatureTable) -> f
     return features.FeatureTable(read_back(spark, path), table.features)
 
 
-def _registration(spark, folder, as_of=AS_OF):
-    return _store_features(
-        spark, folder, "registration", features.registration_features(_validity(spark, folder, as_of))
-    )
+def _registration(spark, folder):
+    return features.registration_features(_validity(spark, folder))
+
 
+def _topup(spark, folder, keep_all=True):
+    return features.topup_features(read_feed(spark, folder, "topup"), AS_OF, keep_all)
 
-def _topup(spark, folder, keep_all: bool, as_of=AS_OF):
-    name = "topup_keep_all" if keep_all else "topup"
-    table = features.topup_features(read_feed(spark, folder, "topup"), as_of, keep_all)
-    return _store_features(spark, folder, name, table)
 
+def _call(spark, folder, as_of=AS_OF):
+    return features.call_features(read_feed(spark, folder, "call"), as_of)
 
-def _call(spark, folder, as_of=AS_OF, name="call"):
-    return _store_features(spark, folder, name, features.call_features(read_feed(spark, folder, "call"), as_of))
 
+def _data(spark, folder):
+    return features.data_usage_features(read_feed(spark, folder, "data"), AS_OF)
 
-def _data(spark, folder, as_of=AS_OF):
-    table = features.data_usage_features(read_feed(spark, folder, "data"), as_of)
-    return _store_features(spark, folder, "data_usage", table)
+
+# The feature tables side by side in the subscriber profile.
+PROFILE_TABLES = {
+    "registration": _registration,
+    "topup_keep_all": _topup,
+    "call": _call,
+    "data_usage": _data,
+}
 
 
 def registration_features(spark, folder):
     """Registration feature table (written), returned unpivoted."""
-    return _registration(spark, folder).long()
+    return _store_features(spark, folder, "registration", _registration(spark, folder)).long()
 
 
 def topup_features(spark, folder):
     """Top-up feature table for subscribers with both kinds of count, returned unpivoted."""
-    return _topup(spark, folder, keep_all=False).long()
+    return _store_features(spark, folder, "topup", _topup(spark, folder, keep_all=False)).long()
 
 
 def topup_features_keep_all(spark, folder):
     """Top-up feature table for every subscriber, returned unpivoted."""
-    return _topup(spark, folder, keep_all=True).long()
+    return _store_features(spark, folder, "topup_keep_all", _topup(spark, folder)).long()
 
 
 def call_features(spark, folder):
     """Call feature table (written), returned unpivoted."""
-    return _call(spark, folder).long()
+    return _store_features(spark, folder, "call", _call(spark, folder)).long()
 
 
 def data_usage_features(spark, folder):
     """Data-usage feature table (written), returned unpivoted."""
-    return _data(spark, folder).long()
+    return _store_features(spark, folder, "data_usage", _data(spark, folder)).long()
 
 
 def last_active(spark, folder):
@@ -508,25 +529,31 @@ def days_since_activity(spark, folder):
     return features.days_since_activity(drops(spark, folder))
 
 
-def _profile(spark, folder) -> DataFrame:
-    """Build the four feature tables and the profile; publish it and reopen it from its record.
+def _profile(spark, folder, store: bool = False) -> DataFrame:
+    """The subscriber profile from its four feature tables, which are written only with ``store``.
 
     The four tables are independent, so their jobs are submitted from four threads and the
     scheduler runs them side by side.
     """
-    builders = {
-        "reg": lambda: _registration(spark, folder),
-        "topup": lambda: _topup(spark, folder, keep_all=True),
-        "call": lambda: _call(spark, folder),
-        "data": lambda: _data(spark, folder),
-    }
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(build) for name, build in builders.items()}
-        tables = {name: future.result().wide for name, future in futures.items()}
-    profile = features.subscriber_profile(tables)
+
+    def table(name: str) -> DataFrame:
+        built = PROFILE_TABLES[name](spark, folder)
+        return (_store_features(spark, folder, name, built) if store else built).wide
+
+    with ThreadPoolExecutor(max_workers=len(PROFILE_TABLES)) as pool:
+        tables = dict(zip(PROFILE_TABLES, pool.map(table, PROFILE_TABLES)))
+    return features.subscriber_profile(tables)
+
+
+def _long(profile: DataFrame) -> DataFrame:
+    return features.unpivot_features(profile, features.profile_columns(profile))
+
+
+def subscriber_enrichment(spark, folder):
+    """Write the feature tables, publish the profile, and return it unpivoted with null cells kept."""
     lay = layout(spark, folder)
     record = publish(
-        profile,
+        _profile(spark, folder, store=True),
         lay,
         PROJECT,
         "features",
@@ -534,13 +561,7 @@ def _profile(spark, folder) -> DataFrame:
         producer=f"subscriber_enrichment-{uuid.uuid4().hex[:8]}",
         path=lay.new_run(PROJECT, "features", "subscriber_profile"),
     )
-    return reopen(spark, record.first())
-
-
-def subscriber_enrichment(spark, folder):
-    """The published subscriber profile, unpivoted with null cells kept."""
-    profile = _profile(spark, folder)
-    return features.unpivot_features(profile, features.profile_columns(profile))
+    return _long(reopen(spark, record.first()))
 
 
 def profile_document_export(spark, folder):
@@ -548,8 +569,7 @@ def profile_document_export(spark, folder):
     profile = _profile(spark, folder)
     path = layout(spark, folder).new_run(PROJECT, "documents", "subscriber_profile")
     write_documents(profile, path, mode="overwrite")
-    docs = read_documents(spark, path, profile.schema)
-    return features.unpivot_features(docs, features.profile_columns(docs))
+    return _long(read_documents(spark, path, profile.schema))
 
 
 def profile_summary_stats(spark, folder):
@@ -562,10 +582,25 @@ def feature_sparsity_report(spark, folder):
     return features.feature_sparsity(_profile(spark, folder))
 
 
+def feature_store_export(spark, folder, denylist: list[str] | None = None):
+    """Write the profile for a feature store, and return it unpivoted.
+
+    Columns in ``denylist`` are left out; without a list, those that
+    :func:`feature_sparsity_report` flags as rare. The others get the prefix ``subscriber_``, as
+    a feature store holds the features of several entities. The table is sorted by subscriber,
+    so a lookup of few subscribers reads few files.
+    """
+    profile = materialize(_profile(spark, folder))
+    if denylist is None:
+        denylist = [r.feature for r in features.feature_sparsity(profile).where("rare").collect()]
+    path = layout(spark, folder).new_run(PROJECT, "features", "feature_store")
+    write_table(prefix_columns(prune_columns(profile, denylist), "subscriber_"), path, order_by=["sub_id"])
+    return _long(read_back(spark, path))
+
+
 def subscriber_sample(spark, folder):
     """A reproducible 1% sample of subscribers with their profile rows."""
-    sample = features.sample_subscribers(_profile(spark, folder))
-    return features.unpivot_features(sample, features.profile_columns(sample))
+    return _long(features.sample_subscribers(_profile(spark, folder)))
 
 
 def rolling_feature_snapshots(spark, folder):
@@ -579,13 +614,13 @@ def incremental_profile_upsert(spark, folder):
     The merged table is written beside the one it was made from; merging the same features again
     changes nothing.
     """
-    stored = _call(spark, folder, dt.date(2022, 12, 1), name="call_profile_store")
-    fresh = features.call_features(read_feed(spark, folder, "call"), AS_OF)
+    earlier = _call(spark, folder, dt.date(2022, 12, 1))
+    stored = _store_features(spark, folder, "call_profile_store", earlier)
+    fresh = _call(spark, folder)
     merged = features.upsert(stored.wide, fresh.wide)
     path = layout(spark, folder).new_run(PROJECT, "features", "call_profile_store")
     write_table(merged, path)
-    table = read_back(spark, path)
-    return features.unpivot_features(table, [c for c in table.columns if c != "sub_id"])
+    return _long(read_back(spark, path))
 
 
 # ----------------------------------------------------------------------------- models
@@ -595,23 +630,30 @@ def subscriber_segmentation(spark, folder):
     """k-means usage segments of the subscriber profile."""
     from mobilytics.operators import models
 
-    return models.segment_subscribers(_profile(spark, folder))
+    return models.segment_subscribers(materialize(_profile(spark, folder)))
 
 
 def churn_model(spark, folder):
-    """Scores for a package cancellation in January, from features as of 2023-01-01."""
+    """Scores for a package cancellation in January, from features as of 2023-01-01.
+
+    ``held_out_auc`` is the model's area under the ROC curve on the subscribers held out.
+    """
     from mobilytics.operators import models
 
-    scored, _auc = models.churn_model(_profile(spark, folder), read_feed(spark, folder, "cancel"))
-    return scored
+    profile = materialize(_profile(spark, folder))
+    scored, auc = models.churn_model(profile, read_feed(spark, folder, "cancel"))
+    return scored.withColumn("held_out_auc", F.lit(auc))
 
 
 def spend_forecast(spark, folder):
-    """Predicted January call and data spend per subscriber."""
+    """Predicted January call and data spend per subscriber.
+
+    ``call_rmse`` and ``data_rmse`` are the errors on the subscribers held out.
+    """
     from mobilytics.operators import models
 
-    predictions, _rmse = models.spend_forecast(drops(spark, folder))
-    return predictions
+    predictions, rmse = models.spend_forecast(drops(spark, folder))
+    return predictions.withColumns({f"{feed}_rmse": F.lit(error) for feed, error in rmse.items()})
 
 
 # ----------------------------------------------------------------------------- streaming

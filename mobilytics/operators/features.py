@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -369,19 +370,16 @@ def service_column(service: str) -> str:
 def subscriber_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """The four feature families side by side, one row per subscriber in any of them.
 
-    The tables are unioned by name and collapsed per subscriber in one aggregation (each
-    family has at most one row per subscriber), instead of three full outer joins that would
-    each re-shuffle on a coalesced key.  Families a subscriber lacks stay null.  The two
-    other-network call services are merged, and the activity ages added.
+    The subscribers of all tables are listed once and each table is joined to that list. Every
+    join has the same key, so a table moves at most once, at its own width, and one that is
+    already partitioned by subscriber stays in place. Families a subscriber lacks stay null.
+    The two other-network call services are merged, and the activity ages added.
     """
     frames = list(tables.values())
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f, allowMissingColumns=True)
-    cols = []
+    profile = reduce(DataFrame.unionByName, [f.select("sub_id") for f in frames]).distinct()
     for f in frames:
-        cols += [c for c in f.columns if c != "sub_id" and c not in cols]
-    profile = union.groupBy("sub_id").agg(*[F.max(c).alias(c) for c in cols])
+        profile = profile.join(f, "sub_id", "left")
+    cols = profile.columns
     a, b = (service_column(s) for s in OTHER_MOBILE_SERVICES)
     profile = merge_features(profile, a, b, "call_service_other_mobile")
     nul = F.lit(None).cast("double")
@@ -657,6 +655,10 @@ SELECT feature, COUNT(*) FILTER (WHERE value <> 0)::BIGINT AS non_zero, COUNT(*)
   (COUNT(*) FILTER (WHERE value <> 0))::DOUBLE / COUNT(*) AS share,
   (COUNT(*) FILTER (WHERE value <> 0))::DOUBLE / COUNT(*) < 0.001 AS rare FROM p GROUP BY feature"""
 
+FEATURE_STORE_EXPORT_SQL = f"""WITH p AS ({SUBSCRIBER_ENRICHMENT_SQL}),
+kept AS (SELECT feature FROM p GROUP BY feature HAVING (COUNT(*) FILTER (WHERE value <> 0))::DOUBLE / COUNT(*) >= 0.001)
+SELECT sub_id, 'subscriber_' || feature AS feature, value FROM p JOIN kept USING (feature)"""
+
 INCREMENTAL_PROFILE_UPSERT_SQL = f"""WITH
 old AS ({call_features_sql(dt.date(2022, 12, 1))}),
 new AS ({call_features_sql(AS_OF)}),

@@ -167,33 +167,38 @@ def apply_layout(raw: DataFrame, fields: list, f: Feed | None = None) -> DataFra
 def layout_report(spec_id: str, table: str, raw: DataFrame, fields: list, f: Feed | None):
     """Per field: resolved type, presence, and non-null values before and after loading.
 
-    The loaded values are the :func:`apply_layout` expressions; one aggregation over the table
-    counts every field's values before and after.
+    The table is loaded with :func:`apply_layout` next to its given values, and one aggregation
+    counts both. A layout that names a field again is loaded again for it, with its later type.
     """
     resolved = layout_fields(fields)
-    typed = layout_columns(raw, fields, f)
-    aggs = []
-    for i, (name, _, _) in enumerate(resolved):
-        if name in typed:
-            aggs.append(F.count(F.col(name)).alias(f"in_{i}"))
-            aggs.append(F.count(typed[name][0]).alias(f"out_{i}"))
-    counts = raw.agg(*aggs).collect()[0].asDict() if aggs else {}
-    rows = []
-    for i, (name, dtype, _) in enumerate(resolved):
-        has = name in raw.columns
-        rows.append(
-            (
-                spec_id,
-                table,
-                i + 1,
-                name,
-                dtype.simpleString(),
-                has,
-                int(counts.get(f"in_{i}", 0)) if has else 0,
-                int(counts.get(f"out_{i}", 0)) if has else 0,
-            )
+    present = [name in raw.columns for name, _, _ in resolved]
+    loads: list[dict[str, int]] = []  # per load: the place in the layout of each field
+    for place, (name, _, _) in enumerate(resolved):
+        if present[place]:
+            free = next((load for load in loads if name not in load), None)
+            if free is None:
+                loads.append(free := {})
+            free[name] = place
+    counts = {}
+    given = raw.select("*", F.struct("*").alias("_given"))
+    for load in loads:
+        loaded = apply_layout(given, [fields[place] for place in load.values()], f)
+        sums = [F.count(loaded["_given"][name]).alias(f"in_{place}") for name, place in load.items()]
+        sums += [F.count(loaded[name]).alias(f"out_{place}") for name, place in load.items()]
+        counts |= loaded.agg(*sums).first().asDict()
+    return [
+        (
+            spec_id,
+            table,
+            place + 1,
+            name,
+            dtype.simpleString(),
+            present[place],
+            counts.get(f"in_{place}", 0),
+            counts.get(f"out_{place}", 0),
         )
-    return rows
+        for place, (name, dtype, _) in enumerate(resolved)
+    ]
 
 
 LAYOUT_REPORT_SCHEMA = (

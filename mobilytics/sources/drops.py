@@ -23,18 +23,26 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, feed(name).table)
 
 
+# Values as they were written: white space kept, and an empty text (quoted) told from a null by a
+# null marker that never occurs.
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "\u0000",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv_drop(spark: SparkSession, *paths: str) -> DataFrame:
     """Headered CSV drops, every column text, unioned by column name.
 
     Each path is read on its own so its header decides its column names; columns missing
-    from one drop are null there.
+    from one drop are null there. A value holds no line breaks, so large files are read in parts.
     """
-    frames = [
-        spark.read.option("header", True).option("inferSchema", False).csv(p) for p in paths
-    ]
+    frames = [spark.read.options(**CSV_OPTIONS).csv(p) for p in paths]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def read_csv_dimension(spark: SparkSession, path: str) -> DataFrame:
     """A small headered CSV dimension with inferred column types (one extra pass to infer)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.options(**CSV_OPTIONS, inferSchema=True).csv(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mobilytics import jobs
 from mobilytics.operators import models
+from mobilytics.plans.lineage import materialize
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +80,7 @@ def test_publish_table_record(spark, folder):
 
 
 def test_churn_model_beats_chance_on_held_out(spark, folder):
-    profile = jobs._profile(spark, folder)
+    profile = materialize(jobs._profile(spark, folder))
     scored, auc = models.churn_model(profile, jobs.read_feed(spark, folder, "cancel"))
     assert scored.count() == profile.count()
     assert auc > 0.5
@@ -95,7 +96,7 @@ def test_forecast_beats_zero_on_held_out(spark, folder):
 
 
 def test_segments_cover_every_subscriber(spark, folder):
-    profile = jobs._profile(spark, folder)
+    profile = materialize(jobs._profile(spark, folder))
     seg = models.segment_subscribers(profile)
     assert seg.count() == profile.count()
     assert seg.select("segment").distinct().count() > 1
