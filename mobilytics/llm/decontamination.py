@@ -2,9 +2,9 @@
 
 Texts are turned into templates: numbers, names and units become typed placeholders, other words
 are lower-cased and stripped of punctuation. Windows of template words are hashed, and equal
-hashes join documents with benchmark items. Along each alignment the placeholders' values must
-correspond one to one: a re-parameterised question changes a value the same way everywhere, an
-accidental match does not.
+hashes join documents with benchmark items. Numbers may change freely, as equal numbers often have
+different roles. Names and units must correspond one to one along an alignment; where one does not,
+the windows that hold it do not count, and the others do.
 
 The benchmark is taken in blocks of limited size. Each block is sent to all tasks and meets all
 documents, so a benchmark of any size works, and documents are never shuffled.
@@ -12,7 +12,7 @@ documents, so a benchmark of any size works, and documents are never shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
@@ -102,6 +102,9 @@ class Templates:
         return good, hashes[good]
 
 
+def _covered(first: list[int], size: int) -> list[int]:
+    """The words in windows of ``size`` words, in order."""
+    return sorted({w for f in first for w in range(f, f + size)})
 
 
 class Benchmark:
@@ -121,10 +124,21 @@ class Benchmark:
         self.index = {size: dict(found) for size, found in self.index.items()}
         self.sorted = {size: np.sort(np.fromiter(found, np.uint64, len(found))) for size, found in self.index.items()}
 
-    def _consistent(self, document: Templates, shift: int, words: set[int]) -> tuple[bool, int, int]:
-        """Whether slots correspond one to one where ``words`` of an item align, and how many differ."""
-        pairs = {(int(self.templates.values[w]), int(document.values[w + shift])) for w in words if self.templates.kinds[w] != WORD}
-        return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}), len(pairs), sum(a != b for a, b in pairs)
+    def _agreeing(self, document: Templates, shift: int, words: list[int], size: int) -> list[int]:
+        """The windows, by first word, whose names and units correspond one to one in the whole alignment.
+
+        Of several counterparts the most frequent is taken, at a tie an equal one, then the earliest.
+        """
+        slots = [w for w in _covered(words, size) if self.templates.kinds[w] in (NAME, UNIT)]
+        pairs = {w: (int(self.templates.values[w]), int(document.values[w + shift])) for w in slots}
+        taken: dict[int, int] = {}
+        back: dict[int, int] = {}
+        for (a, b), _ in sorted(Counter(pairs.values()).items(), key=lambda x: (-x[1], x[0][0] != x[0][1])):
+            if a not in taken and b not in back:
+                taken[a], back[b] = b, a
+        wrong = np.array([w for w in slots if taken.get(pairs[w][0]) != pairs[w][1]], np.int64)
+        first = np.array(words)
+        return first[np.searchsorted(wrong, first) == np.searchsorted(wrong, first + size)].tolist()
 
     def search(self, texts: list[bytes]) -> list[tuple]:
         """``(text, item, coverage, slots, changed slots, start, end)`` for each item contained in a text."""
@@ -137,19 +151,22 @@ class Benchmark:
             owner = np.searchsorted(document.bounds, first[hit], side="right") - 1
             for text, at, value in zip(owner.tolist(), first[hit].tolist(), hashes[hit].tolist()):
                 for item, word in index[value]:
-                    aligned[text, item][at - word].update(range(word, word + size))
+                    aligned[text, item][at - word].add(word)
         found = []
         for (text, item), shifts in aligned.items():
+            length = int(self.templates.bounds[item + 1] - self.templates.bounds[item])
+            size = min(length, self.rules.window)
             covered: set[int] = set()
             slots = changed = 0
             places = []
-            for shift, words in shifts.items():
-                same, n, differ = self._consistent(document, shift, words)
-                if same:
-                    covered |= words
-                    slots, changed = slots + n, changed + differ
-                    places += [min(words) + shift, max(words) + shift]
-            coverage = len(covered) / int(self.templates.bounds[item + 1] - self.templates.bounds[item])
+            for shift, first in shifts.items():
+                words = _covered(self._agreeing(document, shift, sorted(first), size), size)
+                if words:
+                    covered.update(words)
+                    pairs = {(int(self.templates.values[w]), int(document.values[w + shift])) for w in words if self.templates.kinds[w] != WORD}
+                    slots, changed = slots + len(pairs), changed + sum(a != b for a, b in pairs)
+                    places += [words[0] + shift, words[-1] + shift]
+            coverage = len(covered) / length
             if covered and coverage >= self.rules.coverage:
                 origin = int(document.origins[text])
                 found.append((text, item, coverage, slots, changed, int(document.starts[min(places)]) - origin, int(document.ends[max(places)]) - origin))

@@ -99,11 +99,21 @@ def test_benchmark_leaks(spark, documents, nothing):
         [(1, "x y z. " + question), (2, question.replace("Anna", "Tom").replace("12", "40")), (3, question.replace("did Anna", "did Tom")), (4, None)], "doc_id long, text string"
     )
     rows = {r.doc_id: r for r in benchmark_leaks(asked, benchmark).collect()}
-    assert set(rows) == {1, 2} and rows[1].n_changed == 0 and rows[2].n_changed == 2 and rows[1].start == 7
+    assert set(rows) == {1, 2, 3} and rows[1].n_changed == 0 and rows[2].n_changed == 2 and rows[1].start == 7
+    assert rows[3].n_changed == 0 and rows[3].coverage == pytest.approx(12 / 18)  # what stands before the other name
     assert benchmark_leaks(documents, benchmark).count() == benchmark_leaks(nothing, benchmark).count() == 0
     assert benchmark_leaks(documents, benchmark.where("false")).count() == 0
 
 
+def test_leaks_with_numbers_in_several_roles(spark):
+    # Questions made up for the test.
+    question = "A child buys {} apples and pays {} dollars for each of them, then gives {} of the apples away. How many apples are left?"
+    benchmark = spark.createDataFrame([(1, question.format(2, 2, 1))], "item_id long, text string")
+    asked = spark.createDataFrame([(1, question.format(3, 5, 1)), (2, question.format(4, 4, 4)), (3, "A child buys 2 apples and pays for them.")], "doc_id long, text string")
+    rows = {r.doc_id: r.coverage for r in benchmark_leaks(asked, benchmark).collect()}
+    assert rows == {1: 1.0, 2: 1.0}
+
+
 def test_tokenizer_gives_the_ids_of_whole_texts():
     encoder = WordTokenizer(tokenizer_path("word_bpe_49k.json"))
     texts = ["", "It's 5kg, d'accord!", "ÀÉ×Ü,ß÷x.é», <|endoftext|>A", "don't'S 'll", "ΑΣ, σς. 日本語、", *(t or "" for _, t in TEXTS)]
