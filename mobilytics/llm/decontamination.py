@@ -2,7 +2,8 @@
 
 Texts are turned into templates: numbers, names and units become typed placeholders, other words
 are lower-cased and stripped of punctuation. Windows of template words are hashed, and equal
-hashes join documents with benchmark items. Numbers may change freely, as equal numbers often have
+hashes join documents with benchmark items. Windows are also hashed with their real values, which
+finds copies of those that are hardly more than placeholders. Numbers may change freely, as equal numbers often have
 different roles. Names and units must correspond one to one along an alignment; where one does not,
 the windows that hold it do not count, and the others do.
 
@@ -48,7 +49,7 @@ class LeakRules:
     """When a benchmark item counts as contained in a document."""
 
     window: int = 8
-    #: Least words in a window that are not placeholders.
+    #: Least words that are not placeholders in a window that may match with other values.
     literal: int = 4
     #: Least share of the item's words inside matching windows.
     coverage: float = 0.6
@@ -93,13 +94,18 @@ class Templates:
         self.hashes = np.where(self.kinds == WORD, self.values, _PLACEHOLDERS[self.kinds])
 
     def windows(self, size: int, literal: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of the windows that lie in one text and have enough literal words."""
-        hashes = window_hashes(self.hashes, size)
+        """First word and hash of the windows that lie in one text.
+
+        Every window has the hash of its real words, so copies always match. One with enough literal
+        words also has that of its template.
+        """
+        exact, hashes = window_hashes(self.values, size), window_hashes(self.hashes, size)
         words = np.concatenate([[0], np.cumsum(self.kinds == WORD)])
         owner = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
         first = np.arange(len(hashes))
-        good = first[(words[first + size] - words[first] >= min(literal, size)) & (owner[first] == owner[first + size - 1])]
-        return good, hashes[good]
+        first = first[owner[first] == owner[first + size - 1]]
+        alike = first[(words[first + size] - words[first] >= min(literal, size)) & (hashes[first] != exact[first])]
+        return np.concatenate([first, alike]), np.concatenate([exact[first], hashes[alike]])
 
 
 def _covered(first: list[int], size: int) -> list[int]:
@@ -108,7 +114,7 @@ def _covered(first: list[int], size: int) -> list[int]:
 
 
 class Benchmark:
-    """A block of benchmark items, indexed by the hashes of their template windows."""
+    """A block of benchmark items, indexed by the hashes of their windows."""
 
     def __init__(self, items: list[tuple[object, bytes]], rules: LeakRules):
         self.rules, self.names = rules, [name for name, _ in items]

@@ -114,6 +114,14 @@ def test_leaks_with_numbers_in_several_roles(spark):
     assert rows == {1: 1.0, 2: 1.0}
 
 
+def test_leaks_of_items_with_few_plain_words(spark):
+    # Questions made up for the test.
+    items = ["GCD of 24 and 36?", "Compute 12 / 4", "Sort 9 4 7 1 8 2 6 3 5 0 and 11 15 12 19 in falling order"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    asked = spark.createDataFrame([(k, f"1) {t} And so on.") for k, t in enumerate(items)] + [(3, "GCD of 25 and 35? Compute 12 / 5")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.coverage) for r in benchmark_leaks(asked, benchmark).collect()} == {(k, k, 1.0) for k in range(3)}
+
+
 def test_tokenizer_gives_the_ids_of_whole_texts():
     encoder = WordTokenizer(tokenizer_path("word_bpe_49k.json"))
     texts = ["", "It's 5kg, d'accord!", "ÀÉ×Ü,ß÷x.é», <|endoftext|>A", "don't'S 'll", "ΑΣ, σς. 日本語、", *(t or "" for _, t in TEXTS)]
