@@ -1,15 +1,17 @@
 """Licence texts inside documents, also with words changed, added or left out.
 
-Templates are cut into runs of words whose hashes are winnowed: of each few neighbouring runs, the one
-with the least hash is kept. An inverted index of these fingerprints gives candidates, as the same
-rule picks the same runs in a document. Around each candidate, a sequence alignment within a narrow
-band counts the words of the template that the document has in order, and finds where they stand.
+An inverted index of the templates' runs of three words gives candidates. A changed short notice may
+share no such run, so short templates are found by single words: if a text may lack ``m`` of a template's
+words, it has one of any ``m + 1``, and the rarest are taken. Around each candidate, a sequence
+alignment within a band counts the words of the template that the document has in order, and finds
+where they stand.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,10 @@ _EDGE[list(b".,;:!?\"'()[]{}*#")] = True
 
 @dataclass(frozen=True)
 class LicenseRules:
-    #: Words in a fingerprint, and neighbouring fingerprints of which one is kept.
+    #: Words in a fingerprint, and the most words of a template that is found by single words.
     words: int = 3
-    window: int = 2
-    #: Words by which a match may drift from its candidate's alignment.
+    short: int = 20
+    #: Words by which a match may drift from its candidate's alignment, besides a twentieth of the template.
     band: int = 4
     #: Least share of a template's words.
     coverage: float = 0.75
@@ -50,74 +52,107 @@ def _words(texts: list[bytes]) -> tuple[TextBlock, np.ndarray, np.ndarray, np.nd
     return block, starts, ends, block.hashes(starts, ends), np.searchsorted(starts, np.append(block.starts, len(block.data)))
 
 
-def winnow(words: np.ndarray, rules: LicenseRules) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the fingerprints of a run of word hashes."""
-    hashes = window_hashes(words, rules.words)
-    if len(hashes) <= rules.window:
-        return np.arange(len(hashes)), hashes
-    least = np.lib.stride_tricks.sliding_window_view(hashes, rules.window).argmin(axis=1)
-    places = np.unique(least + np.arange(len(least)))
-    return places, hashes[places]
-
-
-def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
-    """Template words found in order in ``words`` near the alignment ``shift``, and the first and last place."""
-    best: dict[int, tuple[int, int, int]] = {}  # by place in words: matches, first, last, for the template so far
-    for k, word in enumerate(template.tolist()):
-        low, high = max(0, k + shift - band), min(len(words), k + shift + band + 1)
-        row: dict[int, tuple[int, int, int]] = {}
-        left = (0, -1, -1)
-        for place in range(low, high):
-            above, before = best.get(place, (0, -1, -1)), best.get(place - 1, (0, -1, -1))
-            found = max(left, above, key=lambda x: x[0])
-            if words[place] == word and before[0] + 1 > found[0]:
-                found = (before[0] + 1, before[1] if before[0] else place, place)
-            row[place] = left = found
-        best = row
-    return max(best.values(), key=lambda x: x[0], default=(0, -1, -1))
+def align(template: np.ndarray, words: np.ndarray, shift: int, band: int, least: float = 0) -> tuple[int, int, int]:
+    """Template words found in order in ``words`` near the alignment ``shift``, and the first and last place.
+
+    Where fewer than ``least`` can be found, the search ends early with none.
+    """
+    low, size = shift - band, len(template) + 2 * band
+    near = np.zeros(size, np.uint64)  # no word has this hash
+    begin, end = max(0, low), min(len(words), low + size)
+    if end - begin < least or np.isin(template, words[begin:end]).sum() < least:
+        return 0, -1, -1
+    near[begin - low : end - low] = words[begin:end]
+    one, width = 1 << 32, 2 * band + 1
+    best = np.zeros(size + 1, np.int64)  # for the template so far and the places before: matches, and in the low half the first
+    places = np.arange(size)
+    for k, word in enumerate(template):
+        before, above = best[k : k + width], best[k + 1 : k + 1 + width]
+        found = np.where(before > 0, before, places[k : k + width]) + one
+        best[k + 1 : k + 1 + width] = np.maximum.accumulate(np.where(near[k : k + width] == word, np.maximum(above, found), above))
+    matches = int(best.max()) >> 32
+    if not matches:
+        return 0, -1, -1
+    last = int(np.argmax(best >> 32 == matches))
+    return matches, low + int(best[last] % one), low + last - 1
+
+
+def _apart(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of overlapping ``(first, last, matches)``, the one with most matches, then the shortest."""
+    kept: list[tuple[int, int, int]] = []
+    for match in sorted(found):
+        if not kept or match[0] > kept[-1][1]:
+            kept.append(match)
+        else:
+            kept[-1] = max(kept[-1], match, key=lambda m: (m[2], m[0] - m[1]))
+    return kept
+
+
+class _Index:
+    """Places in templates by hash."""
+
+    def __init__(self, entries: list[tuple[int, int, int]]):
+        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for value, template, place in entries:
+            self.places[value].append((template, place))
+        self.places = dict(self.places)
+        self.known = np.sort(np.fromiter(self.places, np.uint64, len(self.places)))
+
+    def hits(self, values: np.ndarray) -> list[tuple[int, list[tuple[int, int]]]]:
+        """The places in ``values`` that are known, with those in templates."""
+        if not len(self.known):
+            return []
+        hit = np.flatnonzero(self.known[np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)] == values)
+        return [(place, self.places[value]) for place, value in zip(hit.tolist(), values[hit].tolist())]
+
+
+def _indexes(parts: list[np.ndarray], rules: LicenseRules) -> tuple[_Index, _Index]:
+    """An index of single words of the short templates, and one of the runs of words of the others."""
+    count = Counter(np.concatenate([*parts, _words([t.encode() for t in TEMPLATES.values()])[3]]).tolist())
+    single, runs = [], []
+    for t, part in enumerate(parts):
+        if len(part) > max(rules.short, rules.words):
+            runs += [(value, t, place) for place, value in enumerate(window_hashes(part, rules.words).tolist())]
+        else:
+            lacking = len(part) - ceil(rules.coverage * len(part))
+            single += [(int(part[place]), t, place) for place in sorted(range(len(part)), key=lambda k: count[int(part[k])])[: lacking + 1]]
+    return _Index(single), _Index(runs)
 
 
 def license_matches(documents: DataFrame, templates: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text", rules: LicenseRules | None = None) -> DataFrame:
     """A row for each place where a document holds a template.
 
     ``coverage`` is the share of the template's words found there, ``start`` and ``end`` bound the place in
-    the document's UTF-8 bytes. Null and empty texts hold none; templates shorter than a fingerprint are
-    refused. Repeated rows give repeated results, other columns are ignored.
+    the document's UTF-8 bytes. Null and empty texts hold none; templates without words are refused.
+    Repeated rows give repeated results, other columns are ignored.
     """
     rules, templates = rules or LicenseRules(), TEMPLATES if templates is None else templates
     names = list(templates)
     _, _, _, hashes, bounds = _words([templates[n].encode() for n in names])
     parts = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    if any(len(p) < rules.words for p in parts):
-        raise ValueError(f"a template needs at least {rules.words} words")
-    index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for t, part in enumerate(parts):
-        for place, value in enumerate(window_hashes(part, rules.words).tolist()):  # a document may keep any of them at a template's edge
-            index[value].append((t, place))
-    index = dict(index)
-    known = np.sort(np.fromiter(index, np.uint64, len(index)))
+    if not all(len(p) for p in parts):
+        raise ValueError("a template needs words")
+    single, runs = _indexes(parts, rules)
+    drift = [len(p) // 20 for p in parts]
 
     def run(texts: list[bytes], rest: pa.RecordBatch) -> pa.RecordBatch | None:
         block, starts, ends, words, bounds = _words(texts)
-        places, values = winnow(words, rules)
-        hit = known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-        shifts: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for place, value in zip(places[hit].tolist(), values[hit].tolist()):
+        shifts: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
+        for place, known in single.hits(words) + runs.hits(window_hashes(words, rules.words)):
             text = int(np.searchsorted(bounds, place, side="right")) - 1
-            for t, at in index[value]:
-                near = shifts[text, t]
-                if not near or abs(near[-1] - (place - at)) > rules.band:
-                    near.append(place - at)
+            for t, at in known:
+                if bounds[text + 1] - bounds[text] >= rules.coverage * len(parts[t]):
+                    shifts[text, t].setdefault((place - at) // max(1, drift[t]), place - at)
         found = []
         for (text, t), candidates in shifts.items():
             low, high = int(bounds[text]), int(bounds[text + 1])
-            for shift in candidates:
-                matches, first, last = align(parts[t], words[low:high], shift - low, rules.band)
-                if matches >= rules.coverage * len(parts[t]):
-                    found.append((text, names[t], matches / len(parts[t]), int(starts[low + first] - block.starts[text]), int(ends[low + last] - block.starts[text])))
+            least = rules.coverage * len(parts[t])
+            aligned = [align(parts[t], words[low:high], shift - low, rules.band + drift[t], least) for shift in candidates.values()]
+            for first, last, matches in _apart([(first, last, matches) for matches, first, last in aligned if matches and matches >= least]):
+                found.append((text, names[t], matches / len(parts[t]), int(starts[low + first] - block.starts[text]), int(ends[low + last] - block.starts[text])))
         if not found:
             return None
-        text, *columns = zip(*sorted(set(found)))
+        text, *columns = zip(*sorted(found))
         return pa.RecordBatch.from_arrays([rest.column(0).take(pa.array(text)), *(pa.array(c) for c in columns)], [id_col, "license", "coverage", "start", "end"])
 
     return map_texts(documents, text_col, [id_col], f"`{id_col}` {documents.schema[id_col].dataType.simpleString()}, license string, coverage double, start long, `end` long", run)

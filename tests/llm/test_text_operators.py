@@ -158,6 +158,12 @@ def test_licenses(spark, documents):
     assert license_matches(documents).count() == 0
 
 
+def test_changed_short_notices(spark):
+    texts = ["Released under an MIT License", "Released with the MIT License", "released x under y the MIT z license", "under the sea", "MIT License. " * 2 + "Released under the MIT License. " * 3]
+    rows = license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {"MIT": "Released under the MIT License"}).collect()
+    assert sorted((r.doc_id, r.coverage) for r in rows) == [(0, 0.8), (1, 0.8), (2, 1.0), (4, 1.0), (4, 1.0), (4, 1.0)]
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1?a", "https://example.com/en/2", "http://a.example.com/en", "http://x.net/fr/", "http://x.net/en/", "nothing", None, "http://com"]
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
