@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from importlib.resources import files
 from math import ceil
 
 import numpy as np
@@ -19,15 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobilytics.llm.text import SPACE, TextBlock, map_texts, window_hashes
 
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-}
+#: One-line notices, the usual notices in source files, and whole licence texts, by name.
+TEMPLATES = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(files("mobilytics.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
 
 _EDGE = SPACE.copy()
 _EDGE[list(b".,;:!?\"'()[]{}*#")] = True

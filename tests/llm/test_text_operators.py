@@ -8,7 +8,7 @@ import pytest
 from mobilytics.llm.attention import AttentionModel
 from mobilytics.llm.decontamination import benchmark_leaks
 from mobilytics.llm.language_model import LanguageModelSettings, log_probabilities
-from mobilytics.llm.licenses import license_matches
+from mobilytics.llm.licenses import TEMPLATES, license_matches
 from mobilytics.llm.near_duplicates import near_duplicates
 from mobilytics.llm.packing import SequenceLimits, pack_examples, pack_texts
 from mobilytics.llm.quality import measure, repetition
@@ -164,6 +164,16 @@ def test_changed_short_notices(spark):
     assert sorted((r.doc_id, r.coverage) for r in rows) == [(0, 0.8), (1, 0.8), (2, 1.0), (4, 1.0), (4, 1.0), (4, 1.0)]
 
 
+def test_whole_licence_texts(spark):
+    names = ["MIT-text", "BSD-text", "ISC-text", "GPL-3.0-notice", "LGPL-2.1-notice", "MPL-2.0-notice", "CC-BY-SA-4.0", "MPL-2.0-text", "GPL-3.0-text"]
+    changed = [" ".join(w for k, w in enumerate(TEMPLATES[n].split()) if k % 10 != 9) for n in names]
+    texts = [f"{prose(50, k)}\n{t}\n{prose(50, k)}" for k, t in enumerate([TEMPLATES[n].strip() for n in names] + changed)]
+    rows = {(r.doc_id, r.license): r for r in license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for k, name in enumerate(names):
+        whole, part = rows[k, name], rows[k + len(names), name]
+        assert whole.coverage == 1 and whole.end - whole.start > 0.98 * len(TEMPLATES[name].strip().encode()) and 0.8 < part.coverage < 1, name
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1?a", "https://example.com/en/2", "http://a.example.com/en", "http://x.net/fr/", "http://x.net/en/", "nothing", None, "http://com"]
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
