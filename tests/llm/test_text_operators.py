@@ -158,6 +158,22 @@ def test_licenses(spark, documents):
     assert license_matches(documents).count() == 0
 
 
+def test_token_files_are_read_in_ranges(spark, tmp_path, monkeypatch):
+    ids = np.random.default_rng(4).integers(0, 5, 1000).astype("<u4")
+    for k, part in enumerate(np.split(ids, [700])):
+        (tmp_path / f"{k} %41.bin").write_bytes(part.tobytes())
+    expected = [len(x) for x in "".join(map(str, ids)).split("4")]
+    lengths = lambda size: [r.n_tokens for r in document_lengths(spark, str(tmp_path), 4, range_bytes=size).orderBy("document").collect()]
+    monkeypatch.setattr("mobilytics.llm.token_files._opens", lambda path: False)  # as in a store that only Spark can open
+    assert lengths(50) == (expected if expected[-1] else expected[:-1])
+    monkeypatch.undo()
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)  # stands for Spark's limit of 2 GB
+    try:
+        assert lengths(50) == lengths(1 << 22) == (expected if expected[-1] else expected[:-1])
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_changed_short_notices(spark):
     texts = ["Released under an MIT License", "Released with the MIT License", "released x under y the MIT z license", "under the sea", "MIT License. " * 2 + "Released under the MIT License. " * 3]
     rows = license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {"MIT": "Released under the MIT License"}).collect()
