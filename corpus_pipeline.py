@@ -4,8 +4,7 @@ Each stage takes ``(spark, docs, folder)``, the documents that the stage before
 of all tables, and returns the documents it keeps; the last returns the pieces of the sequences.
 :func:`run` stores every stage's result before the next one reads it.
 
-Documents without an id pass the comparison between documents, as nothing could name them in a
-group; every other stage treats them like the rest.
+Ids need not be set or unique. Of near duplicates, the document with the least id stays.
 """
 
 from __future__ import annotations
@@ -31,9 +30,14 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, and repeated rows once."""
-    copies = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """One document of each group of near duplicates, and repeated rows once.
+
+    Each distinct pair of id and text has a key of its own in the order of the ids, with those without an id last.
+    """
+    distinct = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    keyed = stored(distinct.select(F.monotonically_increasing_id().alias("key"), F.struct(docs.columns).alias("row")))
+    copies = near_duplicates(keyed.select("key", "row.text"), id_col="key").where("not kept").select("key")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -240,3 +240,13 @@ def test_pipeline(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, prose(20, 4))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {3, 8, None}
+
+
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    pytest.importorskip("corpus_pipeline")
+    import corpus_pipeline
+
+    edited = " ".join(EDITED)
+    docs = spark.createDataFrame([(None, LONG), (None, edited), (7, prose(200, 2)), (7, prose(90, 6)), (5, prose(90, 6) + " more"), (None, prose(80, 3))], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(7, prose(200, 2)), (5, prose(90, 6) + " more"), (None, prose(80, 3))} < set(kept)
