@@ -65,7 +65,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """id, ``host``, ``path``, ``rule``, ``verdict`` and the trees' ``block_score`` for every row.
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. Repeated rows give
-    repeated results and other columns are ignored. At most about ``training_urls`` URLs that rules
+    repeated results and other columns are ignored. At most about ``training_urls`` distinct URLs that rules
     decide train the trees; if rules decide all of them alike, or none, the rest are allowed.
     """
     rules = RULES if rules is None else rules
@@ -81,7 +81,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     described, names = _features(parts)
     described = VectorAssembler(inputCols=names, outputCol="features").transform(described)
     labelled = described.where("rule is not null").select("url", "features", (F.col("by_rule") == "block").cast("double").alias("label"))
-    sample, _, kinds = labelled_sample(labelled, "url", "label", training_urls)
+    sample, _, kinds = labelled_sample(labelled.dropDuplicates(["url"]), "url", "label", training_urls)
     if kinds == 2:
         model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(sample)
         score = vector_to_array("probability")[1]

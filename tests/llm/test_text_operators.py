@@ -198,6 +198,15 @@ def test_url_rules(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_a_url_of_most_pages_trains_once(spark):
+    hot = spark.range(99).selectExpr("concat('http://x', id, '.net/a/b/c/d') url").where("pmod(xxhash64(url), 1000000) > 900000").first().url  # a sample by hash of half the URLs lacks it
+    urls = [hot] * 400 + [f"http://example{k}.com/" for k in range(200)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = judge_urls(pages, rules={"net/": "block", "com/": "allow"}, training_urls=300).groupBy("verdict").agg({"block_score": "max"}).collect()
+    scores = {r[0]: r[1] for r in rows}
+    assert scores["allow"] < scores["block"]
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     rows = [(k, prose(30, 100 + k) + (" Horrid, " if k % 4 == 0 else " ") + prose(20, 900 + k), int(k % 4 == 0)) for k in range(400)]
     table = spark.createDataFrame(rows + [(1000, None, None)], "doc_id long, text string, toxic int")
