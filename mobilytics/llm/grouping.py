@@ -34,7 +34,7 @@ def local_components(n: int, linked: Callable[[int], np.ndarray]) -> np.ndarray:
     return first
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+def runs_of_rows(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Runs of rows with equal first ``keys`` columns, which may continue over batches."""
     held: list[pa.RecordBatch] = []
     last = None
@@ -76,7 +76,7 @@ def link_groups(rows: DataFrame, group: str, weight: str, most: int, compare: Ca
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[np.ndarray, np.ndarray]] = []
         held = 0
-        for rows in _groups(batches, 3):
+        for rows in runs_of_rows(batches, 3):
             ids = rows.column("id").to_numpy()
             if len(ids) < 2:
                 continue
@@ -102,15 +102,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id of ``links (a, b)``: the smallest id that it reaches.
 
     Large-star and small-star steps alternate until the links no longer change. Each step joins
-    every id with the least of its neighbours, so no task holds the neighbours of one id.
+    every id with the least of its neighbours. The least ones are stored before the join, which lets
+    Spark split an id with very many neighbours over several tasks.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")))
+        large = stored(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        least = stored(large.groupBy("a").agg(F.min("b").alias("least")))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("edge")).select("edge.*").where("a <> b").distinct()
         edges = stored(small)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
