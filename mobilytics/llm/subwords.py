@@ -28,7 +28,7 @@ _SPECIAL = b"<|"
 _LETTERS = re.compile("[a-zß-öø-ÿ]+")
 #: Byte-level vocabularies write a byte as a character: itself if it is visible in Latin-1, else one from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_AS_CHARACTER = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+AS_CHARACTER = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -59,7 +59,7 @@ class WordTokenizer:
         plain = [lower and _LETTERS.fullmatch(w) is not None for w in words]
         others = iter(self.tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
         merge = self.tokenizer.model.tokenize  # a word of letters needs no normalizing or splitting
-        found = [[t.id for t in merge(w.encode().decode("latin-1").translate(_AS_CHARACTER))] if p else next(others).ids for w, p in zip(words, plain)]
+        found = [[t.id for t in merge(w.encode().decode("latin-1").translate(AS_CHARACTER))] if p else next(others).ids for w, p in zip(words, plain)]
         count = np.array([len(x) for x in found], np.int32)
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)

@@ -39,6 +39,8 @@ class PivotSettings:
     #: Least cosine of a link.
     limit: float = 0.9
     pivots: int = 512
+    #: Greatest cosine between two pivots taken from the sample.
+    closest: float = 0.7
     #: How many pivots describe a vector.
     nearest: int = 7
     #: Distinct vectors from which the pivots are chosen.
@@ -58,13 +60,16 @@ def unit_vectors(column: pa.Array, width: int | None = None) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def choose_pivots(sample: np.ndarray, count: int, seed: int = 5) -> np.ndarray:
-    """``count`` unit vectors: members of the sample, each the farthest from those before, then random directions."""
+def choose_pivots(sample: np.ndarray, count: int, closest: float, seed: int = 5) -> np.ndarray:
+    """``count`` unit vectors: members of the sample, each the farthest from those before, then random directions.
+
+    No two members at a cosine above ``closest`` are chosen: pivots inside a dense group would describe its members differently.
+    """
     chosen: list[int] = []
     nearest = np.full(len(sample), -2.0)
     while len(chosen) < min(count, len(sample)):
         best = int(np.argmin(nearest))
-        if nearest[best] > 1 - 1e-9:
+        if nearest[best] > closest:
             break
         chosen.append(best)
         np.maximum(nearest, sample @ sample[best], out=nearest)
@@ -83,7 +88,7 @@ def _described(nodes: DataFrame, settings: PivotSettings) -> DataFrame:
     schema = "node long, pivots array<short>, lists array<long>"
     if not len(sample):
         return nodes.sparkSession.createDataFrame([], schema)
-    shared = nodes.sparkSession.sparkContext.broadcast(choose_pivots(unit_vectors(sample), settings.pivots))
+    shared = nodes.sparkSession.sparkContext.broadcast(choose_pivots(unit_vectors(sample), settings.pivots, settings.closest))
     first, second = np.array(list(combinations(range(settings.nearest), 2))).T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
