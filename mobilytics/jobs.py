@@ -465,8 +465,8 @@ def approx_hot_keys(spark, folder):
 def _store_features(spark, folder, name: str, table: features.FeatureTable) -> features.FeatureTable:
     """Write a zero-filled feature table and reopen it."""
     path = layout(spark, folder).new_run(PROJECT, "features", name)
-    write_table(table.wide, path)
-    return features.FeatureTable(read_back(spark, path), table.features)
+    write_table(table.described, path)
+    return features.FeatureTable.of_stored(read_back(spark, path))
 
 
 def _registration(spark, folder):

@@ -10,12 +10,14 @@ the column inside the group.  A feed is turned into cells by one projection and
    and stores the result in the shared checkpoint folder;
 2. reads the distinct ``(family, raw)`` pairs from it, labels them on the executors, and
    collects only that vocabulary, which fixes the wide table's columns;
-3. replaces each pair by the number of its column, brings each subscriber's rows together and
-   pivots them; values that share a label merge there.
-
-One scan and two shuffles per table replace one pivot plus one join per category. Feature
-tables are zero-filled; the returned frames are the wide tables unpivoted to
-``(sub_id, feature, value)``.
+3. replaces each pair by the number of its feature, brings each subscriber's rows together and
+   writes their values into one array, zeros included; values that share a label merge there.
+
+One scan and two shuffles per table replace one pivot plus one join per category. A table holds
+all features of a subscriber in one array, so the work follows the number of values: tens of
+thousands of features need no more expressions than ten. The names travel in the metadata of
+the array column. ``wide`` has a column for each feature instead, and ``long`` a row for each
+subscriber and feature.
 """
 
 from __future__ import annotations
@@ -84,56 +86,81 @@ def _explode_cells(df: DataFrame, cells: list[tuple], families: list[Family]) ->
 
 @dataclass
 class FeatureTable:
-    """A wide, zero-filled feature table and its feature columns."""
+    """Feature values per subscriber: rows ``(sub_id, values)`` and the names of the values.
+
+    Feature tables are zero-filled.
+    """
 
-    wide: DataFrame
+    vectors: DataFrame
     features: list[str]
 
+    @classmethod
+    def of_stored(cls, vectors: DataFrame) -> FeatureTable:
+        """A table that was written from :attr:`described`."""
+        return cls(vectors, vectors.schema["values"].metadata["features"])
+
+    @property
+    def described(self) -> DataFrame:
+        """The rows with the names in the column's metadata, for storing."""
+        return self.vectors.select("sub_id", F.col("values").alias("values", metadata={"features": self.features}))
+
+    @property
+    def wide(self) -> DataFrame:
+        """One column for each feature."""
+        return self.vectors.select("sub_id", *[F.get("values", F.lit(i)).alias(f) for i, f in enumerate(self.features)])
+
     def long(self) -> DataFrame:
-        return unpivot_features(self.wide, self.features)
+        """``(sub_id, feature, value)`` rows, one per subscriber and feature."""
+        return _unpivot(self.vectors, self.features)
+
+    def add(self, names: list[str], values: Column) -> FeatureTable:
+        """The table with further features, given as an array."""
+        return FeatureTable(self.vectors.withColumn("values", F.concat("values", values)), self.features + names)
+
+    def value(self, feature: str) -> Column:
+        return F.get("values", F.lit(self.features.index(feature)))
+
+    def block(self, names: list[str]) -> Column:
+        """The values of features that stand together, as an array."""
+        return F.slice("values", self.features.index(names[0]) + 1, len(names)) if names else F.array().cast("array<double>")
+
+
+def _unpivot(vectors: DataFrame, features: list[str]) -> DataFrame:
+    names = F.split(F.lit("\n".join(features)), "\n", -1)  # a single constant; names hold no white space
+    cells = vectors.select("sub_id", F.posexplode("values").alias("place", "value"))
+    return cells.select("sub_id", F.get(names, F.col("place")).alias("feature"), "value")
 
 
 def unpivot_features(wide: DataFrame, features: list[str]) -> DataFrame:
     """``(sub_id, feature, value)`` rows, one per subscriber and feature column."""
-    if not features:
-        empty = wide.select(
-            "sub_id",
-            F.lit(None).cast("string").alias("feature"),
-            F.lit(None).cast("double").alias("value"),
-        )
-        return empty.where("false")
-    return wide.select("sub_id", *[F.col(c).cast("double").alias(c) for c in features]).unpivot(
-        "sub_id", features, "feature", "value"
-    )
+    values = F.array(*[F.col(c).cast("double") for c in features]).cast("array<double>")
+    return _unpivot(wide.select("sub_id", values.alias("values")), features)
 
 
 def build_table(
     events: DataFrame, cells: list[tuple], families: list[Family], logs: dict[str, str] | None = None
 ) -> FeatureTable:
-    """Pivot the cells of ``events`` into a wide table with one column per family label seen.
+    """The cells of ``events`` as one array per subscriber with a value for each family label seen.
 
-    ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` columns, added after the
-    pivot for every column of that family.
+    ``logs`` maps a family name to the prefix of its ``log10(x + 1)`` features, added for every
+    feature of that family.
     """
-    fam = {f.name: f for f in families}
     per_raw = materialize(
         _explode_cells(events, cells, families)
         .groupBy("sub_id", "family", "raw")
         .agg(F.sum("value").alias("total"), F.max("value").alias("most"))
     )
-    # Column of every (family, raw) pair: the fixed name, or prefix + label.
+    # Feature of every (family, raw) pair: the fixed name, or prefix + label.
     pairs = []
-    names = {f.prefix: f.name for f in families if f.fixed}
     for place, raw, label in label_vocabulary(per_raw, "family", "raw"):
         f = families[place]
-        name = f.prefix if f.fixed else f.prefix + label
-        pairs.append((place, raw, name))
-        names.setdefault(name, f.name)
+        pairs.append((place, raw, f.prefix if f.fixed else f.prefix + label))
     fixed = [f.prefix for f in families if f.fixed]
-    columns = fixed + sorted(n for n in names if n not in fixed)
-    _check_case_collisions(columns)
+    labelled = {name: place for place, _, name in sorted(pairs, key=lambda p: -p[0]) if name not in fixed}
+    names = fixed + sorted(labelled, key=lambda name: (labelled[name], name))  # those of a family stand together
+    _check_case_collisions(names)
 
-    number = {name: k for k, name in enumerate(columns)}
+    number = {name: k for k, name in enumerate(names)}
     mapping = events.sparkSession.createDataFrame(
         [(place, raw, number[name]) for place, raw, name in pairs], "_family int, _raw string, feature int"
     )
@@ -143,24 +170,33 @@ def build_table(
         if f.agg != "sum":
             most = -F.col("most") if f.agg == "min" else F.col("most")
             value = F.when(F.col("family") == place, most).otherwise(value)
-    wide = (
+    vectors = (
         per_raw.join(mapping, same)
         .select("sub_id", "feature", value.alias("value"))
         .repartition("sub_id")
+        .groupBy("sub_id", "feature")
+        .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
         .groupBy("sub_id")
-        .pivot("feature", list(range(len(columns))))
-        .agg(F.sum("value"))
-        .toDF("sub_id", *columns)
-        .fillna(0.0, subset=columns)
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("cells"))
+        .select("sub_id", _zero_filled(F.col("cells"), len(names)).alias("values"))
     )
-    for family, log_prefix in (logs or {}).items():
-        f = fam[family]
-        for c in [c for c in columns if names.get(c) == family]:
-            suffix = c[len(f.prefix):] if not f.fixed else ""
-            name = log_prefix + suffix
-            wide = wide.withColumn(name, log_scale(F.col(c)))
-            columns.append(name)
-    return FeatureTable(wide, columns)
+    table = FeatureTable(vectors, names)
+    for place, f in enumerate(families):
+        if f.name in (logs or {}):
+            block = [name for name in names if labelled.get(name) == place]
+            table = table.add([logs[f.name] + name[len(f.prefix):] for name in block], F.transform(table.block(block), log_scale))
+    return table
+
+
+def _zero_filled(cells: Column, size: int) -> Column:
+    """An array of ``size`` values from ``(feature, value)`` structs in the order of the features, with zeros between them."""
+
+    def with_zeros_before(cell: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(cells, i - 1)["feature"], F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(0.0), cell["feature"] - before - 1), F.array(cell["value"]))
+
+    zeros_after = F.array_repeat(F.lit(0.0), F.lit(size - 1) - F.element_at(cells, -1)["feature"])
+    return F.concat(F.flatten(F.transform(cells, with_zeros_before)), zeros_after)
 
 
 def _check_case_collisions(columns: list[str]) -> None:
@@ -210,9 +246,8 @@ def registration_features(pv: DataFrame) -> FeatureTable:
         families,
         logs={"month": "reg_log_"},
     )
-    wide = table.wide.withColumn("reg_log_inactive", log_scale(F.col("reg_amount_inactive")))
-    wide = wide.withColumn("reg_log_active", log_scale(F.col("reg_amount_active")))
-    return FeatureTable(wide, table.features + ["reg_log_inactive", "reg_log_active"])
+    split = [log_scale(table.value(f"reg_amount_{kind}")) for kind in ("inactive", "active")]
+    return table.add(["reg_log_inactive", "reg_log_active"], F.array(*split))
 
 
 # ---------------------------------------------------------------------------- top-ups
@@ -243,15 +278,10 @@ def topup_features(topup_raw: DataFrame, as_of: dt.date = AS_OF, keep_all: bool
     table = build_table(ev, cells, families, logs={"month": "topup_log_"})
     if keep_all:
         return table
-    centers = [c for c in table.features if c.startswith("topup_center_")]
-    sales = [c for c in table.features if c.startswith("topup_sale_")]
-    wide = table.wide.where(_any_positive(centers) & _any_positive(sales))
-    return FeatureTable(wide, table.features)
-
-
-def _any_positive(cols: list[str]) -> Column:
-    # One flat expression, however many columns there are.
-    return F.greatest(F.lit(0.0), F.lit(0.0), *cols) > 0
+    for family in (centers, sales):
+        counts = table.block([f for f in table.features if f.startswith(family.prefix)])
+        table = FeatureTable(table.vectors.where(F.exists(counts, lambda count: count > 0)), table.features)
+    return table
 
 
 # ---------------------------------------------------------------------------- calls

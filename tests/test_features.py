@@ -108,3 +108,26 @@ def test_upsert_job_twice_changes_nothing(spark, data_dir):
     first = sorted(map(tuple, jobs.incremental_profile_upsert(spark, folder).collect()))
     second = sorted(map(tuple, jobs.incremental_profile_upsert(spark, folder).collect()))
     assert first == second
+
+
+def test_as_many_features_as_topups(spark):
+    """21,000 top-ups by 300 subscribers, each with a sale code of its own."""
+    rows = spark.range(21_000).selectExpr(
+        "'T122022' AS period", "concat('S', id % 300) AS sub_id_hashed", "'05-DEC-22' AS refill_datetime", "'1000' AS refill_amount",
+        "'TT2' AS cen_code", "string(id + 1) AS sale_info",
+    )
+    table = features.topup_features(rows)
+    assert len(table.features) == 21_000 + 4
+    long = table.long().groupBy("sub_id").agg({"value": "count"}).collect()
+    assert len(long) == 300 and {r[1] for r in long} == {21_004}
+    kept = table.long().where("feature LIKE 'topup_sale_%' AND value > 0")
+    assert kept.count() == 21_000 and kept.where("value = 1 AND (substr(feature, 12) - 1) % 300 = substr(sub_id, 2)").count() == 21_000
+
+
+def test_stored_features_keep_their_names(spark, tmp_path):
+    raw = spark.createDataFrame(CALLS, ", ".join(f"{c} string" for c in CALL_COLS))
+    table = features.call_features(raw)
+    table.described.write.parquet(f"{tmp_path}/calls")
+    stored = features.FeatureTable.of_stored(spark.read.parquet(f"{tmp_path}/calls"))
+    assert sorted(map(tuple, stored.long().collect())) == sorted(map(tuple, table.long().collect()))
+    assert stored.wide.columns == ["sub_id", *table.features]
