@@ -14,16 +14,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobilytics.operators import activity as act
-from mobilytics.operators import approx, features, ingest, packages, quality, revenue
-from mobilytics.plans.feeds import FEEDS, consolidate
+from mobilytics.operators import approx, features, holdings, ingest, packages, quality, revenue, services, strength
+from mobilytics.plans.feeds import FEEDS, consolidate, events
 from mobilytics.plans.lineage import materialize
 from mobilytics.functions.columns import prefix_columns, prune_columns
-from mobilytics.sources.drops import read_csv_dimension, read_csv_drop, read_feed, read_table
+from mobilytics.sources.drops import read_csv_dimension, read_csv_feed, read_feed, read_table
 from mobilytics.sources.tables import (
     Layout,
     publish,
@@ -98,12 +99,17 @@ def consolidate_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     return _consolidate(spark, folder, "cancel")[1]
 
 
-def consolidate_csv_drops(spark: SparkSession, folder: str, name: str, paths: list[str]) -> DataFrame:
-    """One feed's drops, delivered as a headered CSV file or folder each, as one table.
+def consolidate_csv_drops(spark: SparkSession, folder: str, deliveries: dict[str, list[str]]) -> DataFrame:
+    """Feeds delivered as headered CSV, one file or folder for each drop, as one table per feed.
 
-    ``folder`` only names the place of the results, as for the other jobs.
+    ``deliveries`` has the paths of each feed. ``folder`` only names the place of the results, as for the
+    other jobs. Returns the rows of all feeds in their common columns.
     """
-    return _consolidate(spark, folder, name, read_csv_drop(spark, *paths))[1]
+    tables = []
+    for name, paths in deliveries.items():
+        stored = _consolidate(spark, folder, name, read_csv_feed(spark, name, paths))[1]
+        tables.append(ingest.common_rows(stored, FEEDS[name]))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def monthly_drop_consolidation(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,8 +209,11 @@ def combined_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def publish_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish combined spend at its layered path; return the catalog record added."""
+def publish_table(spark: SparkSession, folder: str, producer: str | None = None) -> DataFrame:
+    """Publish combined spend at its layered path; return the catalog record added.
+
+    ``producer`` is the id of the run that publishes; without one, the id of the Spark application.
+    """
     result = revenue.combined_monthly_spend(drops(spark, folder))
     record = publish(
         result,
@@ -212,7 +221,7 @@ def publish_table(spark: SparkSession, folder: str) -> DataFrame:
         PROJECT,
         "silver",
         "combined_spend",
-        producer=f"publish_table-{uuid.uuid4().hex[:8]}",
+        producer=producer or spark.sparkContext.applicationId,
     )
     reopen(spark, record.first())
     return record.select("id", "project", "layer", "name", "path", "producer", "fields")
@@ -278,6 +287,16 @@ def province_call_summary(spark, folder):
     return revenue.province_call_summary(drops(spark, folder))
 
 
+def topup_spend_balance(spark, folder):
+    """Money topped up against money spent per subscriber and month, with a running balance."""
+    return revenue.topup_spend_balance(drops(spark, folder))
+
+
+def service_revenue(spark, folder):
+    """Calls, callers and credit per voice service and month, with damaged service names restored."""
+    return services.service_revenue(read_feed(spark, folder, "call"))
+
+
 def feature_drift_report(spark, folder):
     """November versus December subscribers and mean amount per feed."""
     return revenue.feature_drift_report(drops(spark, folder))
@@ -369,10 +388,26 @@ def package_validity(spark, folder):
 
 def csv_package_validity(spark, folder, catalog_path):
     """Registrations with their terms from a package catalog kept as a headered CSV file."""
-    catalog = read_csv_dimension(spark, catalog_path)
+    catalog = read_csv_dimension(spark, catalog_path, text_columns=("package_code",))
     return packages.package_validity(read_feed(spark, folder, "reg"), catalog, AS_OF)
 
 
+def package_price_check(spark, folder, catalog_path):
+    """Charges of registrations against the list prices of a package catalog kept as a headered CSV file."""
+    catalog = read_csv_dimension(spark, catalog_path, text_columns=("package_code",))
+    return holdings.package_price_check(read_feed(spark, folder, "reg"), catalog)
+
+
+def package_lifetimes(spark, folder):
+    """How long subscribers keep each package before they cancel it."""
+    return holdings.package_lifetimes(read_feed(spark, folder, "reg"), read_feed(spark, folder, "cancel"))
+
+
+def package_cross_sell(spark, folder):
+    """Packages that the same subscribers hold, and how much more often than by chance."""
+    return holdings.package_cross_sell(read_feed(spark, folder, "reg"))
+
+
 def package_renewals(spark, folder):
     """Renewal counts and rates per package code."""
     return packages.package_renewals(read_feed(spark, folder, "reg"), _catalog(spark, folder))
@@ -598,6 +633,31 @@ def feature_store_export(spark, folder, denylist: list[str] | None = None):
     return _long(read_back(spark, path))
 
 
+#: Call features that models gain nothing from, as category and raw value.
+WEAK_CALL_VALUES = (
+    ("province", None), ("province", "1"), ("sub_item", None), ("bus_type", None), ("bus_type", "GOV"), ("sub_type", None),
+    ("item", "3"), ("item", "4"), ("item", "8"), ("item", "12"), ("item", "13"), ("vas", None), ("vas", "0.0"),
+)
+
+
+def pruned_profile(spark, folder, denylist=WEAK_CALL_VALUES):
+    """Write the profile without the call features of ``denylist``, sorted by subscriber, and return it unpivoted.
+
+    Each entry is a category and a raw value; values that share a label share the feature. Unknown ones are ignored.
+    """
+    path = layout(spark, folder).new_run(PROJECT, "features", "pruned_profile")
+    profile = prune_columns(_profile(spark, folder), features.call_feature_names(denylist))
+    write_table(profile, path, order_by=["sub_id"])
+    return _long(read_back(spark, path))
+
+
+def churn_feature_strength(spark, folder):
+    """How well each profile feature alone tells January's cancelling subscribers from the others."""
+    dated = events(read_feed(spark, folder, "cancel"), FEEDS["cancel"])
+    cancelled = dated.where(F.col("sub_id").isNotNull() & F.col("event_date").between(dt.date(2023, 1, 1), dt.date(2023, 1, 31)))
+    return strength.feature_strength(_profile(spark, folder), cancelled)
+
+
 def subscriber_sample(spark, folder):
     """A reproducible 1% sample of subscribers with their profile rows."""
     return _long(features.sample_subscribers(_profile(spark, folder)))

@@ -23,6 +23,7 @@ subscriber and feature.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -48,6 +49,7 @@ OTHER_MOBILE_SERVICES = ("Gọi di động mạng Sao Mai", "Gọi di động m
 
 # Activity age used when a subscriber has no usable recency.
 DEFAULT_ACTIVITY_AGE = 60
+ACTIVITY_AGES = ("last_active", "days_since_activity")
 
 
 @dataclass(frozen=True)
@@ -125,10 +127,14 @@ class FeatureTable:
         return F.slice("values", self.features.index(names[0]) + 1, len(names)) if names else F.array().cast("array<double>")
 
 
+def feature_at(features: list[str], place: str) -> Column:
+    """The name of the feature at a place, as one constant however many there are; names hold no white space."""
+    return F.get(F.split(F.lit("\n".join(features)), "\n", -1), F.col(place))
+
+
 def _unpivot(vectors: DataFrame, features: list[str]) -> DataFrame:
-    names = F.split(F.lit("\n".join(features)), "\n", -1)  # a single constant; names hold no white space
     cells = vectors.select("sub_id", F.posexplode("values").alias("place", "value"))
-    return cells.select("sub_id", F.get(names, F.col("place")).alias("feature"), "value")
+    return cells.select("sub_id", feature_at(features, "place").alias("feature"), "value")
 
 
 def unpivot_features(wide: DataFrame, features: list[str]) -> DataFrame:
@@ -421,6 +427,11 @@ def subscriber_profile(tables: dict[str, DataFrame]) -> DataFrame:
     ).withColumn("days_since_activity", days_since_activity_expr(call_last, data_last).cast("double"))
 
 
+def call_feature_names(denylist: Iterable[tuple[str, str | None]]) -> list[str]:
+    """The call features of raw values, each given as ``(category, value)``, such as ``("vas", "0.0")`` for ``call_vas_00``."""
+    return [f"call_{category}_{label_text(value)}" for category, value in denylist]
+
+
 def profile_columns(profile: DataFrame) -> list[str]:
     return [c for c in profile.columns if c != "sub_id"]
 
@@ -699,3 +710,7 @@ SELECT s.sub_id, n.feature, COALESCE(x.value, 0)::DOUBLE AS value FROM new_subs
   LEFT JOIN new x ON x.sub_id = s.sub_id AND x.feature = n.feature
 UNION ALL SELECT s.sub_id, n.feature, COALESCE(x.value, 0)::DOUBLE FROM old_only s CROSS JOIN names n
   LEFT JOIN old x ON x.sub_id = s.sub_id AND x.feature = n.feature"""
+
+PRUNED_PROFILE_SQL = f"""SELECT * FROM ({SUBSCRIBER_ENRICHMENT_SQL}) WHERE feature NOT IN (
+  'call_province_null', 'call_province_1', 'call_sub_item_null', 'call_bus_type_null', 'call_bus_type_gov', 'call_sub_type_null',
+  'call_item_3', 'call_item_4', 'call_item_8', 'call_item_12', 'call_item_13', 'call_vas_null', 'call_vas_00')"""

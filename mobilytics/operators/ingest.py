@@ -225,6 +225,15 @@ __all__ = [
 ]
 
 
+
+def common_rows(consolidated: DataFrame, f: Feed) -> DataFrame:
+    """The rows of a consolidated feed in the shape that all feeds share; other columns as a list of texts."""
+    rest = [F.col(c) for c in f.columns if c not in ("period", f.key_col, f.date_col)]
+    return consolidated.select(
+        F.lit(f.table).alias("feed"), "period", F.col(f.key_col).alias("sub_id"), F.col(f.date_col).alias("event_date"), F.array(*rest).alias("other_values")
+    )
+
+
 # ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw drops stating what consolidation returns (used by tests).
 
@@ -327,3 +336,12 @@ SELECT r.spec_id, r.table_name, r.position::INTEGER AS position, r.field, r.spar
   EXISTS (SELECT 1 FROM present p WHERE p.table_name = r.table_name AND p.column_name = r.field) AS present,
   COALESCE(c.non_null_in, 0)::BIGINT AS non_null_in, COALESCE(c.non_null_out, 0)::BIGINT AS non_null_out
 FROM r LEFT JOIN c USING (spec_id, position)"""
+
+CSV_DROP_CONSOLIDATION_SQL = f"""SELECT 'reg_drops' AS feed, period, sub_id_hashed AS sub_id, {drop_date('reg_datetime')} AS event_date,
+  [code, charge_price, reg_code] AS other_values FROM reg_drops
+UNION ALL SELECT 'topup_drops', period, sub_id_hashed, {drop_date('refill_datetime')}, [refill_amount, cen_code, sale_info] FROM topup_drops
+UNION ALL SELECT 'call_drops', period, sub_id, {drop_date('issue_date')},
+  [credit, total_credit, province_id, sub_item_id, bus_type, sub_type, profile, name, item_id, tlpc_ttvas] FROM call_drops
+UNION ALL SELECT 'data_drops', period, CASE WHEN period = 'T012023' THEN id_hashed ELSE sub_id_hashed END,
+  {drop_date('issue_date', "period = 'T112022'")}, [doanhthu, data] FROM data_drops
+UNION ALL SELECT 'cancel_drops', period, sub_id_hashed, {drop_date('cancel_datetime')}, [code, cancel_code, is_auto] FROM cancel_drops"""

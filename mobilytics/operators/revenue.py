@@ -372,6 +372,16 @@ __all__ = [
 ]
 
 
+def topup_spend_balance(drops: dict[str, DataFrame]) -> DataFrame:
+    """Per subscriber and month: money topped up, money spent, and the running difference."""
+    amount, topup = F.coalesce("amount", F.lit(0)).cast("long"), F.col("feed") == "topup"
+    months = activity(drops, ACTIVITY_FEEDS).groupBy("sub_id", "month").agg(
+        F.sum(F.when(topup, amount).otherwise(0)).alias("topped_up"), F.sum(F.when(topup, 0).otherwise(amount)).alias("spent")
+    )
+    so_far = Window.partitionBy("sub_id").orderBy("month")  # a subscriber has no more rows than there are months
+    return months.withColumn("balance", F.sum(F.col("topped_up") - F.col("spent")).over(so_far))
+
+
 # ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw drop tables that state what each report returns; the tests
 # compare the Spark reports with them.
@@ -472,3 +482,9 @@ f AS (SELECT * FROM (VALUES ('reg'), ('topup'), ('call'), ('data')) t(feed))
 SELECT f.feed, COALESCE(subs_nov, 0)::BIGINT AS subs_nov, COALESCE(subs_dec, 0)::BIGINT AS subs_dec,
   mean_nov::DOUBLE AS mean_nov, mean_dec::DOUBLE AS mean_dec,
   CASE WHEN mean_nov <> 0 THEN mean_dec / mean_nov - 1 END AS change FROM f LEFT JOIN g USING (feed)"""
+
+TOPUP_SPEND_BALANCE_SQL = f"""WITH {EVENTS_SQL},
+m AS (SELECT sub_id, month, COALESCE(SUM(amount) FILTER (WHERE feed = 'topup'), 0)::BIGINT AS topped_up,
+  COALESCE(SUM(amount) FILTER (WHERE feed <> 'topup'), 0)::BIGINT AS spent
+  FROM all_ev WHERE feed <> 'cancel' AND sub_id IS NOT NULL AND month IS NOT NULL GROUP BY sub_id, month)
+SELECT sub_id, month, topped_up, spent, (SUM(topped_up - spent) OVER (PARTITION BY sub_id ORDER BY month))::BIGINT AS balance FROM m"""

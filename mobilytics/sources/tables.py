@@ -136,23 +136,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+#: What :func:`write_csv` writes comes back unchanged with these options. The writer quotes empty strings
+#: and leaves nulls unquoted; a null marker that never occurs keeps the two apart on the way back.
+CSV_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "nullValue": "\u0000",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder written by :func:`write_csv` with a known schema.
 
-    The writer quotes empty strings and leaves nulls unquoted; a null marker that never occurs
-    keeps the two apart on the way back. As values may hold line breaks, a file is read by one
-    task; the folder's files are read in parallel.
+    As values may hold line breaks, a file is read by one task; the folder's files are read in parallel.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("lineSep", "\n")
-        .option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def write_documents(
