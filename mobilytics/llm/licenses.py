@@ -1,10 +1,13 @@
 """Licence texts inside documents, also with words changed, added or left out.
 
-An inverted index of the templates' runs of three words gives candidates. A changed short notice may
+An inverted index of fingerprints gives candidates. Fingerprints are runs of three words; those of long
+templates are winnowed, so that any four words in a row still share one. A changed short notice may
 share no such run, so short templates are found by single words: if a text may lack ``m`` of a template's
-words, it has one of any ``m + 1``, and the rarest are taken. Around each candidate, a sequence
-alignment within a band counts the words of the template that the document has in order, and finds
-where they stand.
+words, it has one of any ``m + 1``, and the rarest are taken.
+
+Words left out or added shift what follows, and over a long text the shifts add up. So the hits of
+a template are gathered as long as each is close to the one before, and a sequence alignment within the
+band of all their shifts counts the words of the template that the document has in order, and finds where they stand.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ class LicenseRules:
     #: Words in a fingerprint, and the most words of a template that is found by single words.
     words: int = 3
     short: int = 20
-    #: Words by which a match may drift from its candidate's alignment, besides a twentieth of the template.
+    #: From this many words on, of every two neighbouring fingerprints of a template one is kept.
+    winnowed: int = 200
+    #: Such a template is looked for where it has a fingerprint for every so many words. With a quarter of the words missing, about one in ten is left.
+    sparse: int = 40
+    #: Words by which a match may lie beside the shifts of its fingerprints, besides a twentieth of the template.
     band: int = 4
     #: Least share of a template's words.
     coverage: float = 0.75
@@ -46,29 +53,55 @@ def _words(texts: list[bytes]) -> tuple[TextBlock, np.ndarray, np.ndarray, np.nd
     return block, starts, ends, block.hashes(starts, ends), np.searchsorted(starts, np.append(block.starts, len(block.data)))
 
 
-def align(template: np.ndarray, words: np.ndarray, shift: int, band: int, least: float = 0) -> tuple[int, int, int]:
-    """Template words found in order in ``words`` near the alignment ``shift``, and the first and last place.
+def _common(template: list[int], words: list[int], low: int, high: int) -> tuple[int, int]:
+    """Length of the longest common subsequence of both, with word ``k`` of the template at ``k + low`` to ``k + high``, and where it ends at the earliest.
 
-    Where fewer than ``least`` can be found, the search ends early with none.
+    The places of ``words`` are the bits of long numbers. A zero in ``rest`` is a place up to which the subsequence is one longer.
     """
-    low, size = shift - band, len(template) + 2 * band
-    near = np.zeros(size, np.uint64)  # no word has this hash
-    begin, end = max(0, low), min(len(words), low + size)
-    if end - begin < least or np.isin(template, words[begin:end]).sum() < least:
-        return 0, -1, -1
-    near[begin - low : end - low] = words[begin:end]
-    one, width = 1 << 32, 2 * band + 1
-    best = np.zeros(size + 1, np.int64)  # for the template so far and the places before: matches, and in the low half the first
-    places = np.arange(size)
+    places = dict.fromkeys(template, 0)
+    for place, word in enumerate(words):
+        if word in places:
+            places[word] |= 1 << place
+    rest = full = (1 << len(words)) - 1
     for k, word in enumerate(template):
-        before, above = best[k : k + width], best[k + 1 : k + 1 + width]
-        found = np.where(before > 0, before, places[k : k + width]) + one
-        best[k + 1 : k + 1 + width] = np.maximum.accumulate(np.where(near[k : k + width] == word, np.maximum(above, found), above))
-    matches = int(best.max()) >> 32
+        if k + high >= 0 and places[word]:
+            found = rest & places[word] & ((1 << (k + high + 1)) - (1 << max(0, k + low)))
+            rest = ((rest + found) | (rest - found)) & full
+    return (rest ^ full).bit_count(), (rest ^ full).bit_length() - 1
+
+
+def align(template: list[int], words: list[int], hits: list[tuple[int, int]], beside: int, least: float = 0) -> tuple[int, int, int]:
+    """Template words found in order in ``words``, and the first and last place.
+
+    ``hits`` are places in both that belong together; the rest is looked for at their shifts, and up to ``beside``
+    words off. Where fewer than ``least`` can be found, the search ends early with none.
+    """
+    shifts = [place - at for place, at in hits]
+    low, high = min(shifts) - beside, max(shifts) + beside
+    (first, first_at), (last, last_at) = hits[0], hits[-1]
+    begin, end = max(0, first - first_at - 4), last + len(template) - last_at + 4
+    near = words[begin:end]
+    held = set(near)
+    if sum(word in held for word in template) < least:
+        return 0, -1, -1
+    matches, last = _common(template, near, low - begin, high - begin)
     if not matches:
         return 0, -1, -1
-    last = int(np.argmax(best >> 32 == matches))
-    return matches, low + int(best[last] % one), low + last - 1
+    turn = last - len(template) + 1  # seen from the end, shifts are these less the old ones
+    _, first = _common(template[::-1], near[last::-1], turn - high + begin, turn - low + begin)
+    return matches, begin + last - first, begin + last
+
+
+def _together(hits: list[tuple[int, int]], drift: int, least: float) -> list[list[tuple[int, int]]]:
+    """Hits in rows in which the shift of each is within ``drift`` of an earlier one's; rows of fewer than ``least`` go."""
+    rows: list[list[tuple[int, int]]] = []
+    for place, at in hits:
+        near = [row for row in rows if abs(row[-1][0] - row[-1][1] - place + at) <= drift]
+        if len(near) == 1:
+            near[0].append((place, at))
+        else:
+            rows = [row for row in rows if row not in near] + [sorted(hit for row in near for hit in row) + [(place, at)]]
+    return [row for row in rows if len(row) >= least]
 
 
 def _apart(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -106,7 +139,14 @@ def _indexes(parts: list[np.ndarray], rules: LicenseRules) -> tuple[_Index, _Ind
     single, runs = [], []
     for t, part in enumerate(parts):
         if len(part) > max(rules.short, rules.words):
-            runs += [(value, t, place) for place, value in enumerate(window_hashes(part, rules.words).tolist())]
+            marks = window_hashes(part, rules.words)
+            kept = np.ones(len(marks), bool)
+            if len(part) >= rules.winnowed:
+                less = marks[:-1] <= marks[1:]
+                kept = np.append(less, False) | np.append(False, ~less)
+                _, which, times = np.unique(marks, return_inverse=True, return_counts=True)
+                kept &= times[which] == 1  # one that stands at several places tells little about the shift
+            runs += [(int(marks[place]), t, int(place)) for place in np.flatnonzero(kept)]
         else:
             lacking = len(part) - ceil(rules.coverage * len(part))
             single += [(int(part[place]), t, place) for place in sorted(range(len(part)), key=lambda k: count[int(part[k])])[: lacking + 1]]
@@ -128,20 +168,23 @@ def license_matches(documents: DataFrame, templates: dict[str, str] | None = Non
         raise ValueError("a template needs words")
     single, runs = _indexes(parts, rules)
     drift = [len(p) // 20 for p in parts]
+    needed = [len(p) // rules.sparse if len(p) >= rules.winnowed else 1 for p in parts]
+    listed = [part.tolist() for part in parts]
 
     def run(texts: list[bytes], rest: pa.RecordBatch) -> pa.RecordBatch | None:
         block, starts, ends, words, bounds = _words(texts)
-        shifts: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
+        hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         for place, known in single.hits(words) + runs.hits(window_hashes(words, rules.words)):
             text = int(np.searchsorted(bounds, place, side="right")) - 1
             for t, at in known:
                 if bounds[text + 1] - bounds[text] >= rules.coverage * len(parts[t]):
-                    shifts[text, t].setdefault((place - at) // max(1, drift[t]), place - at)
+                    hits[text, t].append((place - int(bounds[text]), at))
         found = []
-        for (text, t), candidates in shifts.items():
+        for (text, t), places in hits.items():
             low, high = int(bounds[text]), int(bounds[text + 1])
             least = rules.coverage * len(parts[t])
-            aligned = [align(parts[t], words[low:high], shift - low, rules.band + drift[t], least) for shift in candidates.values()]
+            document = words[low:high].tolist()
+            aligned = [align(listed[t], document, row, rules.band + drift[t], least) for row in _together(places, drift[t], needed[t])]
             for first, last, matches in _apart([(first, last, matches) for matches, first, last in aligned if matches and matches >= least]):
                 found.append((text, names[t], matches / len(parts[t]), int(starts[low + first] - block.starts[text]), int(ends[low + last] - block.starts[text])))
         if not found:
