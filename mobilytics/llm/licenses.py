@@ -29,6 +29,9 @@ TEMPLATES = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(f
 _EDGE = SPACE.copy()
 _EDGE[list(b".,;:!?\"'()[]{}*#")] = True
 
+#: Other words between a word at the edge of a match and the next one by which it is no part of the match.
+LONELY = 16
+
 
 @dataclass(frozen=True)
 class LicenseRules:
@@ -56,6 +59,8 @@ def _words(texts: list[bytes]) -> tuple[TextBlock, np.ndarray, np.ndarray, np.nd
 def _common(template: list[int], words: list[int], low: int, high: int) -> tuple[int, int]:
     """Length of the longest common subsequence of both, with word ``k`` of the template at ``k + low`` to ``k + high``, and where it ends at the earliest.
 
+    Single words far behind the others don't count.
+
     The places of ``words`` are the bits of long numbers. A zero in ``rest`` is a place up to which the subsequence is one longer.
     """
     places = dict.fromkeys(template, 0)
@@ -67,7 +72,10 @@ def _common(template: list[int], words: list[int], low: int, high: int) -> tuple
         if k + high >= 0 and places[word]:
             found = rest & places[word] & ((1 << (k + high + 1)) - (1 << max(0, k + low)))
             rest = ((rest + found) | (rest - found)) & full
-    return (rest ^ full).bit_count(), (rest ^ full).bit_length() - 1
+    longer = rest ^ full
+    while (last := longer.bit_length() - 1) - (before := longer ^ (1 << max(last, 0))).bit_length() >= LONELY and before:
+        longer = before
+    return longer.bit_count(), last
 
 
 def align(template: list[int], words: list[int], hits: list[tuple[int, int]], beside: int, least: float = 0) -> tuple[int, int, int]:
@@ -88,7 +96,7 @@ def align(template: list[int], words: list[int], hits: list[tuple[int, int]], be
     if not matches:
         return 0, -1, -1
     turn = last - len(template) + 1  # seen from the end, shifts are these less the old ones
-    _, first = _common(template[::-1], near[last::-1], turn - high + begin, turn - low + begin)
+    matches, first = _common(template[::-1], near[last::-1], turn - high + begin, turn - low + begin)
     return matches, begin + last - first, begin + last
 
 

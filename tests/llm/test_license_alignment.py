@@ -21,10 +21,10 @@ def test_words_left_out_all_over_a_text(spark):
         for every in (20, 9, 5):
             left = [w for k, w in enumerate(words) if k % every != every - 1]
             expected[len(docs)] = (name, plain_common(words, left) / len(words), len(" ".join(left).encode()))
-            docs.append((len(docs), "Before it. " * 30 + " ".join(left) + " after it." * 30 + "\n" + " ".join(left)))  # twice
+            docs.append((len(docs), "Before it. " * 30 + " ".join(left) + " after it." * 150 + "\n" + " ".join(left)))  # twice
     found = license_matches(spark.createDataFrame(docs, "doc_id long, text string").repartition(8)).collect()
     for i, (name, coverage, size) in expected.items():
         rows = [r for r in found if (r.doc_id, r.license) == (i, name)]
-        assert len(rows) == 2, (name, coverage)
+        assert len(rows) == 2, (name, coverage, size, rows)
         for r in rows:
-            assert r.coverage == pytest.approx(coverage, abs=0.01) and r.end - r.start == pytest.approx(size, rel=0.02), name
+            assert r.coverage == pytest.approx(coverage, abs=0.01) and r.end - r.start == pytest.approx(size, rel=0.02), (name, size, rows, coverage)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mobilytics.llm.attention import AttentionModel
 from mobilytics.llm.decontamination import benchmark_leaks
@@ -216,7 +217,7 @@ def test_toxicity_on_held_out_texts(spark, nothing):
 
 
 def test_language_model(spark, documents):
-    settings = LanguageModelSettings(frequent_words=20, steps=5)
+    settings = LanguageModelSettings(frequent_words=20, rounds=2)
     rows = {r.doc_id: r for r in log_probabilities(documents, documents.doc_id != 8, tokenizer_path("word_bpe_49k.json"), settings=settings).collect()}
     words = {i: [*"".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "").split(), None] for i, t in TEXTS}
     counts = Counter(w for i, ws in words.items() if i not in (8, None) for w in ws)
@@ -226,6 +227,19 @@ def test_language_model(spark, documents):
         assert rows[i].base_score == pytest.approx(sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in ws))
 
 
+def test_language_model_learns_from_all_texts(spark, nothing):
+    """Made-up texts in which every other word tells the next one; with more of them, held-out texts become likelier."""
+    pairs = [w for w in VOCABULARY[:40]]
+    chain = lambda k: " ".join(f"{pairs[i]} {pairs[(7 * i + 3) % 40]}" for i in np.random.default_rng(k).integers(0, 40, 60))
+    rows = spark.createDataFrame([(k, chain(k)) for k in range(600)], "doc_id long, text string").repartition(4)
+    gains = []
+    for most in (60, 500):
+        found = log_probabilities(rows.where(f"doc_id < {most} OR doc_id >= 500"), F.col("doc_id") < most, tokenizer_path("word_bpe_49k.json")).where("doc_id >= 500").collect()
+        gains.append(sum(r.score - r.base_score for r in found) / sum(r.n_tokens for r in found))
+    assert gains[0] < gains[1] and gains[1] > 0.1, gains
+    assert log_probabilities(nothing, F.lit(True), tokenizer_path("word_bpe_49k.json")).count() == 0
+
+
 def test_attention_gradients():
     model = AttentionModel.new(9, 4, size=6)
     model.weights = {k: v.astype(float) for k, v in model.weights.items()}
