@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from mobilytics.llm.subwords import tokenizer_path, word_tokenizer
 from mobilytics.llm.text import small_batches, text_blocks, tidy
@@ -103,7 +104,7 @@ class Packer:
     def add(self, piece: Piece) -> Iterator[tuple[Piece, int, int]]:
         if len(piece.ids):
             self._put(piece)
-        while len(self.pool) >= POOL or self.held >= POOL * self.limits.tokens:
+        while self.held >= self.limits.tokens and (len(self.pool) >= POOL or self.held >= POOL * self.limits.tokens):
             yield from self._fill(self.limits.tokens)
 
     def finish(self) -> Iterator[tuple[Piece, int, int]]:
@@ -146,7 +147,7 @@ def pack_examples(examples: DataFrame, id_col: str, tokens_col: str, prompt_col:
     """
     limits = limits or SequenceLimits()
     prompt = F.coalesce(examples[prompt_col].cast("long"), F.lit(0)) if prompt_col else F.lit(0).cast("long")
-    id_type = _arrow_type(examples, id_col)
+    id_type = to_arrow_type(examples.schema[id_col].dataType)
     small_batches(examples.sparkSession)
     chosen = examples.select(examples[id_col].alias("id"), F.coalesce(examples[tokens_col].cast("array<long>"), F.array().cast("array<long>")).alias("tokens"), prompt.alias("prompt"))
 
@@ -162,18 +163,16 @@ def pack_examples(examples: DataFrame, id_col: str, tokens_col: str, prompt_col:
     return chosen.mapInArrow(tidy(run), f"`{id_col}` {examples.schema[id_col].dataType.simpleString()}, {PIECES}")
 
 
-def _arrow_type(df: DataFrame, column: str) -> pa.DataType:
-    return pa.string() if df.schema[column].dataType.simpleString() == "string" else pa.int64() if df.schema[column].dataType.simpleString() == "bigint" else pa.int32()
-
-
 def pack_texts(documents: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", limits: SequenceLimits | None = None) -> DataFrame:
     """Whole texts, tokenized and ended by ``end_id``, packed into sequences; all ids bear loss.
 
+    Unless ``limits`` says otherwise, a sequence may hold any number of texts.
+
     Rows are those of :func:`pack_examples`. A null or empty text is the end id alone. Repeated
     rows are packed again, other columns are ignored, and an empty table gives an empty result.
     """
-    limits = limits or SequenceLimits()
-    id_type = _arrow_type(documents, id_col)
+    limits = limits or SequenceLimits(segments=SequenceLimits.tokens)
+    id_type = to_arrow_type(documents.schema[id_col].dataType)
     small_batches(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -121,5 +121,6 @@ def repetition(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", ru
 
 def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
     """The repetition measures and the verdict for every document."""
-    found = repetition(spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.withColumnRenamed("repeat_words", "n_repeat_words")
+    found = repetition(spark.read.parquet(f"{folder}/documents.parquet")).withColumnRenamed("repeat_words", "n_repeat_words")
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*counts, *(c for c in found.columns if c not in counts))

@@ -240,6 +240,21 @@ def test_language_model_learns_from_all_texts(spark, nothing):
     assert log_probabilities(nothing, F.lit(True), tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
+def test_short_texts_leave_little_padding(spark):
+    texts = spark.range(20_000).selectExpr("cast(id AS decimal(20, 0)) AS doc_id", "'one two three four' AS text").repartition(3)
+    pieces = pack_texts(texts, tokenizer_path("word_bpe_49k.json"), 2)
+    sizes = [r.size for r in pieces.groupBy("sequence_id").agg(F.sum("length").alias("size")).collect()]
+    padded = sum(n if n & (n - 1) == 0 else 4096 for n in sizes)
+    assert sum(sizes) == 100_000 and max(sizes) <= 4096 and padded < 1.01 * sum(sizes)
+
+
+def test_repetition_columns(spark, tmp_path):
+    from mobilytics.llm.quality import repetition_report
+
+    spark.createDataFrame([(1, "a b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert repetition_report(spark, str(tmp_path)).columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+
+
 def test_attention_gradients():
     model = AttentionModel.new(9, 4, size=6)
     model.weights = {k: v.astype(float) for k, v in model.weights.items()}
@@ -259,8 +274,8 @@ def test_pipeline(spark, tmp_path):
     pytest.importorskip("corpus_pipeline")
     import corpus_pipeline
 
-    rows = [(i, t, "en", "s", len(t or "")) for i, t in TEXTS]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(i, t, "en", "s", len(t or ""), "clash") for i, t in TEXTS]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept_text string").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, prose(20, 4))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {3, 8, None}
 
