@@ -47,8 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     kept = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit("")))
-    cut = without_repeats(docs).where("octet_length(kept) > 0").select("row.*", text.alias("kept_text"))
-    return cut.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return without_repeats(docs).where("octet_length(kept) > 0").select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
