@@ -31,6 +31,8 @@ _EDGE[list(b".,;:!?\"'()[]{}*#")] = True
 
 #: Other words between a word at the edge of a match and the next one by which it is no part of the match.
 LONELY = 16
+#: Words before the first and behind the last fingerprint by which a match may be longer than its template.
+MARGIN = 12
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def align(template: list[int], words: list[int], hits: list[tuple[int, int]], be
     shifts = [place - at for place, at in hits]
     low, high = min(shifts) - beside, max(shifts) + beside
     (first, first_at), (last, last_at) = hits[0], hits[-1]
-    begin, end = max(0, first - first_at - 4), last + len(template) - last_at + 4
+    slack = min(beside, MARGIN)
+    begin, end = max(0, first - first_at - slack), last + len(template) - last_at + slack
     near = words[begin:end]
     held = set(near)
     if sum(word in held for word in template) < least:
