@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mobilytics.llm.storage import stored
+from mobilytics.llm.storage import Intermediates, stored
 from mobilytics.llm.suffixes import suffix_array
 from mobilytics.llm.text import BYTE_CODES, TextBlock, map_texts, span_hashes, tidy, window_hashes
 
@@ -156,13 +156,19 @@ def _grouped_by_string(pieces: DataFrame) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``(id, mark, start, end)`` of repeated strings in ``documents (id, mark, text)``; they may overlap."""
-    anchors = stored(_anchors(documents))
-    repeated = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))  # stored, so that Spark may split a hot anchor in the join
+    """``(id, mark, start, end)`` of repeated strings in ``documents (id, mark, text)``; they may overlap.
+
+    Only the result stays stored. Each intermediate table goes once the next ones are written, so that
+    the disk never holds those of all steps.
+    """
+    listed, compared = Intermediates(), Intermediates()
+    anchors = listed.stored(_anchors(documents))
+    repeated = listed.stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))  # stored, so that Spark may split a hot anchor in the join
     wanted = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = stored(_shared_pieces(documents.join(wanted, "id")))
+    pieces = compared.stored(_shared_pieces(documents.join(wanted, "id")))
+    listed.remove()
 
-    earliest = stored(pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE, "size")).alias("first")))
+    earliest = compared.stored(pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE, "size")).alias("first")))
     copies = pieces.join(earliest, ["anchor", "content"]).where(F.struct(*PLACE) > F.struct(*(f"first.{c}" for c in PLACE)))
     copies = copies.select("id", "mark", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
 
@@ -172,8 +178,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("id", "mark", F.col("text").cast("binary").alias("raw"))
     parting = texts.join(places, ["id", "mark"]).select("id", "mark", "raw", F.explode("places").alias("place"))
     piece = F.substring("raw", F.col("place.at").cast("int") + 1, F.col("place.size").cast("int"))
-    parting = stored(parting.select("id", "mark", "place.at", "place.anchor", "place.contexts", piece.alias("piece")))
-    return copies.unionByName(_sorted_by_suffix(parting.where(F.col("contexts") <= MANY_PIECES))).unionByName(_grouped_by_string(parting.where(F.col("contexts") > MANY_PIECES)))
+    parting = compared.stored(parting.select("id", "mark", "place.at", "place.anchor", "place.contexts", piece.alias("piece")))
+    spans = stored(copies.unionByName(_sorted_by_suffix(parting.where(F.col("contexts") <= MANY_PIECES))).unionByName(_grouped_by_string(parting.where(F.col("contexts") > MANY_PIECES))))
+    compared.remove()
+    return spans
 
 
 _SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])

@@ -1,6 +1,7 @@
 """Each operator on small rows, odd ones included, against a plain version of what it computes."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from mobilytics.llm.near_duplicates import near_duplicates
 from mobilytics.llm.packing import SequenceLimits, pack_examples, pack_texts
 from mobilytics.llm.quality import measure, repetition
 from mobilytics.llm.repeated_passages import without_repeats
+from mobilytics.llm.storage import scratch_folder
 from mobilytics.llm.subwords import WordTokenizer, tokenizer_path
 from mobilytics.llm.suffixes import suffix_array
 from mobilytics.llm.token_files import document_lengths
@@ -92,6 +94,13 @@ def test_without_repeats(documents, nothing, many, monkeypatch):
     assert without_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_leave_one_table_behind(spark, documents):
+    folder = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(folder.glob("stored-*"))
+    without_repeats(documents).collect()
+    assert len(set(folder.glob("stored-*")) - before) == 1
+
+
 def test_benchmark_leaks(spark, documents, nothing):
     # Questions made up for the test.
     question = "Yesterday Anna bought 12 apples for 3 dollars each. How much did Anna pay for all of them?"
