@@ -17,7 +17,7 @@ from mobilytics.llm.near_duplicates import near_duplicates
 from mobilytics.llm.packing import pack_texts
 from mobilytics.llm.quality import repetition
 from mobilytics.llm.repeated_passages import without_repeats
-from mobilytics.llm.storage import stored
+from mobilytics.llm.storage import Intermediates, stored
 from mobilytics.llm.subwords import tokenizer_path
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -75,6 +75,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    before = Intermediates()
+    for _, stage in STAGES[:-1]:
+        kept = Intermediates()
+        docs = kept.stored(stage(spark, docs, sf_dir))
+        before.remove()  # the next stage reads only what this one kept
+        before = kept
+    pieces = stored(STAGES[-1][1](spark, docs, sf_dir))
+    before.remove()
+    return pieces
