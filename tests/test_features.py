@@ -2,8 +2,11 @@
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from mobilytics.functions.labels import label_text
 from mobilytics.operators import features
 
@@ -131,3 +134,21 @@ def test_stored_features_keep_their_names(spark, tmp_path):
     stored = features.FeatureTable.of_stored(spark.read.parquet(f"{tmp_path}/calls"))
     assert sorted(map(tuple, stored.long().collect())) == sorted(map(tuple, table.long().collect()))
     assert stored.wide.columns == ["sub_id", *table.features]
+
+
+def test_cells_move_together_and_tables_are_read_once(spark):
+    raw = spark.createDataFrame(CALLS, ", ".join(f"{c} string" for c in CALL_COLS))
+    table = features.call_features(raw)
+    plan = table.wide._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(sub_id[^\n]*\n[^\n]*ObjectHashAggregate[^\n]*partial_collect_list", plan)
+    profile = features.subscriber_profile({"call": table.wide, "again": table.wide.select("sub_id", F.lit(1.0).alias("other"))})
+    assert "Join FullOuter" in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_busy_subscribers_have_the_same_features(spark, monkeypatch):
+    raw = spark.createDataFrame(CALLS * 3, ", ".join(f"{c} string" for c in CALL_COLS))
+    found = []
+    for busiest in (1, 1000):
+        monkeypatch.setattr(features, "BUSIEST", busiest)
+        found.append(sorted(map(tuple, features.call_features(raw).long().collect())))
+    assert found[0] == found[1]
