@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobilytics.plans.feeds import FEEDS, activity, events
+from mobilytics.plans.lineage import materialize
 
 
 def _signed_log(c: Column) -> Column:
@@ -129,10 +130,11 @@ def spend_forecast(
 ) -> tuple[DataFrame, dict[str, float]]:
     """Predicted next-month call and data spend per subscriber, with held-out RMSE.
 
-    Models are fit on log-scaled values and predictions transformed back to money.
+    Models are fit on log-scaled values and predictions transformed back to money. The spend is stored
+    once, as training and scoring read it many times.
     """
     months = (*history, target)
-    spend = spend_history(drops, months).withColumn("held_out", held_out(F.col("sub_id")))
+    spend = materialize(spend_history(drops, months).withColumn("held_out", held_out(F.col("sub_id"))))
     values = [c for c in spend.columns if c not in ("sub_id", "held_out")]
     inputs = [c for c in values if not c.endswith(f"{target:%Y_%m}")]
     logged = spend.select("sub_id", "held_out", *[_signed_log(F.col(c)).alias(c) for c in values])

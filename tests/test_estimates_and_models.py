@@ -88,6 +88,7 @@ def test_churn_model_beats_chance_on_held_out(spark, folder):
 
 def test_forecast_beats_zero_on_held_out(spark, folder):
     predictions, rmse = models.spend_forecast(jobs.drops(spark, folder))
+    assert "FileScan" not in predictions._jdf.queryExecution().executedPlan().toString()  # the feeds are read once
     held = predictions.where("held_out").toPandas()
     for feed in ("call", "data"):
         actual = held[f"{feed}_2023_01"].astype(float)
