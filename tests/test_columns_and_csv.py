@@ -83,3 +83,12 @@ def test_partitioned_write_has_few_files(spark, scratch):
     stored = spark.read.parquet(path)
     assert stored.count() == 6000
     assert len(stored.inputFiles()) == 3
+
+
+def test_rows_read_by_period_are_written_where_they_are(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 2).selectExpr("id", "if(id < 50, 'T112022', 'T122022') AS period")
+    for gather, shuffled in ((True, True), (False, False)):
+        before = spark.sparkContext._jsc.sc().newShuffleId()
+        write_table(rows, f"{tmp_path}/{gather}", partition_by=["period"], gather=gather)
+        assert (spark.sparkContext._jsc.sc().newShuffleId() - before > 1) == shuffled
+        assert spark.read.parquet(f"{tmp_path}/{gather}").count() == 100
