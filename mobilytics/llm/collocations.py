@@ -5,9 +5,10 @@ stripes of their texts; equal prefixes are then merged word by word. One set of
 the scores need: an entry is the count of a phrase and the total of each longer phrase's first part, and the
 greatest entry tells whether a longer phrase takes its place.
 
-A phrase is no more frequent than its parts. So the texts are read three times: for words, for stripes of
-frequent words, and for stripes of longer prefixes that hold frequent pairs only. Tasks know the frequent ones from
-a bitmap of bounded size; it may let others pass, which costs time but changes no count, as all counts are complete.
+A phrase is no more frequent than its parts. So the texts are read once for each length, and a phrase is only counted
+where both parts that are one word shorter are frequent. A reading makes no more entries than the texts have words. Tasks
+know the frequent ones from a bitmap of bounded size; it may let others pass, which costs time but changes no count, as all
+counts are complete.
 Words and phrases are told apart by 64-bit hashes until the frequent ones get their text back.
 
 The stripe of a very common prefix is dealt over tasks by its next words.
@@ -139,58 +140,62 @@ class Frequent:
         return self.common[np.searchsorted(self.common, hashes) % len(self.common)] == hashes if len(self.common) else np.zeros(len(hashes), bool)
 
 
-def _stripes(prefix: np.ndarray, part: np.ndarray, following: np.ndarray) -> pa.RecordBatch:
-    """Counters of the words that follow each prefix, one row for each prefix and part."""
+def _added(prefix: np.ndarray, following: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries in order, with the counts of equal ones added."""
     order = np.lexsort((following, prefix))
-    prefix, part, following = prefix[order], part[order], following[order]
-    new_prefix = np.append(True, prefix[1:] != prefix[:-1])
-    entries = np.flatnonzero(new_prefix | np.append(True, following[1:] != following[:-1]))
-    counts = np.diff(np.append(entries, len(prefix)))
+    prefix, following = prefix[order], following[order]
+    first = np.flatnonzero(np.append(True, (prefix[1:] != prefix[:-1]) | (following[1:] != following[:-1])))
+    return prefix[first], following[first], np.add.reduceat(counts[order], first)
+
+
+def _stripes(prefix: np.ndarray, following: np.ndarray, counts: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
+    """Counters of the words that follow each prefix, one row for each prefix, or several for ``common`` ones.
+
+    The entries are different ones and ordered by prefix.
+    """
+    part = np.where(common, following % np.uint64(PARTS), 0).astype(np.int32)
     if part.any():  # within a prefix, the parts together
-        again = np.lexsort((part[entries], np.cumsum(new_prefix)[entries]))
-        entries, counts = entries[again], counts[again]
-    prefix, part, following = prefix[entries], part[entries], following[entries]
+        order = np.lexsort((part, np.cumsum(np.append(False, prefix[1:] != prefix[:-1]))))
+        prefix, part, following, counts = prefix[order], part[order], following[order], counts[order]
     first = np.flatnonzero(np.append(True, (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))
     bounds = np.append(first, len(prefix)).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (following.view(np.int64), counts.astype(np.int32)))
+    lists = (pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (following.view(np.int64), counts))
     return pa.RecordBatch.from_arrays([pa.array(prefix[first].view(np.int64)), pa.array(part[first]), *lists], ["prefix", "part", "following", "counts"])
 
 
-def count_following(texts: DataFrame, frequent: Frequent, known: int, longest: int, least: int) -> DataFrame:
-    """prefix, following and count of the phrases of more than ``known`` and up to ``longest`` words that occur ``least`` times.
+def count_following(texts: DataFrame, frequent: Frequent, known: int, least: int) -> DataFrame:
+    """prefix, following and count of the phrases of ``known`` words and one more that occur ``least`` times.
 
-    ``frequent`` has the frequent phrases of ``known`` words. Only phrases made of those are counted.
+    ``frequent`` has the frequent phrases of ``known`` words. Only phrases that begin and end with one are counted.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def places(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Prefix, part of its stripe and next word at every place of a phrase, one length after the other."""
-        frequent, hashes, joined = shared.value, words.hashes, words.joined
-        prefix, whole = hashes.copy(), np.ones(len(hashes), bool)
+    def places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Prefix and next word at every place of a phrase, each counted once."""
+        hashes, joined = words.hashes, words.joined
+        prefix, whole = hashes, np.ones(len(hashes), bool)
         for size in range(2, known + 1):
             prefix, whole = _join(prefix[:-1], hashes[size - 1 :]), whole[:-1] & joined[size - 2 :]
-        whole &= frequent.may_hold(prefix)
-        common = frequent.common_ones(prefix)
-        at = np.flatnonzero(whole)
-        for size in range(known + 1, longest + 1):
-            at = at[at < len(hashes) - size + 1]
-            at = at[whole[at + size - known] & joined[at + size - 2]]
-            following = hashes[at + size - 1]
-            yield prefix[at], np.where(common[at], following % np.uint64(PARTS), 0).astype(np.int32), following
-            prefix[at] = _join(prefix[at], following)
+        whole &= shared.value.may_hold(prefix)
+        at = np.flatnonzero(whole[:-1] & whole[1:] & joined[known - 1 :])
+        return prefix[at], hashes[at + known], np.ones(len(at), np.int64)
 
     def count(blocks: Iterator[tuple[Words, pa.Array]]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, new = [], 0
         for words, _ in blocks:
-            held.extend(places(words) if len(words.hashes) >= known else ())
-            size += sum(len(x[0]) for x in held[known - longest :])
-            if size > HELD:
-                yield _stripes(*map(np.concatenate, zip(*held)))
-                held, size = [], 0
-        if size:
-            yield _stripes(*map(np.concatenate, zip(*held)))
-
-    stripes = _over_texts(texts, "prefix long, part int, following array<long>, counts array<int>", count)
+            if len(words.hashes) > known:
+                held.append(places(words))
+                new += len(held[-1][0])
+            if new > HELD:
+                held, new = [_added(*map(np.concatenate, zip(*held)))], 0
+                if len(held[0][0]) > HELD:  # equal entries stay together as long as they fit
+                    yield _stripes(*held[0], shared.value.common_ones(held[0][0]))
+                    held = []
+        if sum(len(x[0]) for x in held):
+            entries = _added(*map(np.concatenate, zip(*held)))
+            yield _stripes(*entries, shared.value.common_ones(entries[0]))
+
+    stripes = _over_texts(texts, "prefix long, part int, following array<long>, counts array<long>", count)
     return merge_stripes(stripes, least)
 
 
@@ -243,11 +248,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     none = F.array().cast("array<long>")
     words = counted.where(F.col("count") >= settings.least).select("lang", F.col("word").alias("phrase"), "hash", "count", none.alias("lefts"), none.alias("rights"))
 
-    pairs = stored(count_following(texts, Frequent(words, total), 1, 2, settings.least))
-    longer = stored(count_following(texts, Frequent(pairs, total), 2, settings.longest, settings.least)) if settings.longest > 2 else pairs
     levels = [words]
-    for size in range(2, settings.longest + 1):
-        levels.append(stored(_grown(pairs if size == 2 else longer, levels[-1], words)))
+    for known in range(1, settings.longest):
+        stripes = stored(count_following(texts, Frequent(levels[-1], total), known, settings.least))
+        levels.append(stored(_grown(stripes, levels[-1], words)))
     phrases = levels[1]
     for level in levels[2:]:
         phrases = phrases.unionByName(level)

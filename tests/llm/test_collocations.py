@@ -68,3 +68,19 @@ def test_products_beyond_64_bits(spark):
 def test_no_texts(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     assert document_collocations(spark, str(tmp_path)).collect() == []
+
+
+def test_phrases_of_rare_parts_are_not_counted(spark, monkeypatch):
+    """Chains of frequent pairs that hardly ever meet make no stripes of longer phrases; equal stripes of a task are one row."""
+    from mobilytics.llm import collocations as module
+
+    made = []
+    merge = module.merge_stripes
+    monkeypatch.setattr(module, "merge_stripes", lambda stripes, least: made.append(stripes.count()) or merge(stripes, least))
+    monkeypatch.setattr(module, "HELD", 1 << 12)
+    chance = random.Random(4)
+    rows = [(i, " ".join(str(chance.randrange(12)) for _ in range(400)), "en") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    found = collocations(docs, settings=PhraseSettings(least=200))
+    assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 200)
+    assert made == [12**2, 12**3, 0, 0]  # no three words occur 200 times; the stripe of a common prefix is dealt by its next words
