@@ -249,6 +249,23 @@ def test_language_model_learns_from_all_texts(spark, nothing):
     assert log_probabilities(nothing, F.lit(True), tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
+def test_language_model_trains_on_every_token(spark, monkeypatch):
+    """Made-up texts, more than a task goes over twice."""
+    from mobilytics.llm import language_model as module
+
+    seen = spark.sparkContext.accumulator(0)
+
+    class Watched(module.Training):
+        def learn(self, blocks, first, classes, counted, batch):
+            seen.add(int(counted.sum()))
+            super().learn(blocks, first, classes, counted, batch)
+
+    monkeypatch.setattr(module, "Training", Watched)
+    texts = spark.range(3000).selectExpr("id AS doc_id", "concat(id, repeat(' one two three', 20)) AS text").coalesce(2)
+    found = log_probabilities(texts, F.lit(True), tokenizer_path("word_bpe_49k.json"), settings=LanguageModelSettings(first_blocks=0))
+    assert found.count() == 3000 and seen.value == 3000 * 62
+
+
 def test_short_texts_leave_little_padding(spark):
     texts = spark.range(20_000).selectExpr("cast(id AS decimal(20, 0)) AS doc_id", "'one two three four' AS text").repartition(3)
     pieces = pack_texts(texts, tokenizer_path("word_bpe_49k.json"), 2)
