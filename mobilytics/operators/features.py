profile_document_export: keep an event's feature cells in one row

Symptom: building the feature tables spilled, both before the shuffle by subscriber and after it.
Evidence: on ten times the rows of sf0.1 (local[6], 1.4 GB heap, Spark's event log) the query spilled 2,839 MB from memory (219 MB on disk). Every event became up to 11 rows, each with its own subscriber id, and after the shuffle two more groupings held all of them again.
Fix: number the cells by broadcast joins, collect them by event, and sum them inside the subscriber's row. Fixed features are ordinary aggregates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2575 -> 2655 s, shuffle 2.49 -> 1.70 GB, spill 1.31 -> 0.00 GB, read 4.27 -> 4.20 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1011 -> 336 MB; at 6 GB of input CPU 15090 -> 11854 s, shuffle 15.65 -> 10.73 GB, spill 10.90 -> 5.11 GB, read 25.62 -> 25.22 GB, longest task 100 -> 98 s, peak JVM execution memory of a task 747 -> 336 MB; with hot keys, at 1 GB of input CPU 2594 -> 2644 s, shuffle 2.26 -> 1.60 GB, spill 0.69 -> 0.00 GB, read 4.03 -> 3.96 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 1013 -> 336 MB.

@@ -8,11 +8,13 @@ the column inside the group.  A feed is turned into cells by one projection and
 1. finds the distinct ``(family, raw)`` pairs, labels them on the executors, and collects only
    that vocabulary, which fixes the wide table's columns;
 2. replaces each pair by the number of its feature, and brings each subscriber's cells together in
-   one shuffle that carries an id once per task instead of once per cell, as ids take the most room;
-3. writes their values into one array, zeros included; values that share a label merge there.
+   one shuffle. All cells of an event stay in one row, as an id beside every single cell would take
+   the most room in memory and in the shuffle;
+3. sums a subscriber's cells by feature within its row, into one array, zeros included; values that
+   share a label merge there. So a task holds the rows of the shuffle once, and no further groups.
 
-The busiest subscribers, who may hold a tenth of all rows, are reduced to one cell per feature before
-they join the others. So no subscriber's rows pile up in a task. A table holds
+The cells of the busiest subscribers, who may hold a tenth of all rows, are reduced to one for each feature
+before they join the others. So no subscriber's rows pile up in a task. A table holds
 all features of a subscriber in one array, so the work follows the number of values: tens of
 thousands of features need no more expressions than ten. The names travel in the metadata of
 the array column. ``wide`` has a column for each feature instead, and ``long`` a row for each
@@ -88,6 +90,32 @@ def _explode_cells(df: DataFrame, cells: list[tuple], families: list[Family]) ->
     return exploded.where(F.col("family").isNotNull())
 
 
+def _number_cells(df: DataFrame, cells: list[tuple], numbers: list[tuple[Family, str | None, int]]) -> DataFrame:
+    """One row for each input row: ``sub_id``, the value of each fixed family, and all other cells in ``cells``.
+
+    ``cells`` has two arrays, as they take half the room of one with pairs: ``features``, null for a cell that
+    does not exist, and ``amounts``. ``numbers`` has the feature of every raw value of a family; each family
+    finds its own by a broadcast join, so no row is repeated for its cells.
+    """
+    rows, fixed, features, amounts = df, [], [], []
+    for k, (family, raw, value, when) in enumerate(cells):
+        value = value.cast("double")
+        if family.fixed:
+            fixed.append((value if when is None else F.when(when, value)).alias(family.prefix))
+            continue
+        known = df.sparkSession.createDataFrame([(r, n) for f, r, n in numbers if f == family], f"_raw_{k} string, _feature_{k} int")
+        rows = rows.join(F.broadcast(known.coalesce(1)), raw.cast("string").eqNullSafe(F.col(f"_raw_{k}")), "left")
+        features.append(F.col(f"_feature_{k}") if when is None else F.when(when, F.col(f"_feature_{k}")))
+        amounts.append(value)
+    return rows.select("sub_id", *fixed, F.struct(F.array(*features).alias("features"), F.array(*amounts).alias("amounts")).alias("cells"))
+
+
+def _pairs(cells: Column) -> Column:
+    """The cells of one row that exist, as an array of ``(feature, value)``."""
+    pairs = F.arrays_zip(cells["features"], cells["amounts"]).cast("array<struct<feature:int,value:double>>")
+    return F.filter(pairs, lambda pair: pair["feature"].isNotNull())
+
+
 @dataclass
 class FeatureTable:
     """Feature values per subscriber: rows ``(sub_id, values)`` and the names of the values.
@@ -165,29 +193,28 @@ def build_table(
     _check_case_collisions(names)
 
     number = {name: k for k, name in enumerate(names)}
-    mapping = events.sparkSession.createDataFrame(
-        [(place, raw, number[name]) for place, raw, name in pairs], "_family int, _raw string, feature int"
-    )
-    same = (F.col("family") == F.col("_family")) & F.col("raw").eqNullSafe(F.col("_raw"))
-    least = [number[f.prefix] for f in families if f.agg == "min"]
-    extremes = [number[f.prefix] for f in families if f.agg != "sum"]
-
-    def reduced(numbered: DataFrame) -> DataFrame:
-        value = F.when(F.col("feature").isin(extremes), F.max("value")).otherwise(F.sum("value"))
-        return numbered.groupBy("sub_id", "feature").agg(value.alias("value"))
-
-    numbered = exploded.join(F.broadcast(mapping), same).select("sub_id", "feature", "value")
+    numbered = _number_cells(events, cells, [(families[place], raw, number[name]) for place, raw, name in pairs])
     busiest = events.agg(F.expr(f"approx_top_k(sub_id, {BUSIEST}, {10 * BUSIEST})").alias("top")).first().top or []
     busy = F.coalesce(F.col("sub_id").isin([r["item"] for r in busiest]), F.lit(False))
-    rows = numbered.where(~busy).unionByName(materialize(reduced(numbered.where(busy))))
-    together = rows.groupBy("sub_id").agg(F.collect_list(F.struct("feature", "value")).alias("cells"))
-    value = F.when(F.col("feature").isin(least), -F.col("value")).otherwise(F.col("value"))
+    sums = (
+        numbered.where(busy)
+        .select("sub_id", F.inline(_pairs(F.col("cells"))))
+        .groupBy("sub_id", "feature")
+        .agg(F.sum("value").alias("value"))
+    )
+    reduced = materialize(sums).select(
+        "sub_id", F.struct(F.array("feature").alias("features"), F.array("value").alias("amounts")).alias("cells")
+    )
+    rows = numbered.withColumn("cells", F.when(~busy, F.col("cells"))).unionByName(reduced, allowMissingColumns=True)
+
+    totals = [F.coalesce(getattr(F, f.agg)(f.prefix), F.lit(0.0)) for f in families if f.fixed]
     vectors = (
-        reduced(together.select("sub_id", F.inline("cells")))
-        .select("sub_id", "feature", F.coalesce(value, F.lit(0.0)).alias("value"))
-        .groupBy("sub_id")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("cells"))
-        .select("sub_id", _zero_filled(F.col("cells"), len(names)).alias("values"))
+        rows.groupBy("sub_id")
+        .agg(
+            F.array(*totals).cast("array<double>").alias("totals"),
+            F.sort_array(F.flatten(F.transform(F.collect_list("cells"), _pairs))).alias("cells"),
+        )
+        .select("sub_id", F.concat("totals", _sums(F.col("cells"), len(fixed), len(names))).alias("values"))
     )
     table = FeatureTable(vectors, names)
     for place, f in enumerate(families):
@@ -197,15 +224,26 @@ def build_table(
     return table
 
 
-def _zero_filled(cells: Column, size: int) -> Column:
-    """An array of ``size`` values from ``(feature, value)`` structs in the order of the features, with zeros between them."""
+def _sums(cells: Column, first: int, end: int) -> Column:
+    """An array with the sums of the features from ``first`` to before ``end``, and zeros for those without cells.
+
+    ``cells`` are ``(feature, value)`` structs in the order of the features.
+    """
+
+    def feature(i: Column) -> Column:
+        return F.get(cells, i)["feature"]
+
+    def places(neighbour: int) -> Column:
+        """Where the cells of each feature begin (-1) or end (1)."""
+        return F.array_compact(F.transform(cells, lambda cell, i: F.when(~cell["feature"].eqNullSafe(feature(i + neighbour)), i)))
 
-    def with_zeros_before(cell: Column, i: Column) -> Column:
-        before = F.coalesce(F.get(cells, i - 1)["feature"], F.lit(-1))
-        return F.concat(F.array_repeat(F.lit(0.0), cell["feature"] - before - 1), F.array(cell["value"]))
+    def with_zeros_before(begin: Column, last: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0.0), feature(begin) - F.coalesce(feature(begin - 1), F.lit(first - 1)) - 1)
+        own = F.slice(cells, begin + 1, last - begin + 1)
+        return F.concat(zeros, F.array(F.aggregate(own, F.lit(0.0), lambda total, cell: total + F.coalesce(cell["value"], F.lit(0.0)))))
 
-    zeros_after = F.array_repeat(F.lit(0.0), F.lit(size - 1) - F.element_at(cells, -1)["feature"])
-    return F.concat(F.flatten(F.transform(cells, with_zeros_before)), zeros_after)
+    zeros_after = F.array_repeat(F.lit(0.0), F.lit(end - 1) - F.coalesce(feature(F.size(cells) - 1), F.lit(first - 1)))
+    return F.concat(F.flatten(F.zip_with(places(-1), places(1), with_zeros_before)), zeros_after)
 
 
 def _check_case_collisions(columns: list[str]) -> None:

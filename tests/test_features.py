@@ -152,3 +152,28 @@ def test_busy_subscribers_have_the_same_features(spark, monkeypatch):
         monkeypatch.setattr(features, "BUSIEST", busiest)
         found.append(sorted(map(tuple, features.call_features(raw).long().collect())))
     assert found[0] == found[1]
+
+
+def test_an_event_stays_one_row_until_its_subscriber_is_summed(spark):
+    raw = spark.createDataFrame(CALLS, ", ".join(f"{c} string" for c in CALL_COLS))
+    plan = features.call_features(raw).vectors._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "feature" not in " ".join(re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan))
+
+
+def test_topups_with_odd_rows(spark, monkeypatch):
+    """Made-up top-ups: a repeated row, unreadable amounts, a centre that is left out, and nulls."""
+    cols = "period string, sub_id_hashed string, refill_datetime string, refill_amount string, cen_code string, sale_info string"
+    rows = [
+        ("T112022", "A", "05-NOV-22", "100", "TT2", "7"),
+        ("T112022", "A", "05-NOV-22", "100", "TT2", "7"),
+        ("T122022", "A", "31-DEC-22", "N/A", None, "0"),
+        ("T122022", "B", "02-DEC-22", None, "TT1", None),
+        ("T122022", None, "02-DEC-22", "50", "TT2", "7"),
+        ("T122022", "C", None, "50", "TT2", "7"),
+    ]
+    names = ["topup_days_since_last", "topup_amount_2022_11", "topup_amount_2022_12", "topup_center_TT2", "topup_sale_7"]
+    for busiest in (1, 1000):
+        monkeypatch.setattr(features, "BUSIEST", busiest)
+        table = features.topup_features(spark.createDataFrame(rows, cols), keep_all=True)
+        assert sorted(map(tuple, table.wide.select("sub_id", *names).collect())) == [("A", 1.0, 200.0, 0.0, 2.0, 2.0), ("B", 30.0, 0.0, 0.0, 0.0, 0.0)]
+    assert features.topup_features(spark.createDataFrame(rows[:0], cols), keep_all=True).vectors.count() == 0
