subscriber_enrichment: join the widest feature table to the profile last

Symptom: the profile's joins moved and sorted the wide call features twice.
Evidence: each full join shuffles and sorts all that was joined before it. The call features came third of four tables, so they were sorted once more to add the few data-usage features.
Fix: join the tables from the narrowest to the widest, and keep the order of the profile's columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2549 -> 2557 s, shuffle 3.06 -> 2.28 GB, spill 1.31 -> 0.00 GB, read 4.38 -> 4.31 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 11222 -> 11354 s, shuffle 19.09 -> 14.16 GB, spill 11.10 -> 5.15 GB, read 26.26 -> 25.87 GB, longest task 114 -> 114 s, peak JVM execution memory of a task 805 -> 377 MB; with hot keys, at 1 GB of input CPU 2404 -> 2390 s, shuffle 2.81 -> 2.15 GB, spill 0.69 -> 0.00 GB, read 4.14 -> 4.08 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -448,11 +448,14 @@ def subscriber_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """The four feature families side by side, one row per subscriber in any of them.
 
     Every table is read once, by full joins, so none is built again for a list of the subscribers.
+    Each full join moves and sorts what was joined before, so the narrow tables come first and the widest last.
     Families a subscriber lacks stay null.
     The two other-network call services are merged, and the activity ages added.
     """
-    profile = reduce(lambda left, right: left.join(right, "sub_id", "full"), tables.values())
-    cols = profile.columns
+    narrow_first = sorted(tables.values(), key=lambda table: len(table.columns))
+    joined = reduce(lambda left, right: left.join(right, "sub_id", "full"), narrow_first)
+    cols = ["sub_id", *(c for table in tables.values() for c in profile_columns(table))]
+    profile = joined.select(*cols)
     a, b = (service_column(s) for s in OTHER_MOBILE_SERVICES)
     profile = merge_features(profile, a, b, "call_service_other_mobile")
     nul = F.lit(None).cast("double")

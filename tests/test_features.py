@@ -177,3 +177,14 @@ def test_topups_with_odd_rows(spark, monkeypatch):
         table = features.topup_features(spark.createDataFrame(rows, cols), keep_all=True)
         assert sorted(map(tuple, table.wide.select("sub_id", *names).collect())) == [("A", 1.0, 200.0, 0.0, 2.0, 2.0), ("B", 30.0, 0.0, 0.0, 0.0, 0.0)]
     assert features.topup_features(spark.createDataFrame(rows[:0], cols), keep_all=True).vectors.count() == 0
+
+
+def test_the_widest_table_joins_the_profile_last(spark):
+    raw = spark.createDataFrame(CALLS, ", ".join(f"{c} string" for c in CALL_COLS))
+    calls = spark.createDataFrame(features.call_features(raw).wide.collect())
+    tables = {"call": calls, "one": spark.createDataFrame([("A", 1.0)], "sub_id string, one double"), "two": spark.createDataFrame([("Z", 2.0, 3.0)], "sub_id string, two double, three double")}
+    profile = features.subscriber_profile(tables)
+    inputs = [line for line in profile._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LogicalRDD" in line]
+    assert [next(c for c in ("one#", "two#", "call_") if c in line) for line in inputs] == ["one#", "two#", "call_"]
+    assert profile.columns[:2] == calls.columns[:2] and profile.columns.index("one") < profile.columns.index("two")
+    assert sorted((r.sub_id, r.one, r.two, r.call_days_since_last) for r in profile.collect()) == [("A", 1.0, None, 1.0), ("B", None, None, 30.0), ("Z", None, 2.0, None)]
